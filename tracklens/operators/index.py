@@ -36,21 +36,46 @@ INDEX_SCHEMA = T.StructType(
 PARAMS_SCHEMA = "n_tables int, n_bits int, seed long, dim int, n_items long, recall double"
 
 
+MAX_BITS = 32
+
+
 def hyperplanes(n_tables: int, n_bits: int, dim: int, seed: int) -> np.ndarray:
-    return np.random.default_rng(seed).standard_normal((n_tables, n_bits, dim))
+    """(n_tables, n_bits, dim) planes. The planes of fewer bits are a prefix of those
+    of more bits, so bucket widths can be compared on one draw."""
+    if n_bits > MAX_BITS:
+        raise ValueError(f"at most {MAX_BITS} bits per table")
+    return np.random.default_rng(seed).standard_normal((n_tables, MAX_BITS, dim))[:, :n_bits, :]
 
 
-def signatures(vectors: np.ndarray, planes: np.ndarray) -> np.ndarray:
-    """(m, n_tables) bucket numbers. Products are summed in a fixed order per row,
-    so a vector gets the same buckets whatever batch it arrives in."""
+def signature_bits(vectors: np.ndarray, planes: np.ndarray) -> np.ndarray:
+    """(m, n_tables, n_bits) sign bits, summed in a fixed order per row."""
     m, d = vectors.shape
     t, b, _ = planes.shape
     flat = planes.reshape(t * b, d)
     acc = np.zeros((m, t * b))
     for j in range(d):
         acc += np.multiply.outer(vectors[:, j], flat[:, j])
-    bits = (acc >= 0).reshape(m, t, b).astype(np.int64)
-    return (bits << np.arange(b, dtype=np.int64)).sum(axis=2)
+    return (acc >= 0).reshape(m, t, b)
+
+
+def recall_by_width(q_vecs: np.ndarray, x_vecs: np.ndarray, planes: np.ndarray) -> list[float]:
+    """For (query, true neighbour) pairs, the share that meets in at least one table
+    at each bit width 1..n_bits. A true top-k neighbour that meets its query in
+    some bucket is always returned, so this is the recall of indexed search."""
+    bq, bx = signature_bits(q_vecs, planes), signature_bits(x_vecs, planes)
+    equal = bq == bx
+    out = []
+    for b in range(1, planes.shape[1] + 1):
+        meets = equal[:, :, :b].all(axis=2).any(axis=1)
+        out.append(float(meets.mean()) if len(meets) else 1.0)
+    return out
+
+
+def signatures(vectors: np.ndarray, planes: np.ndarray) -> np.ndarray:
+    """(m, n_tables) bucket numbers. Products are summed in a fixed order per row,
+    so a vector gets the same buckets whatever batch it arrives in."""
+    bits = signature_bits(vectors, planes).astype(np.int64)
+    return (bits << np.arange(planes.shape[1], dtype=np.int64)).sum(axis=2)
 
 
 def build_index(items: DataFrame, n_tables: int, n_bits: int, seed: int, dim: int) -> DataFrame:

@@ -36,6 +36,35 @@ def measured_recall(items: DataFrame, index: DataFrame, k: int, seed: int, sampl
     return IX.recall_at_k(approx, exact, k)
 
 
+def choose_bits(items: DataFrame, n_tables: int, seed: int, dim: int, k: int, target_recall: float,
+                sample: int = RECALL_SAMPLE) -> tuple[int, float]:
+    """The widest buckets (most bits) whose recall@k on sampled queries reaches the
+    target, from one exact search of the sample and the signatures of its pairs."""
+    n_items = items.count()
+    top = IX.default_bits(n_items, bucket_rows=16)
+    queries = IX.sample_queries(items, sample, seed).checkpoint()
+    exact = N.exact_neighbours(
+        items.withColumnRenamed("item_id", "id").withColumnRenamed("ivec", "vec"), k, queries, id_col="id", vec_col="vec"
+    )
+    # The sample and its neighbours: at most sample * (k + 1) vectors.
+    pairs = (
+        exact.join(items.select(F.col("item_id").alias("query_id"), F.col("ivec").alias("qv")), "query_id")
+        .join(items, "item_id")
+        .select("qv", "ivec")
+        .toArrow()
+    )
+    planes = IX.hyperplanes(n_tables, top, dim, seed)
+    if pairs.num_rows == 0:
+        return top, 1.0
+    q = N._matrix(pairs.column("qv"), pairs.num_rows)
+    x = N._matrix(pairs.column("ivec"), pairs.num_rows)
+    recalls = IX.recall_by_width(q, x, planes)
+    for bits in range(top, 0, -1):
+        if recalls[bits - 1] >= target_recall:
+            return bits, recalls[bits - 1]
+    return 1, recalls[0]
+
+
 def build_tuned_index(
     items: DataFrame,
     n_tables: int = DEFAULT_TABLES,
@@ -44,18 +73,18 @@ def build_tuned_index(
     k: int = 5,
     target_recall: float = TARGET_RECALL,
 ) -> tuple[DataFrame, dict]:
-    """Build an index; with ``n_bits`` None, start from buckets of about 64 items and
-    use fewer bits until the measured recall reaches ``target_recall``."""
+    """Build an index; with ``n_bits`` None, the widest buckets that reach
+    ``target_recall`` on sampled queries. The recall is measured either way."""
     first = items.select(F.size("ivec").alias("d")).first()
     dim = int(first["d"]) if first else 0
     n_items = items.count()
-    bits = n_bits if n_bits is not None else IX.default_bits(n_items)
-    while True:
-        index = IX.build_index(items, n_tables, bits, seed, dim).checkpoint()
+    if n_bits is None:
+        bits, recall = choose_bits(items, n_tables, seed, dim, k, target_recall)
+    else:
+        bits = n_bits
+    index = IX.build_index(items, n_tables, bits, seed, dim).checkpoint()
+    if n_bits is not None:
         recall = measured_recall(items, index, k, seed)
-        if n_bits is not None or recall >= target_recall or bits <= 1:
-            break
-        bits -= 1
     params = {"n_tables": n_tables, "n_bits": bits, "seed": seed, "dim": dim, "n_items": n_items, "recall": recall}
     return index, params
 
