@@ -5,7 +5,8 @@ Adam. Training is distributed by model averaging (Zinkevich et al., 2010; McMaha
 et al., 2017): vectors are assigned to shards by a seeded hash of their id, and in
 every epoch each shard takes Adam steps over its vectors in a seeded shuffled
 order, starting from the averaged weights; the new weights are the row-weighted
-mean over shards. Each shard's Adam moments live in a table that is cogrouped
+mean over shards. One task per shard trains every grid setting on one copy of
+the shard's vectors. Each shard's Adam moments live in a table that is cogrouped
 with its vectors, so only the averaged weights pass through the driver. The shard
 count follows from the number of vectors and ``rows_per_shard``, never from the
 cluster layout, so the result does not depend on partitioning; with one shard
@@ -214,36 +215,35 @@ STATE_ARROW = pa.schema(
 
 
 def _local_epoch(settings, weights_bc):
-    """Cogroup function: one shard of one setting, one epoch."""
+    """Cogroup function: one shard, one epoch, every setting in turn.
+
+    The shard's vectors arrive once; each setting visits them in its own seeded
+    order, starting from its averaged weights and its own carried Adam state.
+    """
 
     def run(data: pa.Table, state: pa.Table) -> pa.Table:
         if data.num_rows == 0:
             return STATE_ARROW.empty_table()
-        setting = int(data.column("setting")[0].as_py())
         shard = int(data.column("shard")[0].as_py())
-        order = np.lexsort((np.array(data.column("oid").to_pylist(), dtype=object).astype(str),
-                            data.column("order_key").to_numpy()))
-        x = _matrix(data.column("scaled"), data.num_rows)[order]
-        lr, batch_size = settings[setting]
-        flat = weights_bc.value[setting]
-        if state.num_rows:
-            m = np.asarray(state.column("m")[0].as_py())
-            v = np.asarray(state.column("v")[0].as_py())
-            t = int(state.column("t")[0].as_py())
-        else:
-            m, v, t = np.zeros(N_PARAMS), np.zeros(N_PARAMS), 0
-        flat, m, v, t = adam_epoch(flat, m, v, t, x, lr, batch_size)
-        return pa.table(
-            {
-                "setting": pa.array([setting], pa.int32()),
-                "shard": pa.array([shard], pa.int32()),
-                "n": pa.array([len(x)], pa.int64()),
-                "t": pa.array([t], pa.int64()),
-                "params": pa.array([flat.tolist()], pa.list_(pa.float64())),
-                "m": pa.array([m.tolist()], pa.list_(pa.float64())),
-                "v": pa.array([v.tolist()], pa.list_(pa.float64())),
-            }
-        )
+        oids = np.array(data.column("oid").to_pylist(), dtype=object).astype(str)
+        x_all = _matrix(data.column("scaled"), data.num_rows)
+        keys = np.array(data.column("order_keys").to_pylist(), dtype=np.int64)
+        carried = {}
+        for i in range(state.num_rows):
+            carried[int(state.column("setting")[i].as_py())] = (
+                np.asarray(state.column("m")[i].as_py()),
+                np.asarray(state.column("v")[i].as_py()),
+                int(state.column("t")[i].as_py()),
+            )
+        rows = {name: [] for name in STATE_ARROW.names}
+        for setting, (lr, batch_size) in settings.items():
+            order = np.lexsort((oids, keys[:, setting]))
+            m, v, t = carried.get(setting, (np.zeros(N_PARAMS), np.zeros(N_PARAMS), 0))
+            flat, m, v, t = adam_epoch(weights_bc.value[setting], m, v, t, x_all[order], lr, batch_size)
+            for name, value in (("setting", setting), ("shard", shard), ("n", len(x_all)), ("t", t),
+                                ("params", flat.tolist()), ("m", m.tolist()), ("v", v.tolist())):
+                rows[name].append(value)
+        return pa.table(rows, schema=STATE_ARROW)
 
     return run
 
@@ -261,23 +261,31 @@ def train_settings(
     vec_col: str = "scaled",
     id_col: str = "oid",
 ) -> dict[int, np.ndarray]:
-    """Train one fresh network per (lr, batch size) setting; returns flat weights."""
+    """Train one fresh network per (lr, batch size) setting; returns flat weights.
+
+    Vectors are assigned to shards by a hash of their id seeded with the first
+    seed and checkpointed; each epoch shuffles one copy of them by shard (not one
+    per setting), and each shard's task trains all settings.
+    """
     spark = vectors.sparkSession
-    base = vectors.select(F.col(id_col).cast("string").alias("oid"), F.col(vec_col).alias("scaled")).checkpoint()
+    base = vectors.select(F.col(id_col).cast("string").alias("oid"), F.col(vec_col).alias("scaled"))
     n = base.count()
     shards = shard_count(n, rows_per_shard)
+    sharded = (
+        base.withColumn("shard", F.pmod(F.xxhash64("oid", F.lit(int(seeds[0]))), F.lit(shards)).cast("int"))
+        .checkpoint()
+    )
     weights = {i: init_params(seeds[i]) for i in range(len(settings))}
-    seed_col = F.element_at(F.array(*[F.lit(int(s)) for s in seeds]), F.col("setting") + 1)
-    replicated = base.withColumn("setting", F.explode(F.sequence(F.lit(0), F.lit(len(settings) - 1))))
-    replicated = replicated.withColumn("shard", F.pmod(F.xxhash64("oid", seed_col), F.lit(shards)).cast("int"))
     state = spark.createDataFrame([], STATE_SCHEMA)
+    plan = {i: s for i, s in enumerate(settings)}
     for epoch in range(epochs):
         bc = spark.sparkContext.broadcast(weights)
-        data = replicated.withColumn("order_key", F.xxhash64("oid", seed_col, F.lit(epoch)))
+        keys = F.array(*[F.xxhash64("oid", F.lit(int(sd)), F.lit(epoch)) for sd in seeds]).alias("order_keys")
+        data = sharded.select("shard", "oid", "scaled", keys)
         out = (
-            data.groupBy("setting", "shard")
-            .cogroup(state.select("setting", "shard", "t", "m", "v").groupBy("setting", "shard"))
-            .applyInArrow(_local_epoch({i: s for i, s in enumerate(settings)}, bc), STATE_SCHEMA)
+            data.groupBy("shard")
+            .cogroup(state.select("setting", "shard", "t", "m", "v").groupBy("shard"))
+            .applyInArrow(_local_epoch(plan, bc), STATE_SCHEMA)
         ).checkpoint()
         # Row-weighted mean over shards, summed in shard order so the result does
         # not depend on how the rows were partitioned.
@@ -291,9 +299,8 @@ def train_settings(
                 (F.aggregate("_parts", F.lit(0.0), lambda acc, s: acc + s["n"] * s["w"]) / F.col("_total")).alias("w"),
             )
         )
-        collected = avg.collect()
         new = {i: np.zeros(N_PARAMS) for i in weights}
-        for r in collected:
+        for r in avg.collect():
             new[int(r["setting"])][int(r["i"])] = r["w"]
         weights = new
         state = out
