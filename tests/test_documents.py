@@ -99,3 +99,18 @@ def test_feature_vector_uses_flattened_prefix(spark):
 
 def test_sql_pieces_are_strings():
     assert "fv" in S.FEATURE_VECTORS_CTE
+
+
+def test_filter_by_ids_list_and_table(spark, sf001):
+    from tracklens.operators import documents as D
+    from tracklens.functions.vectors import array_to_columns
+    from tracklens.sources.tables import read_table
+
+    docs = D.with_oid(read_table(spark, sf001, "feature_docs"))
+    some = [r.oid for r in docs.select("oid").limit(3).collect()]
+    assert D.filter_by_ids(docs, some).count() == 3
+    table = spark.createDataFrame([(o,) for o in some + some], "wanted string")
+    assert D.filter_by_ids(docs, table).count() == 3
+    cols = array_to_columns(D.feature_vectors(read_table(spark, sf001, "feature_docs")), "features", 20, "mfcc")
+    row = cols.first()
+    assert [row[f"mfcc_{i}"] for i in range(20)] == row.features[:20]

@@ -116,3 +116,13 @@ def test_scalers_on_small_cases(spark):
     mm = {(r.track_id, r.frame_idx): r for r in FR.minmax_per_track(df).collect()}
     assert [mm[(1, i)].centroid_scaled for i in range(3)] == [0.0, 0.5, 1.0]
     assert all(mm[(2, i)].centroid_scaled == 0.0 for i in range(3))
+
+
+def test_pool_frames_transposes_and_stacks(spark):
+    from tracklens.operators import frames as FR
+
+    a = spark.createDataFrame([(1, [[float(c * 10 + t) for t in range(3)] for c in range(20)])], "track_id long, mfcc array<array<double>>")
+    b = spark.createDataFrame([(2, [[1.0, 2.0]] * 20), (3, []), (4, None)], "track_id long, mfcc array<array<double>>")
+    rows = {(r.track_id, r.frame_idx): r.mfcc for r in FR.pool_frames(a, b).collect()}
+    assert set(rows) == {(1, 0), (1, 1), (1, 2), (2, 0), (2, 1)}
+    assert rows[(1, 2)] == [float(c * 10 + 2) for c in range(20)]

@@ -44,3 +44,10 @@ def unit(a: Column | str) -> Column:
     """``a / |a|``; an all-zero vector stays all zeros."""
     n = norm(a)
     return F.transform(_c(a), lambda v: F.when(n == 0, F.lit(0.0)).otherwise(v.cast("double") / n))
+
+
+def array_to_columns(df, col: str, n: int = 20, prefix: str | None = None):
+    """The first ``n`` items of an array column as columns ``<prefix>_0`` .. ``<prefix>_{n-1}``
+    (NULL past the end), in one projection."""
+    prefix = prefix or col
+    return df.select("*", *[F.get(F.col(col), i).alias(f"{prefix}_{i}") for i in range(n)])

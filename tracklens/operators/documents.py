@@ -21,6 +21,15 @@ def with_oid(docs: DataFrame) -> DataFrame:
     return docs.withColumn("oid", F.col("_id.oid"))
 
 
+def filter_by_ids(df: DataFrame, ids, col: str = "oid") -> DataFrame:
+    """Rows whose ``col`` is among ``ids``: ``isin`` for a Python list, a left semi
+    join for a one-column DataFrame (which may be as large as the data)."""
+    if isinstance(ids, DataFrame):
+        keys = ids.select(F.col(ids.columns[0]).alias("_id_key")).distinct()
+        return df.join(keys, df[col] == keys["_id_key"], "left_semi")
+    return df.where(F.col(col).isin(list(ids)))
+
+
 def read_documents(docs: DataFrame) -> DataFrame:
     """Typed view of documents: ids, relative path, matrix shapes and tags."""
     mfcc = F.col("mfcc")

@@ -24,6 +24,28 @@ def valid_mfcc(col: Column | str = "mfcc") -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
+def pool_frames(*matrices: DataFrame, key: str = "track_id", col: str = "mfcc") -> DataFrame:
+    """Long-form frames from nested 20 x T matrices: each matrix is transposed into
+    one row per frame (frame_idx, 20 values), and all inputs are stacked (union all).
+
+    Empty or NULL matrices contribute no frames.
+    """
+    out = None
+    for m in matrices:
+        usable = m.where(F.coalesce(F.size(F.get(F.col(col), 0)) > 0, F.lit(False)))
+        framed = usable.select(
+            key,
+            F.col(col).alias("_m"),
+            F.explode(F.sequence(F.lit(0), F.size(F.get(F.col(col), 0)) - 1)).alias("frame_idx"),
+        ).select(
+            key,
+            F.col("frame_idx").cast("int").alias("frame_idx"),
+            F.transform("_m", lambda row: F.get(row, F.col("frame_idx"))).alias("mfcc"),
+        )
+        out = framed if out is None else out.unionByName(framed)
+    return out
+
+
 def distinct_frames(frames: DataFrame) -> DataFrame:
     return frames.select("track_id", "frame_idx", "mfcc", "centroid", "zcr").distinct()
 

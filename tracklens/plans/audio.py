@@ -7,7 +7,7 @@ from __future__ import annotations
 import time
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tracklens import schemas
@@ -184,16 +184,29 @@ def extract_frames(
 ) -> DataFrame:
     """Store per-frame features of every usable file of one suffix.
 
-    Writes ``<target>/frames`` (one row per path and frame; a rerun overwrites it)
-    and ``<target>/rejected`` (path, reason, length), from one decode per file.
+    Writes ``<target>/frames`` (one row per path and frame; a rerun overwrites it),
+    ``<target>/rejected`` (path, reason, length) and ``<target>/counts`` (accepted
+    and rejected files), from one decode per file.
     """
     prepare(spark)
     target = target or work_dir(spark, "extracted_frames")
     files = _files(spark, root).where(has_suffix("path", suffix))
     passed = run_extraction(files, f"{target}/pass", k, decoder)
-    passed.where(F.col("reason").isNull()).select("path", "frame_idx", "mfcc", "centroid", "zcr").write.mode(
+    # File counts are observed on the same pass that writes the frames table.
+    observed = Observation("extraction")
+    frames = passed.observe(
+        observed,
+        # An accepted file has exactly one frame 0; a rejected file is one row.
+        F.count(F.when(F.col("reason").isNull() & (F.col("frame_idx") == 0), F.lit(1))).alias("accepted"),
+        F.count(F.when(F.col("reason").isNotNull(), F.lit(1))).alias("rejected"),
+    )
+    frames.where(F.col("reason").isNull()).select("path", "frame_idx", "mfcc", "centroid", "zcr").write.mode(
         "overwrite"
     ).parquet(f"{target}/frames")
+    counts = observed.get
+    spark.createDataFrame([(int(counts["accepted"]), int(counts["rejected"]))], "accepted long, rejected long").write.mode(
+        "overwrite"
+    ).parquet(f"{target}/counts")
     passed.where(F.col("reason").isNotNull()).select("path", "reason", "length").write.mode("overwrite").parquet(
         f"{target}/rejected"
     )
@@ -201,10 +214,8 @@ def extract_frames(
 
 
 def extraction_counts(target: str, spark: SparkSession) -> dict:
-    """Accepted and rejected file counts of a stored extraction."""
-    frames = spark.read.parquet(f"{target}/frames").select("path").distinct().count()
-    rejected = spark.read.parquet(f"{target}/rejected").count()
-    return {"accepted": frames, "rejected": rejected}
+    """Accepted and rejected file counts of a stored extraction, as observed on its pass."""
+    return spark.read.parquet(f"{target}/counts").first().asDict()
 
 
 def documents_from_pass(passed: DataFrame, k: int | None = None, threshold: float = 0.95, run_second: int | None = None) -> DataFrame:

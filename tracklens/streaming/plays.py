@@ -85,6 +85,20 @@ def read_play_stream(spark: SparkSession, folder: str, glob: str | None = None,
     return reader.parquet(folder)
 
 
+def read_play_topic(spark: SparkSession, servers: str, topic: str, **options) -> DataFrame:
+    """Play events from a Kafka topic whose values are JSON objects with the play
+    fields; needs Spark's Kafka connector on the classpath."""
+    raw = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic)
+        .options(**options)
+        .load()
+    )
+    parsed = raw.select(F.from_json(F.col("value").cast("string"), schemas.PLAY_EVENTS).alias("e"))
+    return parsed.select("e.*")
+
+
 def first_received(events: DataFrame) -> DataFrame:
     """One row per event_id: the copy with the earliest received_at (then smallest ts,
     user and track, so the choice is reproducible)."""
