@@ -72,3 +72,32 @@ def test_split_out_of_order_with_restart_equals_batch(spark, sf001, con, tmp_pat
     assert_same(final.profiles.read(), con, P.USER_TASTE_PROFILES_SQL)
     assert_same(S.history_view(final), con, P.RECOMMEND_FROM_HISTORY_SQL)
     assert_same(S.on_play_view(final), con, P.RECOMMEND_ON_PLAY_SQL)
+
+
+def test_keyed_log_snapshots_keep_reads_exact(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from tracklens.streaming.keyed_log import KeyedLog
+
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+    log = KeyedLog(spark, str(tmp_path / "log"), ["k"], schema, snapshot_every=3)
+    want = {}
+    states = []
+    for b in range(10):
+        rows = [(k, b * 100 + k) for k in range(b, b + 4)]
+        gone = [(b - 1,)] if b % 4 == 0 and b > 0 else []
+        for k, v in rows:
+            want[k] = v
+        for (k,) in gone:
+            want.pop(k, None)
+        states.append(dict(want))
+        log.write(
+            spark.createDataFrame(rows, schema), b,
+            deleted=spark.createDataFrame(gone, "k long") if gone else None,
+        )
+        got = {r.k: r.v for r in log.read().collect()}
+        assert got == want
+    assert log._snapshot_ids() == [3, 6, 9]
+    # Reading before a batch ignores it and every later snapshot.
+    for b in range(10):
+        assert {r.k: r.v for r in log.read(before=b + 1).collect()} == states[b]

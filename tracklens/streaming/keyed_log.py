@@ -5,6 +5,11 @@ Each micro-batch writes the new values of the keys it changed to
 rewrites the same rows. Readers take, per key, the row of the greatest batch id; a
 batch may write a tombstone (``_deleted`` true) to remove a key. Reading "before"
 a batch ignores that batch's own folder, which keeps a replay idempotent.
+
+Every ``snapshot_every`` batches the resolved table is written once more, whole,
+to ``<path>_snapshot/at=<id>``. A read starts from the latest snapshot before the
+batch it serves and adds only the batch folders after it (partition pruning on
+``batch``), so its cost follows the table's size, not the stream's length.
 """
 
 from __future__ import annotations
@@ -15,8 +20,10 @@ from pyspark.sql import types as T
 
 
 class KeyedLog:
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: T.StructType):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: T.StructType, snapshot_every: int = 16):
         self.spark, self.path, self.keys, self.schema = spark, path.rstrip("/"), list(keys), schema
+        self.snapshots = self.path + "_snapshot"
+        self.snapshot_every = snapshot_every
 
     def _stored_schema(self) -> T.StructType:
         return T.StructType(
@@ -24,24 +31,46 @@ class KeyedLog:
             + [T.StructField("_deleted", T.BooleanType(), True), T.StructField("batch", T.LongType(), True)]
         )
 
-    def _exists(self) -> bool:
+    def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+    def _exists(self, path: str) -> bool:
+        fs, p, _ = self._fs(path)
+        return fs.exists(p)
+
+    def _snapshot_ids(self) -> list[int]:
+        """Ids of committed snapshots (those with a success marker)."""
+        if not self._exists(self.snapshots):
+            return []
+        fs, p, jvm = self._fs(self.snapshots)
+        ids = []
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            if name.startswith("at=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                ids.append(int(name[3:]))
+        return sorted(ids)
 
     def _raw(self) -> DataFrame:
-        if not self._exists():
+        if not self._exists(self.path):
             return self.spark.createDataFrame([], self._stored_schema())
-        return (
-            self.spark.read.schema(self._stored_schema())
-            .option("basePath", self.path)
-            .parquet(self.path)
-        )
+        return self.spark.read.schema(self._stored_schema()).option("basePath", self.path).parquet(self.path)
 
     def read(self, before: int | None = None, include_deleted: bool = False) -> DataFrame:
         raw = self._raw()
         if before is not None:
             raw = raw.where(F.col("batch") < before)
+        usable = [s for s in self._snapshot_ids() if before is None or s < before]
+        if usable:
+            base_id = usable[-1]
+            base = (
+                self.spark.read.schema(self.schema)
+                .parquet(f"{self.snapshots}/at={base_id}")
+                .withColumn("_deleted", F.lit(False))
+                .withColumn("batch", F.lit(base_id).cast("long"))
+            )
+            raw = raw.where(F.col("batch") > base_id).unionByName(base)
         fields = [f.name for f in self.schema.fields if f.name not in self.keys] + ["_deleted"]
         latest = raw.groupBy(*self.keys).agg(F.max_by(F.struct(*fields), "batch").alias("_v"))
         out = latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in fields])
@@ -50,7 +79,8 @@ class KeyedLog:
         return out.drop("_deleted").select(*[f.name for f in self.schema.fields])
 
     def write(self, rows: DataFrame, batch_id: int, deleted: DataFrame | None = None) -> None:
-        """Store new values (and tombstones for the keys in ``deleted``)."""
+        """Store new values (and tombstones for the keys in ``deleted``); every
+        ``snapshot_every`` batches, also store the resolved table."""
         cols = [f.name for f in self.schema.fields]
         out = rows.select(*cols).withColumn("_deleted", F.lit(False))
         if deleted is not None:
@@ -60,3 +90,9 @@ class KeyedLog:
                     tomb = tomb.withColumn(f.name, F.lit(None).cast(f.dataType))
             out = out.unionByName(tomb.select(*cols).withColumn("_deleted", F.lit(True)))
         out.write.mode("overwrite").parquet(f"{self.path}/batch={int(batch_id)}")
+        if self.snapshot_every and int(batch_id) > 0 and int(batch_id) % self.snapshot_every == 0:
+            self.snapshot(int(batch_id))
+
+    def snapshot(self, batch_id: int) -> None:
+        """Store the table as of ``batch_id`` (inclusive) whole."""
+        self.read(before=batch_id + 1).write.mode("overwrite").parquet(f"{self.snapshots}/at={batch_id}")
