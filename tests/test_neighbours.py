@@ -137,3 +137,28 @@ def test_indexed_tracks_recall(spark, sf001, tmp_path):
     built = P.build_track_index(spark, sf001, path=str(tmp_path / "ti2"))
     n = R.load_track_vectors(spark, sf001).count()
     assert built.count() == 20 * n
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 100000])
+def test_target_search_with_exclusions(spark, max_broadcast):
+    rng = np.random.default_rng(21)
+    items = rng.normal(size=(200, 6))
+    targets = rng.normal(size=(12, 6))
+    excluded = {0: set(range(0, 150)), 3: {5, 6}}
+    it = spark.createDataFrame([(i, [float(v) for v in row]) for i, row in enumerate(items)], "track_id long, vector array<double>")
+    tg = spark.createDataFrame([(u, [float(v) for v in row]) for u, row in enumerate(targets)], "user_id long, profile array<double>")
+    ex = spark.createDataFrame([(u, i) for u, s in excluded.items() for i in s], "query_id long, item_id long")
+    got = N.exact_neighbours_of_vectors(
+        tg, it, 5, target_id="user_id", target_vec="profile", item_id="track_id", item_vec="vector",
+        exclude=ex, block_rows=32, max_broadcast_queries=max_broadcast,
+    )
+    lists = _as_lists(got)
+    for u, t in enumerate(targets):
+        rows = []
+        for i, x in enumerate(items):
+            if i in excluded.get(u, set()):
+                continue
+            cos = float(np.dot(t, x) / (np.linalg.norm(t) * np.linalg.norm(x)))
+            rows.append((np.sqrt(max(0.0, 2 - 2 * cos)), i))
+        rows.sort()
+        assert [i for i, _ in lists[u]] == [i for _, i in rows[:5]]

@@ -253,26 +253,29 @@ def exact_neighbours_of_vectors(
 ) -> DataFrame:
     """Top-k items nearest each target vector (targets are not items).
 
-    ``exclude`` holds (query_id, item_id) pairs that must not be returned; the
-    search then asks each cell for k plus the most excluded pairs any target has,
-    so the exclusion never leaves a target short of k.
+    ``exclude`` holds (query_id, item_id) pairs that must not be returned. Each
+    target asks for k plus its own number of excluded pairs, so the exclusion never
+    leaves it short of k, and one target with many exclusions does not widen the
+    search of the others.
     Returns (query_id, rank, item_id, distance).
     """
     x = _prepare(items, item_id, item_vec, "item_id", "ivec")
     q = _prepare(targets, target_id, target_vec, "query_id", "qvec")
-    extra = 0
     if exclude is not None:
-        row = exclude.groupBy("query_id").count().agg(F.max("count")).first()
-        extra = int(row[0] or 0)
+        extra = exclude.groupBy("query_id").agg(F.count(F.lit(1)).alias("_extra"))
+        q = q.join(extra, "query_id", "left")
+        q = q.withColumn("qk", (F.lit(k) + F.coalesce(F.col("_extra"), F.lit(0))).cast("long")).drop("_extra")
+    else:
+        q = q.withColumn("qk", F.lit(k).cast("long"))
+    q = q.checkpoint()
     n_queries = q.count()
     spark = items.sparkSession
     if n_queries == 0:
         return spark.createDataFrame([], "query_id long, rank int, item_id long, distance double")
-    kk = k + extra
     if n_queries <= max_broadcast_queries:
-        candidates = _broadcast_exact_targets(x, q, kk)
+        candidates = _broadcast_exact_targets(x, q)
     else:
-        candidates = _blocked_targets(x, q, kk, x.count(), n_queries, block_rows)
+        candidates = _blocked_targets(x, q, x.count(), n_queries, block_rows)
     if exclude is not None:
         candidates = candidates.join(
             exclude.select("query_id", "item_id"), ["query_id", "item_id"], "left_anti"
@@ -280,26 +283,32 @@ def exact_neighbours_of_vectors(
     return rank_candidates(candidates, k)
 
 
-def _target_top_k(q_ids, q_vecs, x_ids, x_vecs, k):
-    # Items and targets are different things: no self-exclusion.
+def _target_top_k(q_ids, q_vecs, q_ks, x_ids, x_vecs):
+    """The q_ks[r] nearest items of each target r; targets are not items, so there
+    is no self-exclusion."""
     d = angular_matrix(q_vecs, x_vecs)
     order = np.argsort(x_ids, kind="stable")
     x_ids, d = x_ids[order], d[:, order]
-    kk = min(k, d.shape[1])
+    kk = int(min(int(q_ks.max()), d.shape[1])) if len(q_ks) else 0
     idx = np.argsort(d, axis=1, kind="stable")[:, :kk]
+    keep = np.arange(kk)[None, :] < q_ks[:, None]
     rows = np.arange(d.shape[0])[:, None]
     return (
-        np.broadcast_to(q_ids[:, None], idx.shape).ravel(),
-        x_ids[idx].ravel(),
-        d[rows, idx].ravel(),
+        np.broadcast_to(q_ids[:, None], idx.shape)[keep],
+        x_ids[idx][keep],
+        d[rows, idx][keep],
     )
 
 
-def _broadcast_exact_targets(items: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+def _broadcast_exact_targets(items: DataFrame, queries: DataFrame) -> DataFrame:
+    t = queries.select("query_id", "qvec", "qk").toArrow()
+    q_ks = t.column("qk").to_numpy().astype(np.int64)
+    bc_k = queries.sparkSession.sparkContext.broadcast(q_ks)
     bc = _broadcast_queries(queries)
 
     def score(batches):
         q_ids, q_vecs = bc.value
+        ks = bc_k.value
         n = len(q_ids)
         for batch in batches:
             m = batch.num_rows
@@ -308,7 +317,8 @@ def _broadcast_exact_targets(items: DataFrame, queries: DataFrame, k: int) -> Da
             x_ids = batch.column("item_id").to_numpy(zero_copy_only=False).astype(np.int64)
             x_vecs = _matrix(batch.column("ivec"), m)
             for start in range(0, n, 1024):
-                qs, xs, ds = _target_top_k(q_ids[start : start + 1024], q_vecs[start : start + 1024], x_ids, x_vecs, k)
+                sl = slice(start, start + 1024)
+                qs, xs, ds = _target_top_k(q_ids[sl], q_vecs[sl], ks[sl], x_ids, x_vecs)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(qs, pa.int64()), pa.array(xs, pa.int64()), pa.array(ds, pa.float64())],
                     names=["query_id", "item_id", "distance"],
@@ -317,11 +327,11 @@ def _broadcast_exact_targets(items: DataFrame, queries: DataFrame, k: int) -> Da
     return items.mapInArrow(score, CANDIDATE_SCHEMA)
 
 
-def _blocked_targets(items, queries, k, n_items, n_queries, block_rows):
+def _blocked_targets(items, queries, n_items, n_queries, block_rows):
     bi = max(1, math.ceil(n_items / block_rows))
     bq = max(1, math.ceil(n_queries / block_rows))
     q = queries.select(
-        "query_id", "qvec",
+        "query_id", "qvec", "qk",
         F.pmod(F.xxhash64("query_id"), F.lit(bq)).alias("qb"),
         F.explode(F.sequence(F.lit(0), F.lit(bi - 1))).alias("ib"),
     )
@@ -337,7 +347,8 @@ def _blocked_targets(items, queries, k, n_items, n_queries, block_rows):
             return _candidates_table([], [], [])
         qs, xs, ds = _target_top_k(
             left.column("query_id").to_numpy().astype(np.int64), _matrix(left.column("qvec"), nq),
-            right.column("item_id").to_numpy().astype(np.int64), _matrix(right.column("ivec"), nx), k,
+            left.column("qk").to_numpy().astype(np.int64),
+            right.column("item_id").to_numpy().astype(np.int64), _matrix(right.column("ivec"), nx),
         )
         return _candidates_table(qs, xs, ds)
 
