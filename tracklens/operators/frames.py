@@ -128,21 +128,66 @@ def standardized(frames: DataFrame, means, stds, out: str = "z") -> DataFrame:
     return frames.withColumn(out, z)
 
 
+MOMENTS_SCHEMA = "n long, mean array<double>, m2 array<double>"
+
+
+def frame_moments(frames: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
+    """(n, means, 20 x 20 centred cross-products) of the pooled frames in one pass.
+
+    Each partition computes its own count, means and centred cross-products with
+    NumPy; the driver merges one row per partition with the parallel-moments
+    formula (Chan et al.), in partition order.
+    """
+
+    def partial(batches):
+        n, mean, m2 = 0, np.zeros(N_COEF), np.zeros((N_COEF, N_COEF))
+        for batch in batches:
+            k = batch.num_rows
+            if k == 0:
+                continue
+            x = batch.column("mfcc").flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(k, N_COEF)
+            bm = x.mean(axis=0)
+            xc = x - bm
+            bm2 = xc.T @ xc
+            delta = bm - mean
+            total = n + k
+            m2 = m2 + bm2 + np.outer(delta, delta) * (n * k / total)
+            mean = mean + delta * (k / total)
+            n = total
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([n], pa.int64()), pa.array([mean.tolist()], pa.list_(pa.float64())),
+             pa.array([m2.ravel().tolist()], pa.list_(pa.float64()))],
+            names=["n", "mean", "m2"],
+        )
+
+    parts = pooled_frames(frames).select("mfcc").mapInArrow(partial, MOMENTS_SCHEMA).collect()
+    n, mean, m2 = 0, np.zeros(N_COEF), np.zeros((N_COEF, N_COEF))
+    for r in parts:
+        k = int(r["n"])
+        if k == 0:
+            continue
+        bm, bm2 = np.array(r["mean"]), np.array(r["m2"]).reshape(N_COEF, N_COEF)
+        delta = bm - mean
+        total = n + k
+        m2 = m2 + bm2 + np.outer(delta, delta) * (n * k / total)
+        mean = mean + delta * (k / total)
+        n = total
+    return n, mean, m2
+
+
 def frame_covariance(frames: DataFrame) -> tuple[int, np.ndarray]:
     """(n, 20 x 20 covariance with divisor n-1) of the standardized pooled frames.
 
-    Two passes: the scaler, then the 210 cross-product sums of standardized values,
-    so only 20 x 20 numbers reach the driver.
+    Standardizing divides by the population deviation, so the covariance of z is
+    the centred cross-products over (n-1) sigma_i sigma_j; a constant coefficient
+    gives a zero row and column.
     """
-    n, means, stds = frame_scaler(frames)
+    n, _mean, m2 = frame_moments(frames)
     if n < 2:
         return n, np.zeros((N_COEF, N_COEF))
-    z = standardized(pooled_frames(frames), means, stds)
-    pairs = [(i, j) for i in range(N_COEF) for j in range(i, N_COEF)]
-    row = z.agg(*[F.sum(F.col("z")[i] * F.col("z")[j]).alias(f"p{i}_{j}") for i, j in pairs]).first()
-    cov = np.zeros((N_COEF, N_COEF))
-    for i, j in pairs:
-        cov[i, j] = cov[j, i] = row[f"p{i}_{j}"] / (n - 1)
+    sigma = np.sqrt(np.clip(np.diag(m2) / n, 0.0, None))
+    scale = np.outer(sigma, sigma)
+    cov = np.where(scale > 0, m2 / np.where(scale > 0, scale, 1.0), 0.0) / (n - 1)
     return n, cov
 
 
@@ -177,9 +222,16 @@ def choose_components(spectrum: DataFrame, threshold: float = 0.95) -> DataFrame
 
 
 def components_for(frames: DataFrame, threshold: float = 0.95) -> int:
-    """k as an int for the jobs that reduce each track; 20 when there is no spectrum."""
-    row = choose_components(pca_spectrum(frames), threshold).first()
-    return N_COEF if row is None else int(row["k"])
+    """k as an int for the jobs that reduce each track, by the same rule as
+    ``choose_components``, picked from the 20 eigenvalues on the driver; 20 when
+    there is no spectrum."""
+    n, cov = frame_covariance(frames)
+    if n < 2:
+        return N_COEF
+    for component, _variance, _ratio, cumulative in spectrum_rows(cov):
+        if cumulative >= threshold:
+            return component
+    return N_COEF
 
 
 # ---------------------------------------------------------------- per-track scaling
