@@ -137,14 +137,20 @@ def covers_exactly(index: DataFrame, items: DataFrame) -> bool:
 # ---------------------------------------------------------------- search
 
 
-def _cells(index: DataFrame, items: DataFrame, query_ids: DataFrame | None, cell_rows: int, k: int):
+def _cells(
+    index: DataFrame, items: DataFrame, query_ids: DataFrame | None, cell_rows: int, k: int,
+    max_broadcast_buckets: int = 2_000_000,
+):
     members = index.join(items, "item_id")
     sizes = index.groupBy("table_no", "bucket").agg(F.count(F.lit(1)).alias("_size"))
     split = sizes.select(
         "table_no", "bucket", F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(cell_rows))).cast("int").alias("_s")
     )
-    # Bounded by n_tables * 2**n_bits rows.
-    members = members.join(F.broadcast(split), ["table_no", "bucket"])
+    # At most n_tables * min(2**n_bits, items) rows: broadcast when that is small,
+    # as it is for the widths the index chooses itself; a plain join otherwise.
+    if split.count() <= max_broadcast_buckets:
+        split = F.broadcast(split)
+    members = members.join(split, ["table_no", "bucket"])
     members = members.withColumn("_blk", F.pmod(F.xxhash64("item_id"), F.col("_s")).cast("int"))
     q = members if query_ids is None else members.join(query_ids, members["item_id"] == query_ids["query_id"], "left_semi")
     # Fresh aliases keep the two sides of this self-cogroup distinct.
