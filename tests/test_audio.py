@@ -246,7 +246,9 @@ def test_compress_keeps_tags_and_input(spark, sf001, tmp_path):
     assert ok
     for r in ok:
         assert r.bitrate_kbps == 64.0 and r.sample_rate == 8000
-    stored = spark.read.parquet(target).where("content IS NOT NULL").collect()
+    from tracklens.sources.versions import read_latest
+
+    stored = read_latest(spark, target).where("content IS NOT NULL").collect()
     for r in stored:
         rate, y = decode_pcm8(bytes(r.content))
         assert rate == 8000

@@ -52,24 +52,33 @@ def test_catalog_feed_records(spark, sf001, con, tmp_path):
 
 
 def test_write_is_idempotent_and_resumable(spark, sf001, tmp_path):
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
     from tracklens.sources import documents as store
     from tracklens.sources.tables import read_table
 
     docs = read_table(spark, sf001, "feature_docs")
     target = str(tmp_path / "store")
     n = docs.select("_id.oid").distinct().count()
+    original = {r["_id"]["oid"]: r.asDict(recursive=True) for r in docs.collect()}
     for fmt in ("parquet", "json"):
         t = f"{target}-{fmt}"
-        # A stopped write: part of the batch landed without a commit marker.
-        docs.limit(3).write.format(fmt).mode("overwrite").save(store.batch_folder(t, "b1") + "/_temporary/0")
-        store.write_documents(docs, t, "b1", fmt)
+        # A stopped write: an attempt folder holding some rows but no commit marker.
+        stopped = os.path.join(store.batch_folder(t, "b1"), "attempt=stopped")
+        os.makedirs(stopped)
+        pq.write_table(pa.table({"file_name": ["/x/corpus/000/partial.wav"]}), os.path.join(stopped, "part-0.parquet"))
+        first = store.write_documents(docs, t, "b1", fmt)
         assert store.read_documents(spark, t, fmt).count() == n
-        store.write_documents(docs, t, "b1", fmt)
+        again = store.write_documents(docs, t, "b1", fmt)
+        assert again == first
         back = store.read_documents(spark, t, fmt)
         assert back.count() == n
-        original = {r["_id"]["oid"]: r.asDict(recursive=True) for r in docs.collect()}
         for r in back.collect():
             assert r.asDict(recursive=True) == original[r["_id"]["oid"]]
+        assert os.path.exists(os.path.join(stopped, "part-0.parquet"))
 
 
 def test_scaled_dimensions_have_unit_sample_deviation(spark, sf001):

@@ -101,7 +101,10 @@ def test_documents_from_frames_rebuild_with_new_k(spark, sf001, tmp_path):
         assert min(vals) >= 0 and max(vals) <= 1
     rebuilt = P.frames_to_documents(spark, sf001, k=10, target=target).collect()
     assert rebuilt and all(r.k == 10 and len(r.mfcc[0]) == 10 for r in rebuilt)
-    assert spark.read.parquet(target + "_too_short").count() >= 0
+    from tracklens.sources.versions import committed_versions, read_latest
+
+    assert read_latest(spark, target + "_too_short").count() >= 0
+    assert committed_versions(spark, target) == [0, 1]
 
 
 def test_scalers_on_small_cases(spark):

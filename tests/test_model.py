@@ -114,12 +114,14 @@ def test_train_and_recommend(spark, sf001, tmp_path):
     by_q = {}
     for r in rows:
         by_q.setdefault(r.query_oid, []).append(r)
-    n = spark.read.parquet(f"{out}/embeddings").count()
+    from tracklens.sources.versions import read_latest
+
+    n = read_latest(spark, f"{out}/embeddings").count()
     assert len(by_q) == n
     for q, lst in by_q.items():
         lst.sort(key=lambda r: r.rank)
         assert [r.rank for r in lst] == list(range(1, min(5, n - 1) + 1))
         assert all(r.oid != q for r in lst)
         assert all(a.distance <= b.distance for a, b in zip(lst, lst[1:]))
-    assert spark.read.parquet(f"{out}/grid").count() == 9
-    assert spark.read.parquet(f"{out}/weights").count() == 5782
+    assert read_latest(spark, f"{out}/grid").count() == 9
+    assert read_latest(spark, f"{out}/weights").count() == 5782

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracklens.operators import neighbours as N
+from tracklens.sources import versions
 
 INDEX_SCHEMA = T.StructType(
     [
@@ -105,21 +106,31 @@ def build_index(items: DataFrame, n_tables: int, n_bits: int, seed: int, dim: in
 
 
 def save_index(index: DataFrame, params: dict, path: str) -> None:
+    """Save the index and its parameter row as a new version under ``path``; the
+    parameter row is written last, so a version counts once both are there."""
     spark = index.sparkSession
-    index.write.mode("overwrite").partitionBy("table_no").parquet(f"{path}/index")
-    spark.createDataFrame([params], PARAMS_SCHEMA).write.mode("overwrite").parquet(f"{path}/params")
+    v = max(versions.next_version(spark, f"{path}/index"), versions.next_version(spark, f"{path}/params"))
+    index.write.mode("errorifexists").partitionBy("table_no").parquet(f"{path}/index/v={v}")
+    spark.createDataFrame([params], PARAMS_SCHEMA).write.mode("errorifexists").parquet(f"{path}/params/v={v}")
+
+
+def _saved_version(spark: SparkSession, path: str) -> int | None:
+    done = set(versions.committed_versions(spark, f"{path}/index"))
+    both = [v for v in versions.committed_versions(spark, f"{path}/params") if v in done]
+    return both[-1] if both else None
 
 
 def load_params(spark: SparkSession, path: str) -> dict | None:
-    try:
-        row = spark.read.parquet(f"{path}/params").first()
-    except Exception:
+    v = _saved_version(spark, path)
+    if v is None:
         return None
+    row = spark.read.parquet(f"{path}/params/v={v}").first()
     return None if row is None else row.asDict()
 
 
 def load_index(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(INDEX_SCHEMA).parquet(f"{path}/index").select("table_no", "item_id", "bucket")
+    v = _saved_version(spark, path)
+    return spark.read.schema(INDEX_SCHEMA).parquet(f"{path}/index/v={v}").select("table_no", "item_id", "bucket")
 
 
 def covers_exactly(index: DataFrame, items: DataFrame) -> bool:

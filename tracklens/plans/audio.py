@@ -18,6 +18,7 @@ from tracklens.operators import id3
 from tracklens.operators.numbering import number_rows
 from tracklens.session import prepare, work_dir
 from tracklens.sources.tables import read_table
+from tracklens.sources.versions import committed_versions, next_version, read_latest, write_version
 
 
 def _files(spark: SparkSession, root: str) -> DataFrame:
@@ -168,10 +169,9 @@ SELECT DISTINCT path, 'drop' AS action FROM l WHERE path NOT IN (SELECT path FRO
 
 
 def run_extraction(files: DataFrame, staging: str, k: int = 19, decoder=None) -> DataFrame:
-    """Decode every file once and store its frames or its rejection; returns the
-    stored pass table."""
-    A.extraction_pass(files, k, decoder).write.mode("overwrite").parquet(staging)
-    return files.sparkSession.read.parquet(staging)
+    """Decode every file once and store its frames or its rejection as a new version
+    of ``staging``; returns the stored pass table."""
+    return files.sparkSession.read.parquet(write_version(A.extraction_pass(files, k, decoder), staging))
 
 
 def extract_frames(
@@ -184,9 +184,10 @@ def extract_frames(
 ) -> DataFrame:
     """Store per-frame features of every usable file of one suffix.
 
-    Writes ``<target>/frames`` (one row per path and frame; a rerun overwrites it),
+    Writes new versions of ``<target>/frames`` (one row per path and frame),
     ``<target>/rejected`` (path, reason, length) and ``<target>/counts`` (accepted
-    and rejected files), from one decode per file.
+    and rejected files), from one decode per file; readers take the latest
+    version, so a rerun never duplicates frames.
     """
     prepare(spark)
     target = target or work_dir(spark, "extracted_frames")
@@ -200,22 +201,21 @@ def extract_frames(
         F.count(F.when(F.col("reason").isNull() & (F.col("frame_idx") == 0), F.lit(1))).alias("accepted"),
         F.count(F.when(F.col("reason").isNotNull(), F.lit(1))).alias("rejected"),
     )
-    frames.where(F.col("reason").isNull()).select("path", "frame_idx", "mfcc", "centroid", "zcr").write.mode(
-        "overwrite"
-    ).parquet(f"{target}/frames")
+    frames_path = write_version(
+        frames.where(F.col("reason").isNull()).select("path", "frame_idx", "mfcc", "centroid", "zcr"), f"{target}/frames"
+    )
     counts = observed.get
-    spark.createDataFrame([(int(counts["accepted"]), int(counts["rejected"]))], "accepted long, rejected long").write.mode(
-        "overwrite"
-    ).parquet(f"{target}/counts")
-    passed.where(F.col("reason").isNotNull()).select("path", "reason", "length").write.mode("overwrite").parquet(
-        f"{target}/rejected"
+    write_version(passed.where(F.col("reason").isNotNull()).select("path", "reason", "length"), f"{target}/rejected")
+    write_version(
+        spark.createDataFrame([(int(counts["accepted"]), int(counts["rejected"]))], "accepted long, rejected long"),
+        f"{target}/counts",
     )
-    return spark.read.parquet(f"{target}/frames")
+    return spark.read.parquet(frames_path)
 
 
 def extraction_counts(target: str, spark: SparkSession) -> dict:
     """Accepted and rejected file counts of a stored extraction, as observed on its pass."""
-    return spark.read.parquet(f"{target}/counts").first().asDict()
+    return read_latest(spark, f"{target}/counts").first().asDict()
 
 
 def documents_from_pass(passed: DataFrame, k: int | None = None, threshold: float = 0.95, run_second: int | None = None) -> DataFrame:
@@ -268,27 +268,12 @@ def extract_track_features(
     probe_k = 1 if k is None else k
     passed = run_extraction(files, f"{target}/pass", probe_k, decoder)
     docs = documents_from_pass(passed, k)
-    docs.write.mode("overwrite").parquet(f"{target}/documents")
-    return spark.read.parquet(f"{target}/documents")
+    return spark.read.parquet(write_version(docs, f"{target}/documents"))
 
 
 # ---------------------------------------------------------------- incremental extraction
 
 
-def _latest_version(spark: SparkSession, folder: str) -> int:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return -1
-    versions = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            versions.append(int(name[2:]))
-    return max(versions) if versions else -1
-
-
 class ExtractionState:
     """A documents table keyed by relative path and an extraction log, each kept as
     numbered versions under one folder; a run reads the latest committed version
@@ -301,7 +286,10 @@ class ExtractionState:
         return f"{self.folder}/{name}/v={v}"
 
     def version(self) -> int:
-        return min(_latest_version(self.spark, f"{self.folder}/docs"), _latest_version(self.spark, f"{self.folder}/log"))
+        """The latest version committed for both the documents and the log (-1 for none)."""
+        docs = set(committed_versions(self.spark, f"{self.folder}/docs"))
+        both = [v for v in committed_versions(self.spark, f"{self.folder}/log") if v in docs]
+        return both[-1] if both else -1
 
     def read(self) -> tuple[DataFrame, DataFrame]:
         v = self.version()
@@ -310,9 +298,10 @@ class ExtractionState:
         return docs, log
 
     def commit(self, docs: DataFrame, log: DataFrame) -> int:
-        v = self.version() + 1
-        docs.write.mode("overwrite").parquet(self._path("docs", v))
-        log.write.mode("overwrite").parquet(self._path("log", v))
+        """Write both tables as a version number neither has used yet."""
+        v = max(next_version(self.spark, f"{self.folder}/docs"), next_version(self.spark, f"{self.folder}/log"))
+        docs.write.mode("errorifexists").parquet(self._path("docs", v))
+        log.write.mode("errorifexists").parquet(self._path("log", v))
         return v
 
     def initialise(self, docs: DataFrame, log: DataFrame) -> None:
@@ -413,14 +402,13 @@ def compress_corpus(
 ) -> DataFrame:
     """Re-encode every file at ``target_kbps`` into a new table; the input is read only.
 
-    The table (with the new bytes) is written to ``target``; the result lists each
-    file's old and new size, rate and whether its tags survived.
+    The table (with the new bytes) is written as a new version of ``target``; the
+    result lists each file's old and new size, rate and whether its tags survived.
     """
     prepare(spark)
     target = target or work_dir(spark, "compressed_corpus")
     files = _files(spark, root)
-    A.transcode(files, target_kbps, decoder, encoder).write.mode("overwrite").parquet(target)
-    out = spark.read.parquet(target)
+    out = spark.read.parquet(write_version(A.transcode(files, target_kbps, decoder, encoder), target))
     before = A.extract_tags(files).select("path", F.struct(*id3.FIELDS).alias("_before"))
     after = A.extract_tags(out.where(F.col("content").isNotNull())).select("path", F.struct(*id3.FIELDS).alias("_after"))
     sizes = files.select("path", F.col("length").alias("original_length"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tracklens.operators import frames as FR
 from tracklens.session import prepare, work_dir
 from tracklens.sources.tables import read_table
+from tracklens.sources.versions import write_version
 
 
 def _frames(spark: SparkSession, root: str) -> DataFrame:
@@ -29,10 +30,8 @@ def validate_frames(spark: SparkSession, root: str, k: int = 19, clean: str | No
     prepare(spark)
     frames = _frames(spark, root)
     verdicts = FR.validate_frames(frames, k).checkpoint()
-    FR.clean_frames(frames, verdicts).write.mode("overwrite").parquet(clean or work_dir(spark, "frames_clean"))
-    verdicts.where(F.col("reason") != "ok").write.mode("overwrite").parquet(
-        quarantine or work_dir(spark, "frames_quarantine")
-    )
+    write_version(FR.clean_frames(frames, verdicts), clean or work_dir(spark, "frames_clean"))
+    write_version(verdicts.where(F.col("reason") != "ok"), quarantine or work_dir(spark, "frames_quarantine"))
     return verdicts
 
 
@@ -138,9 +137,9 @@ def frames_to_documents(
 ) -> DataFrame:
     """Build and store one nested document per track from the frame table.
 
-    The documents table is rewritten whole on every run, so a change of k rebuilds
-    every document; tracks with fewer than k frames are written to a report beside
-    it (``<target>_too_short``).
+    Every run writes the whole documents table as a new version of ``target``, so a
+    change of k rebuilds every document; tracks with fewer than k frames are
+    written to a report beside it (``<target>_too_short``).
     """
     prepare(spark)
     frames = _frames(spark, root)
@@ -148,6 +147,6 @@ def frames_to_documents(
         k = FR.components_for(frames, threshold)
     target = target or work_dir(spark, "frame_documents")
     docs = FR.frames_to_documents(frames, k)
-    docs.write.mode("overwrite").parquet(target)
-    FR.too_short_tracks(frames, k).write.mode("overwrite").parquet(target.rstrip("/") + "_too_short")
-    return spark.read.parquet(target)
+    path = write_version(docs, target)
+    write_version(FR.too_short_tracks(frames, k), target.rstrip("/") + "_too_short")
+    return spark.read.parquet(path)

@@ -13,6 +13,7 @@ from tracklens.operators import model as M
 from tracklens.operators.numbering import number_rows
 from tracklens.plans.neighbours import DEFAULT_SEED, DEFAULT_TABLES, load_or_build
 from tracklens.session import prepare, work_dir
+from tracklens.sources.versions import write_version
 from tracklens.sources.tables import read_table
 
 LEARNING_RATES = (0.001, 0.01, 0.1)
@@ -45,8 +46,7 @@ def train_embedding_model(
     vectors = scaled_vectors(spark, root)
     flat = train_model(vectors, lr, batch_size, epochs, seed, rows_per_shard)
     out = out or work_dir(spark, "model_weights")
-    M.weights_frame(spark, flat).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return spark.read.parquet(write_version(M.weights_frame(spark, flat), out))
 
 
 def _weights(spark: SparkSession, root: str, weights) -> tuple[DataFrame, object]:
@@ -74,8 +74,7 @@ def embed_tracks(spark: SparkSession, root: str, weights=None, out: str | None =
     prepare(spark)
     vectors, flat = _weights(spark, root, weights)
     out = out or work_dir(spark, "embeddings")
-    M.embed(vectors, flat).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return spark.read.parquet(write_version(M.embed(vectors, flat), out))
 
 
 def run_grid(vectors: DataFrame, grid=GRID, epochs: int = 10, seed: int = 0, rows_per_shard: int = 100_000):
@@ -103,9 +102,9 @@ def grid_search(
     vectors = scaled_vectors(spark, root)
     rows, best = run_grid(vectors, grid, epochs, seed)
     out = out or work_dir(spark, "grid_search")
-    spark.createDataFrame(rows, GRID_SCHEMA).write.mode("overwrite").parquet(f"{out}/grid")
-    M.weights_frame(spark, best).write.mode("overwrite").parquet(f"{out}/weights")
-    return spark.read.parquet(f"{out}/grid")
+    grid_path = write_version(spark.createDataFrame(rows, GRID_SCHEMA), f"{out}/grid")
+    write_version(M.weights_frame(spark, best), f"{out}/weights")
+    return spark.read.parquet(grid_path)
 
 
 def train_and_recommend(
@@ -115,18 +114,18 @@ def train_and_recommend(
     """Train over the grid, embed every document, index the embeddings and return
     each query document's k nearest documents with their own tags.
 
-    Writes under ``out``: the grid losses, the chosen weights, the embeddings and
-    the index (reused on a later run when its parameters and items match).
+    Writes new versions under ``out``: the grid losses, the chosen weights and the
+    embeddings; the index there is reused on a later run when its parameters and
+    items match.
     """
     prepare(spark)
     out = out or work_dir(spark, "train_and_recommend", fresh=False)
     docs = read_table(spark, root, "feature_docs")
     vectors = scaled_vectors(spark, root)
     rows, best = run_grid(vectors, grid, epochs, seed)
-    spark.createDataFrame(rows, GRID_SCHEMA).write.mode("overwrite").parquet(f"{out}/grid")
-    M.weights_frame(spark, best).write.mode("overwrite").parquet(f"{out}/weights")
-    M.embed(vectors, best).write.mode("overwrite").parquet(f"{out}/embeddings")
-    emb = spark.read.parquet(f"{out}/embeddings")
+    write_version(spark.createDataFrame(rows, GRID_SCHEMA), f"{out}/grid")
+    write_version(M.weights_frame(spark, best), f"{out}/weights")
+    emb = spark.read.parquet(write_version(M.embed(vectors, best), f"{out}/embeddings"))
     # Index items need long ids: documents are numbered densely in oid order.
     ids = number_rows(emb.select("oid"), ["oid"], out="item_id").checkpoint()
     items = emb.join(ids, "oid").select(

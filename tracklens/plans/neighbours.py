@@ -12,6 +12,7 @@ from tracklens.plans.recommend import load_track_vectors
 from tracklens.plans.sql import angular_sql
 from tracklens.session import prepare, work_dir
 from tracklens.sources.tables import read_table
+from tracklens.sources.versions import write_version
 
 DEFAULT_TABLES = 20
 DEFAULT_SEED = 20240101
@@ -164,8 +165,8 @@ def similar_tracks_indexed(
     index, _params, _reused = load_or_build(items, index_path, n_tables, n_bits, seed, k)
     nb = IX.indexed_neighbours(items, index, k)
     out = out or work_dir(spark, "track_neighbours")
-    nb.select("query_id", "rank", F.col("item_id").alias("track_id"), "distance").write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    table = nb.select("query_id", "rank", F.col("item_id").alias("track_id"), "distance")
+    return spark.read.parquet(write_version(table, out))
 
 
 # ---------------------------------------------------------------- embeddings

@@ -1,10 +1,10 @@
 """Storing feature documents so that a repeated or resumed write changes nothing.
 
-A batch is written, de-duplicated by ``_id.oid``, into its own folder
-``<target>/batch=<batch_id>`` with overwrite semantics. Writing the same batch again
-replaces that folder with identical content, and a write that stopped half way left
-only uncommitted output behind, which the rerun replaces. Readers see the union of
-committed batch folders, reduced to one row per oid.
+A batch is written, de-duplicated by ``_id.oid``, once into its own folder
+``<target>/batch=<batch_id>/attempt=<id>``. Writing the same batch again finds the
+committed attempt and writes nothing; a write that stopped half way left an
+attempt without a commit marker, which readers ignore and the rerun leaves alone.
+Readers see the committed attempt of every batch, reduced to one row per oid.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracklens import schemas
+from tracklens.sources.versions import committed_attempts, write_once
 
 _SAFE = re.compile(r"[^A-Za-z0-9_.-]")
 
@@ -24,21 +25,30 @@ def batch_folder(target: str, batch_id: str) -> str:
 
 
 def write_documents(batch: DataFrame, target: str, batch_id: str, fmt: str = "parquet", **options) -> str:
-    """Write one batch of documents idempotently; returns the batch folder."""
-    out = batch_folder(target, batch_id)
-    one_per_oid = batch.dropDuplicates(["_id"])
-    one_per_oid.write.format(fmt).options(**options).mode("overwrite").save(out)
-    return out
+    """Write one batch of documents idempotently; returns the committed attempt folder."""
+    return write_once(batch.dropDuplicates(["_id"]), batch_folder(target, batch_id), fmt, **options)
 
 
 def read_documents(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
     """All committed batches of a document target, one row per oid (latest batch wins)."""
-    df = spark.read.format(fmt).schema(_with_batch(schemas.FEATURE_DOCS)).option("basePath", target).load(target)
+    attempts = list(committed_attempts(spark, target, "batch=").values())
+    if not attempts:
+        return spark.createDataFrame([], schemas.FEATURE_DOCS)
+    df = (
+        spark.read.format(fmt)
+        .schema(_with_partitions(schemas.FEATURE_DOCS))
+        .option("basePath", target)
+        .load(target)
+        .where(F.col("attempt").isin(attempts))
+    )
     w = Window.partitionBy("_id.oid").orderBy(F.col("batch").desc())
-    return df.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "batch")
+    return df.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "batch", "attempt")
 
 
-def _with_batch(schema):
+def _with_partitions(schema):
     from pyspark.sql import types as T
 
-    return T.StructType(list(schema.fields) + [T.StructField("batch", T.StringType(), True)])
+    return T.StructType(
+        list(schema.fields)
+        + [T.StructField("batch", T.StringType(), True), T.StructField("attempt", T.StringType(), True)]
+    )

@@ -1,13 +1,15 @@
 """A keyed table kept current by a stream: one folder per micro-batch, newest wins.
 
-Each micro-batch writes the new values of the keys it changed to
-``<path>/batch=<id>``, overwriting that folder, so replaying a batch after a restart
-rewrites the same rows. Readers take, per key, the row of the greatest batch id; a
-batch may write a tombstone (``_deleted`` true) to remove a key. Reading "before"
-a batch ignores that batch's own folder, which keeps a replay idempotent.
+Each micro-batch writes the new values of the keys it changed, once, to
+``<path>/batch=<id>/attempt=<a>``; replaying a batch after a restart finds its
+committed attempt and writes nothing, and an attempt that stopped half way has no
+commit marker and is never read. Readers take, per key, the row of the greatest
+batch id; a batch may write a tombstone (``_deleted`` true) to remove a key.
+Reading "before" a batch ignores that batch's own folder, which keeps a replay
+idempotent.
 
 Every ``snapshot_every`` batches the resolved table is written once more, whole,
-to ``<path>_snapshot/at=<id>``. A read starts from the latest snapshot before the
+to ``<path>_snapshot/at=<id>/attempt=<a>``. A read starts from the latest snapshot before the
 batch it serves and adds only the batch folders after it (partition pruning on
 ``batch``), so its cost follows the table's size, not the stream's length.
 """
@@ -18,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tracklens.sources.versions import committed_attempt, committed_attempts, write_once
+
 
 class KeyedLog:
     def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: T.StructType, snapshot_every: int = 16):
@@ -28,34 +32,27 @@ class KeyedLog:
     def _stored_schema(self) -> T.StructType:
         return T.StructType(
             list(self.schema.fields)
-            + [T.StructField("_deleted", T.BooleanType(), True), T.StructField("batch", T.LongType(), True)]
+            + [
+                T.StructField("_deleted", T.BooleanType(), True),
+                T.StructField("batch", T.LongType(), True),
+                T.StructField("attempt", T.StringType(), True),
+            ]
         )
 
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
-    def _exists(self, path: str) -> bool:
-        fs, p, _ = self._fs(path)
-        return fs.exists(p)
-
     def _snapshot_ids(self) -> list[int]:
-        """Ids of committed snapshots (those with a success marker)."""
-        if not self._exists(self.snapshots):
-            return []
-        fs, p, jvm = self._fs(self.snapshots)
-        ids = []
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if name.startswith("at=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                ids.append(int(name[3:]))
-        return sorted(ids)
+        """Ids of committed snapshots."""
+        return sorted(int(v) for v in committed_attempts(self.spark, self.snapshots, "at="))
 
     def _raw(self) -> DataFrame:
-        if not self._exists(self.path):
+        attempts = list(committed_attempts(self.spark, self.path, "batch=").values())
+        if not attempts:
             return self.spark.createDataFrame([], self._stored_schema())
-        return self.spark.read.schema(self._stored_schema()).option("basePath", self.path).parquet(self.path)
+        return (
+            self.spark.read.schema(self._stored_schema())
+            .option("basePath", self.path)
+            .parquet(self.path)
+            .where(F.col("attempt").isin(attempts))
+        )
 
     def read(self, before: int | None = None, include_deleted: bool = False) -> DataFrame:
         raw = self._raw()
@@ -64,11 +61,13 @@ class KeyedLog:
         usable = [s for s in self._snapshot_ids() if before is None or s < before]
         if usable:
             base_id = usable[-1]
+            folder = committed_attempt(self.spark, f"{self.snapshots}/at={base_id}")
             base = (
                 self.spark.read.schema(self.schema)
-                .parquet(f"{self.snapshots}/at={base_id}")
+                .parquet(folder)
                 .withColumn("_deleted", F.lit(False))
                 .withColumn("batch", F.lit(base_id).cast("long"))
+                .withColumn("attempt", F.lit(None).cast("string"))
             )
             raw = raw.where(F.col("batch") > base_id).unionByName(base)
         fields = [f.name for f in self.schema.fields if f.name not in self.keys] + ["_deleted"]
@@ -89,10 +88,10 @@ class KeyedLog:
                 if f.name not in self.keys:
                     tomb = tomb.withColumn(f.name, F.lit(None).cast(f.dataType))
             out = out.unionByName(tomb.select(*cols).withColumn("_deleted", F.lit(True)))
-        out.write.mode("overwrite").parquet(f"{self.path}/batch={int(batch_id)}")
+        write_once(out, f"{self.path}/batch={int(batch_id)}")
         if self.snapshot_every and int(batch_id) > 0 and int(batch_id) % self.snapshot_every == 0:
             self.snapshot(int(batch_id))
 
     def snapshot(self, batch_id: int) -> None:
         """Store the table as of ``batch_id`` (inclusive) whole."""
-        self.read(before=batch_id + 1).write.mode("overwrite").parquet(f"{self.snapshots}/at={batch_id}")
+        write_once(self.read(before=batch_id + 1), f"{self.snapshots}/at={batch_id}")
