@@ -149,6 +149,7 @@ def test_frame_jobs_shapes(spark):
 
 
 def test_rejections_and_single_pass(spark, tmp_path):
+    # The random bytes are a made-up corrupt file for the test.
     rng = np.random.default_rng(2)
     files = _files(
         spark,
@@ -187,7 +188,7 @@ def test_binary_listing_skips_what_a_walk_would_list(spark, tmp_path):
     ],
     ids=lambda v: getattr(v, "__name__", "sql"),
 )
-def test_matches_reference_sql(spark, sf001, con, job, sql):
+def test_matches_duckdb_sql(spark, sf001, con, job, sql):
     assert_same(job(spark, sf001), con, sql)
 
 

@@ -20,7 +20,7 @@ def con(sf001):
     ],
     ids=lambda v: getattr(v, "__name__", "sql"),
 )
-def test_matches_reference_sql(spark, sf001, con, job, sql):
+def test_matches_duckdb_sql(spark, sf001, con, job, sql):
     assert_same(job(spark, sf001), con, sql)
 
 

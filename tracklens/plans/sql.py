@@ -1,4 +1,4 @@
-"""Shared pieces of the DuckDB reference SQL that the tests compare jobs against.
+"""Shared pieces of the DuckDB SQL that the tests compare jobs against.
 
 Each job module keeps its own full statement beside its code; these are the
 expressions they have in common, over views named after the service's tables.
