@@ -129,7 +129,8 @@ def track_vectors(docs: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     vectors = feature_vectors(docs, keep_rel_path=True)
     scaled = scale_unit_variance(vectors).select("oid", "rel_path", "scaled")
-    joined = catalog_files(catalog).join(scaled, catalog_files(catalog)["file"] == scaled["rel_path"])
+    files = catalog_files(catalog)
+    joined = files.join(scaled, files["file"] == scaled["rel_path"])
     return joined.groupBy("track_id").agg(
         F.max_by(F.struct("oid", F.col("scaled").alias("vector")), "oid").alias("_v")
     ).select("track_id", "_v.oid", "_v.vector")

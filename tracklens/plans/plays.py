@@ -21,7 +21,7 @@ def run_plays(
     outputs,
     state_dir: str | None = None,
     glob: str | None = EVENTS_GLOB,
-    max_files: int | None = None,
+    max_files: int | None = S.MAX_FILES_PER_TRIGGER,
     k: int = 5,
     events_dir: str | None = None,
 ) -> S.PlayState:

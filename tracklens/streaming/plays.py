@@ -75,8 +75,17 @@ SUGGESTIONS = T.StructType([T.StructField("user_id", T.LongType(), True), T.Stru
 ALL_OUTPUTS = ("plays", "on_play", "counts", "profiles", "history")
 
 
-def read_play_stream(spark: SparkSession, folder: str, glob: str | None = None, max_files: int | None = None) -> DataFrame:
-    """The play events under ``folder`` as a stream, with their declared schema."""
+MAX_FILES_PER_TRIGGER = 1000
+
+
+def read_play_stream(
+    spark: SparkSession, folder: str, glob: str | None = None, max_files: int | None = MAX_FILES_PER_TRIGGER
+) -> DataFrame:
+    """The play events under ``folder`` as a stream, with their declared schema.
+
+    ``max_files`` bounds each micro-batch, so a large backlog is worked off in
+    batches of bounded size rather than in one.
+    """
     reader = spark.readStream.schema(schemas.PLAY_EVENTS)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
