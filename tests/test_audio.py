@@ -255,3 +255,13 @@ def test_compress_keeps_tags_and_input(spark, sf001, tmp_path):
         assert rate == 8000
     tagged = [r for r in ok if r.tags_kept]
     assert tagged
+
+
+def test_rejected_files_reports_counts(spark, sf001, tmp_path):
+    from tracklens.sources.versions import read_latest
+
+    out = str(tmp_path / "counts")
+    rejected = P.rejected_files(spark, sf001, suffix=".wav", counts_out=out)
+    counts = read_latest(spark, out).first()
+    assert counts.rejected == rejected.count()
+    assert counts.accepted + counts.rejected == P.scan_audio_files(spark, sf001, ".wav").count()

@@ -123,3 +123,14 @@ def test_filter_by_ids_list_and_table(spark, sf001):
     cols = array_to_columns(D.feature_vectors(read_table(spark, sf001, "feature_docs")), "features", 20, "mfcc")
     row = cols.first()
     assert [row[f"mfcc_{i}"] for i in range(20)] == row.features[:20]
+
+
+def test_validate_writes_quarantine_and_counts(spark, sf001, tmp_path):
+    from tracklens.sources.versions import read_latest
+
+    q = str(tmp_path / "q")
+    verdicts = P.validate_feature_docs(spark, sf001, quarantine=q)
+    quarantined = read_latest(spark, q)
+    assert quarantined.count() == verdicts.where("reason <> 'ok'").count()
+    counts = {r.reason: r.documents for r in read_latest(spark, q + "_counts").collect()}
+    assert sum(counts.values()) == verdicts.count()

@@ -134,6 +134,10 @@ def test_indexed_tracks_recall(spark, sf001, tmp_path):
     assert _recall(approx, exact, "track_id") >= 0.9
     pairs = approx.join(exact.select("query_id", "track_id", F.col("distance").alias("d2")), ["query_id", "track_id"])
     assert pairs.where(F.abs(F.col("distance") - F.col("d2")) > 1e-7).count() == 0
+    from tracklens.sources.versions import read_latest
+
+    report = read_latest(spark, str(tmp_path / "nb") + "_report").first()
+    assert report.n_tables == 20 and report.recall_at_k >= 0.9
     built = P.build_track_index(spark, sf001, path=str(tmp_path / "ti2"))
     n = R.load_track_vectors(spark, sf001).count()
     assert built.count() == 20 * n

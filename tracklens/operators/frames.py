@@ -102,32 +102,6 @@ def standardize_frames(frames: DataFrame) -> DataFrame:
     ).select(F.col("coef").cast("int").alias("coef"), "n", "mean", "std")
 
 
-def frame_scaler(frames: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
-    """(n, means, deviations) of the pooled frames, collected: 41 numbers."""
-    pooled = pooled_frames(frames)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.avg(F.col("mfcc")[j]).alias(f"m{j}") for j in range(N_COEF)]
-    aggs += [F.stddev_pop(F.col("mfcc")[j]).alias(f"s{j}") for j in range(N_COEF)]
-    row = pooled.agg(*aggs).first()
-    n = int(row["n"])
-    if n == 0:
-        return 0, np.zeros(N_COEF), np.zeros(N_COEF)
-    means = np.array([row[f"m{j}"] for j in range(N_COEF)], dtype=float)
-    stds = np.array([row[f"s{j}"] for j in range(N_COEF)], dtype=float)
-    return n, means, stds
-
-
-def standardized(frames: DataFrame, means, stds, out: str = "z") -> DataFrame:
-    m = F.array(*[F.lit(float(v)) for v in means])
-    s = F.array(*[F.lit(float(v)) for v in stds])
-    z = F.zip_with(
-        F.zip_with(F.col("mfcc"), m, lambda x, mu: x - mu),
-        s,
-        lambda d, sd: F.when(sd == 0, F.lit(0.0)).otherwise(d / sd),
-    )
-    return frames.withColumn(out, z)
-
-
 MOMENTS_SCHEMA = "n long, mean array<double>, m2 array<double>"
 
 

@@ -91,18 +91,21 @@ def extract_tags(spark: SparkSession, root: str) -> DataFrame:
     return A.extract_tags(_files(spark, root))
 
 
-def rejected_files(spark: SparkSession, root: str, suffix: str = ".mp3", k: int = 19) -> DataFrame:
-    """Files of one suffix that extraction cannot use, with their reason."""
-    prepare(spark)
-    return A.rejected_files(_files(spark, root), suffix, k)
-
+def rejected_files(
+    spark: SparkSession, root: str, suffix: str = ".mp3", k: int = 19, counts_out: str | None = None
+) -> DataFrame:
+    """Files of one suffix that extraction cannot use, with their reason.
 
-def accepted_and_rejected(spark: SparkSession, root: str, suffix: str = ".mp3", k: int = 19) -> tuple[int, int]:
-    """(accepted, rejected) file counts for one suffix, from one pass."""
+    The accepted and rejected file counts are written to ``counts_out`` (a new
+    version), from the same checkpointed rejection table.
+    """
+    prepare(spark)
     files = _files(spark, root).where(has_suffix("path", suffix))
-    total = files.count()
-    rejected = A.rejected_files(files, suffix, k).count()
-    return total - rejected, rejected
+    rejected = A.rejected_files(files, suffix, k).checkpoint()
+    total, n_rejected = files.count(), rejected.count()
+    counts = spark.createDataFrame([(total - n_rejected, n_rejected)], "accepted long, rejected long")
+    write_version(counts, counts_out or work_dir(spark, "rejected_file_counts"))
+    return rejected
 
 
 # ---------------------------------------------------------------- reruns

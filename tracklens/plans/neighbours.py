@@ -157,16 +157,31 @@ def similar_tracks_indexed(
     seed: int = DEFAULT_SEED, index_path: str | None = None, out: str | None = None,
 ) -> DataFrame:
     """Top-k similar tracks of every track through the index, written as the
-    neighbour table that serving reads. The index's measured recall@k is kept
-    in its parameter row."""
+    neighbour table that serving reads, with a one-row report of the index and
+    its recall@k against exact search beside it (``<out>_report``)."""
     prepare(spark)
     items = _track_items(spark, root)
     index_path = index_path or work_dir(spark, "track_index", fresh=False)
-    index, _params, _reused = load_or_build(items, index_path, n_tables, n_bits, seed, k)
+    index, params, reused = load_or_build(items, index_path, n_tables, n_bits, seed, k)
     nb = IX.indexed_neighbours(items, index, k)
     out = out or work_dir(spark, "track_neighbours")
     table = nb.select("query_id", "rank", F.col("item_id").alias("track_id"), "distance")
-    return spark.read.parquet(write_version(table, out))
+    path = write_version(table, out)
+    write_version(recall_report(spark, params, reused), out.rstrip("/") + "_report")
+    return spark.read.parquet(path)
+
+
+REPORT_SCHEMA = "n_items long, n_tables int, n_bits int, seed long, recall_at_k double, index_reused boolean"
+
+
+def recall_report(spark: SparkSession, params: dict, reused: bool) -> DataFrame:
+    """One row: the index used and its recall@k against exact search, measured on
+    sampled queries when it was built."""
+    return spark.createDataFrame(
+        [(int(params["n_items"]), int(params["n_tables"]), int(params["n_bits"]), int(params["seed"]),
+          float(params["recall"]), bool(reused))],
+        REPORT_SCHEMA,
+    )
 
 
 # ---------------------------------------------------------------- embeddings
@@ -203,11 +218,14 @@ def similar_embeddings_indexed(
     spark: SparkSession, root: str, k: int = 5, n_tables: int = DEFAULT_TABLES, n_bits: int | None = None,
     seed: int = DEFAULT_SEED, index_path: str | None = None,
 ) -> DataFrame:
-    """Top-k nearest items of every embedding through a saved, reusable index."""
+    """Top-k nearest items of every embedding through a saved, reusable index; the
+    index and its recall@k against exact search are reported in
+    ``<index_path>_report``."""
     prepare(spark)
     items = _embedding_items(spark, root)
     index_path = index_path or work_dir(spark, "embedding_index", fresh=False)
-    index, _params, _reused = load_or_build(items, index_path, n_tables, n_bits, seed, k)
+    index, params, reused = load_or_build(items, index_path, n_tables, n_bits, seed, k)
+    write_version(recall_report(spark, params, reused), index_path.rstrip("/") + "_report")
     nb = IX.indexed_neighbours(items, index, k)
     return nb.select("query_id", "rank", F.col("item_id").alias("vec_id"), "distance")
 
