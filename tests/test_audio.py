@@ -265,3 +265,48 @@ def test_rejected_files_reports_counts(spark, sf001, tmp_path):
     counts = read_latest(spark, out).first()
     assert counts.rejected == rejected.count()
     assert counts.accepted + counts.rejected == P.scan_audio_files(spark, sf001, ".wav").count()
+
+
+def _fake_bytes(samples, rate=8000):
+    import struct as _struct
+
+    ints = np.clip(np.round(np.asarray(samples) * 32767), -32768, 32767).astype("<i2")
+    return b"FAKE" + _struct.pack("<I", rate) + ints.tobytes()
+
+
+def test_supplied_decoder_reads_other_formats(spark, tmp_path):
+    def _fake_decoder(content):
+        # Made-up compressed format for the test: b"FAKE", rate, then 16-bit samples.
+        import struct as _struct
+
+        import numpy as _np
+
+        if content[:4] != b"FAKE":
+            raise ValueError("not a fake file")
+        rate = _struct.unpack_from("<I", content, 4)[0]
+        return rate, _np.frombuffer(content[8:], dtype="<i2").astype(_np.float32) / 32768.0
+
+    files = _files(
+        spark,
+        [
+            ("file:/c/corpus/000/a.mp3", _fake_bytes(tone(n=12000))),
+            ("file:/c/corpus/000/b.mp3", b"\xff\xfb" + bytes(500)),
+        ],
+    )
+    assert A.rejected_files(files, ".mp3", 19).count() == 2
+    rejected = {r.path.split("/")[-1]: r.reason for r in A.rejected_files(files, ".mp3", 19, _fake_decoder).collect()}
+    assert rejected == {"b.mp3": "undecodable"}
+    frames = [r for r in A.extraction_pass(files, 19, _fake_decoder).collect() if r.reason is None]
+    assert len(frames) == 1 + 12000 // 512
+    assert next(r for r in frames if r.frame_idx == 8).centroid == pytest.approx(1000.0, rel=1e-3)
+
+
+def test_supplied_encoder_replaces_the_built_in_one(spark):
+    def encoder(samples, rate, kbps, tag):
+        return b"ENC" + bytes([kbps]) + (tag or b"")
+
+    tag = latin1_tag(title="Kept")
+    files = _files(spark, [("file:/c/corpus/000/a.wav", wav_bytes(tone(), 8000, id3_tag=tag))])
+    row = A.transcode(files, 64, encoder=encoder).first()
+    assert row.error is None and bytes(row.content) == b"ENC" + bytes([64]) + tag
+    assert row.bitrate_kbps == 64.0
