@@ -134,3 +134,24 @@ def test_validate_writes_quarantine_and_counts(spark, sf001, tmp_path):
     assert quarantined.count() == verdicts.where("reason <> 'ok'").count()
     counts = {r.reason: r.documents for r in read_latest(spark, q + "_counts").collect()}
     assert sum(counts.values()) == verdicts.count()
+
+
+def test_scan_json_export_with_mixed_metadata(spark, tmp_path):
+    from tracklens.functions.metadata import tags_struct
+    from tracklens.sources.documents import scan_features
+
+    # Made-up exported documents for the test: one tagged, one with the sentinel.
+    lines = [
+        '{"_id": {"oid": "a1"}, "file_name": "/srv/audio/corpus/000/a.wav", "mfcc": [[1.0, 2.0]], '
+        '"spectral_centroid": [[0.5]], "zero_crossing_rate": [[0.1]], '
+        '"metadata": {"title": "Café", "artist": "", "album": null, "genre": "Rock", "length": "2000"}}',
+        '{"_id": {"oid": "b2"}, "file_name": "/srv/audio/corpus/000/b.wav", "mfcc": null, '
+        '"spectral_centroid": [[0.5]], "zero_crossing_rate": [[0.1]], "metadata": "No metadata available"}',
+    ]
+    path = tmp_path / "export.json"
+    path.write_text("\n".join(lines), encoding="utf-8")
+    df = scan_features(spark, str(path), "json")
+    rows = {r["_id"]["oid"]: r for r in df.select("_id", "mfcc", tags_struct("metadata").alias("t")).collect()}
+    assert rows["a1"].t.title == "Café" and rows["a1"].t.artist == "" and rows["a1"].t.album is None
+    assert rows["a1"].mfcc == [[1.0, 2.0]]
+    assert rows["b2"].t is None and rows["b2"].mfcc is None

@@ -52,3 +52,14 @@ def _with_partitions(schema):
         list(schema.fields)
         + [T.StructField("batch", T.StringType(), True), T.StructField("attempt", T.StringType(), True)]
     )
+
+
+def scan_features(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
+    """Read exported feature documents with their explicit schema.
+
+    In JSON exports ``metadata`` is an object for tagged files and the text
+    ``No metadata available`` otherwise. Declaring it as a string keeps both: an
+    object is read back as its JSON text (parsed later by the tag functions), the
+    sentinel as itself.
+    """
+    return spark.read.format(fmt).schema(schemas.FEATURE_DOCS).options(**options).load(path)
