@@ -90,7 +90,7 @@ PROFILES_CTE = (
     + f""",
 u AS (SELECT track_id, {_UNIT} AS u FROM tv WHERE list_dot_product(vector, vector) > 0),
 profiles AS (
-    SELECT c.user_id, count(*) AS n_tracks, sum(c.plays) AS n_plays, [{_SUMS}] AS profile
+    SELECT c.user_id, count(*) AS n_tracks, CAST(sum(c.plays) AS BIGINT) AS n_plays, [{_SUMS}] AS profile
     FROM counts c JOIN u ON c.track_id = u.track_id GROUP BY c.user_id
 )"""
 )
