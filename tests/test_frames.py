@@ -129,3 +129,32 @@ def test_pool_frames_transposes_and_stacks(spark):
     rows = {(r.track_id, r.frame_idx): r.mfcc for r in FR.pool_frames(a, b).collect()}
     assert set(rows) == {(1, 0), (1, 1), (1, 2), (2, 0), (2, 1)}
     assert rows[(1, 2)] == [float(c * 10 + 2) for c in range(20)]
+
+
+def test_aggregated_pca_matches_direct_svd(spark, sf001):
+    from tracklens.operators import frames as FR
+
+    frames = read_table(spark, sf001, "track_frames")
+    k = 6
+    got = {}
+    for r in FR.pca_per_track(frames, k).collect():
+        got.setdefault(r.track_id, {})[r.coef] = r.scores
+    z = {}
+    for r in FR.standardize_per_track(frames).collect():
+        z.setdefault(r.track_id, []).append((r.frame_idx, r.z))
+    checked = 0
+    for tid, rows in z.items():
+        rows.sort()
+        if len(rows) < k:
+            assert tid not in got
+            continue
+        zmat = np.array([v for _, v in rows]).T
+        want = FR.track_scores(zmat, k)
+        have = np.array([got[tid][c] for c in range(20)])
+        scale = max(1.0, np.abs(want).max())
+        # Components with (near-)equal eigenvalues are not unique; compare the rest.
+        s = np.linalg.svd(zmat - zmat.mean(axis=0), compute_uv=False)[: k + 1]
+        distinct = [i for i in range(k) if (i == 0 or s[i - 1] - s[i] > 1e-6 * s[0]) and s[i] - s[i + 1] > 1e-6 * s[0]]
+        np.testing.assert_allclose(have[:, distinct], want[:, distinct], atol=1e-7 * scale)
+        checked += 1
+    assert checked > 0

@@ -287,35 +287,168 @@ def track_scores(z: np.ndarray, k: int) -> np.ndarray:
     return zc @ directions.T
 
 
-def _pca_udf(k: int):
-    def reduce_track(table: pa.Table) -> pa.Table:
-        n = table.num_rows
-        order = np.argsort(table.column("frame_idx").to_numpy(), kind="stable")
-        zs = table.column("z").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(n, N_COEF)[order]
-        track = int(table.column("track_id")[0].as_py())
-        if n < k:
-            return pa.table({"track_id": pa.array([], pa.int64()), "coef": pa.array([], pa.int32()),
-                             "scores": pa.array([], pa.list_(pa.float64()))})
-        scores = track_scores(zs.T, k)
-        return pa.table(
-            {
-                "track_id": pa.array([track] * N_COEF, pa.int64()),
-                "coef": pa.array(list(range(N_COEF)), pa.int32()),
-                "scores": pa.array([list(map(float, r)) for r in scores], pa.list_(pa.float64())),
-            }
+GRAM_SCHEMA = "track_id long, n long, g array<double>"
+EIGEN_SCHEMA = "track_id long, n long, scores array<double>, proj array<double>"
+
+
+def _gram_partials(batches):
+    """Per batch and track: frame count and the 20 x 20 sum of outer products of
+    the frame-centred vectors."""
+    for batch in batches:
+        m = batch.num_rows
+        if m == 0:
+            continue
+        tids = batch.column("track_id").to_numpy(zero_copy_only=False)
+        zc = batch.column("zc").flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(m, N_COEF)
+        order = np.argsort(tids, kind="stable")
+        tids, zc = tids[order], zc[order]
+        uniq, starts = np.unique(tids, return_index=True)
+        ends = np.append(starts[1:], m)
+        grams = [(zc[a:b].T @ zc[a:b]).ravel() for a, b in zip(starts, ends)]
+        offsets = pa.array(np.arange(len(uniq) + 1, dtype=np.int32) * N_COEF * N_COEF)
+        values = pa.array(np.concatenate(grams) if grams else np.zeros(0), pa.float64())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(uniq.astype(np.int64)), pa.array((ends - starts).astype(np.int64)),
+             pa.ListArray.from_arrays(offsets, values)],
+            names=["track_id", "n", "g"],
         )
 
-    return reduce_track
+
+def track_eigen(gram: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """From one track's 20 x 20 Gram matrix G = Zc Zc^T: the 20 x k scores
+    sqrt(lambda) u (before signs) and the k x 20 maps u / sqrt(lambda) that give a
+    direction's entries as frame dot products (zero for a null direction)."""
+    w, u = np.linalg.eigh(gram)
+    w, u = w[::-1][:k], u[:, ::-1][:, :k]
+    w = np.clip(w, 0.0, None)
+    scores = u * np.sqrt(w)[None, :]
+    tiny = 1e-12 * max(float(w.max()) if len(w) else 0.0, 1e-300)
+    inv = np.where(w > tiny, 1.0 / np.sqrt(np.where(w > tiny, w, 1.0)), 0.0)
+    return scores, (u * inv[None, :]).T
+
+
+def _eigen_udf(k: int):
+    def run(batches):
+        for batch in batches:
+            m = batch.num_rows
+            if m == 0:
+                continue
+            tids = batch.column("track_id").to_numpy(zero_copy_only=False)
+            ns = batch.column("n").to_numpy(zero_copy_only=False)
+            gs = batch.column("g").flatten().to_numpy(zero_copy_only=False).reshape(m, N_COEF, N_COEF)
+            keep = [i for i in range(m) if ns[i] >= k]
+            scores, projs = [], []
+            for i in keep:
+                sc, pj = track_eigen(gs[i], k)
+                scores.append(sc.ravel())
+                projs.append(pj.ravel())
+            size = N_COEF * k
+            offsets = pa.array(np.arange(len(keep) + 1, dtype=np.int32) * size)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(tids[keep].astype(np.int64)),
+                    pa.array(ns[keep].astype(np.int64)),
+                    pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(scores) if scores else np.zeros(0))),
+                    pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(projs) if projs else np.zeros(0))),
+                ],
+                names=["track_id", "n", "scores", "proj"],
+            )
+
+    return run
+
+
+PIVOT_SCHEMA = "track_id long, i int, a double, frame_idx int, v double"
+
+
+def _pivot_candidates(k: int):
+    """Per batch and track, each direction's largest-magnitude entry (first frame on
+    a tie): v_t = zc_t . proj_i over the batch's frames, computed with NumPy."""
+
+    def run(batches):
+        for batch in batches:
+            m = batch.num_rows
+            if m == 0:
+                continue
+            tids = batch.column("track_id").to_numpy(zero_copy_only=False)
+            fidx = batch.column("frame_idx").to_numpy(zero_copy_only=False).astype(np.int64)
+            zc = batch.column("zc").flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(m, N_COEF)
+            proj = batch.column("proj").flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(m, k, N_COEF)
+            v = np.einsum("nd,nkd->nk", zc, proj)
+            order = np.lexsort((fidx, tids))
+            tids, fidx, v = tids[order], fidx[order], v[order]
+            uniq, starts = np.unique(tids, return_index=True)
+            ends = np.append(starts[1:], m)
+            out_t, out_i, out_a, out_f, out_v = [], [], [], [], []
+            for t, a, b in zip(uniq, starts, ends):
+                block = np.abs(v[a:b])
+                # Frames are in frame_idx order, so argmax picks the first on a tie.
+                best = np.argmax(block, axis=0)
+                out_t.extend([int(t)] * k)
+                out_i.extend(range(k))
+                out_a.extend(block[best, np.arange(k)].tolist())
+                out_f.extend(fidx[a:b][best].tolist())
+                out_v.extend(v[a:b][best, np.arange(k)].tolist())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(out_t, pa.int64()), pa.array(out_i, pa.int32()), pa.array(out_a, pa.float64()),
+                 pa.array(out_f, pa.int32()), pa.array(out_v, pa.float64())],
+                names=["track_id", "i", "a", "frame_idx", "v"],
+            )
+
+    return run
 
 
 def pca_per_track(frames: DataFrame, k: int) -> DataFrame:
     """20 x k scores of every kept track with at least k frames.
 
-    One track is one group: its matrix is T x 20 doubles, bounded by the track's
-    length, and the decomposition needs all of it.
+    The PCA runs on the time axis of each track's 20 x T standardized matrix Z: the
+    20 coefficients are the samples, so each frame is centred over its 20 values.
+    Every step is an aggregate over frames, so a long track never gathers in one
+    task:
+
+    1. per-partition sums of outer products of the centred frames give each
+       track's 20 x 20 Gram matrix G = Zc Zc^T (the partials of a track are merged
+       as a list bounded by the partition count);
+    2. per track, the eigenpairs (lambda, u) of G give the scores sqrt(lambda) u and
+       the direction entries v_t = zc_t . u / sqrt(lambda);
+    3. a second pass finds each direction's largest-magnitude entry (the first frame
+       on a tie): each batch proposes one candidate per track and direction, and
+       ``max_by`` over the candidates picks it; the component is flipped so that
+       this entry is positive.
     """
     z = standardize_per_track(frames)
-    return z.groupBy("track_id").applyInArrow(_pca_udf(k), PCA_SCHEMA)
+    mean = F.aggregate("z", F.lit(0.0), lambda acc, x: acc + x) / F.lit(float(N_COEF))
+    zc = (
+        z.withColumn("_m", mean)
+        .select("track_id", "frame_idx", F.transform("z", lambda x: x - F.col("_m")).alias("zc"))
+        .checkpoint()
+    )
+    partials = zc.select("track_id", "zc").mapInArrow(_gram_partials, GRAM_SCHEMA)
+    zero = F.array_repeat(F.lit(0.0), N_COEF * N_COEF)
+    gram = partials.groupBy("track_id").agg(
+        F.sum("n").alias("n"),
+        F.aggregate(F.collect_list("g"), zero, lambda acc, g: F.zip_with(acc, g, lambda a, b: a + b)).alias("g"),
+    )
+    eigen = gram.mapInArrow(_eigen_udf(k), EIGEN_SCHEMA).checkpoint()
+
+    joined = zc.join(eigen.select("track_id", "proj"), "track_id")
+    candidates = joined.mapInArrow(_pivot_candidates(k), PIVOT_SCHEMA)
+    pivots = candidates.groupBy("track_id", "i").agg(
+        F.max_by("v", F.struct("a", -F.col("frame_idx"))).alias("pivot")
+    )
+    signs = pivots.groupBy("track_id").agg(
+        F.transform(
+            F.array_sort(F.collect_list(F.struct("i", F.when(F.col("pivot") < 0, -1.0).otherwise(1.0).alias("s")))),
+            lambda r: r["s"],
+        ).alias("signs")
+    )
+    per_coef = eigen.join(signs, "track_id").select(
+        "track_id", "scores", "signs", F.explode(F.sequence(F.lit(0), F.lit(N_COEF - 1))).alias("coef")
+    )
+    return per_coef.select(
+        "track_id",
+        F.col("coef").cast("int").alias("coef"),
+        F.zip_with(F.slice("scores", F.col("coef") * k + 1, F.lit(k)), "signs", lambda a, b: a * b).alias("scores"),
+    )
 
 
 def too_short_tracks(frames: DataFrame, k: int) -> DataFrame:
