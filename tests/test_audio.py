@@ -310,3 +310,9 @@ def test_supplied_encoder_replaces_the_built_in_one(spark):
     row = A.transcode(files, 64, encoder=encoder).first()
     assert row.error is None and bytes(row.content) == b"ENC" + bytes([64]) + tag
     assert row.bitrate_kbps == 64.0
+
+
+def test_extraction_log_summary_matches_sql(spark, sf001, con):
+    assert_same(P.extraction_log_summary(spark, sf001), con, P.EXTRACTION_LOG_SUMMARY_SQL)
+    kinds = {r.error_kind for r in P.extraction_log_summary(spark, sf001).collect() if r.error_kind}
+    assert all("/srv/audio" not in k for k in kinds)

@@ -430,3 +430,40 @@ def compress_corpus(
             "error",
         )
     )
+
+
+# ---------------------------------------------------------------- log summary
+
+
+def error_kind(error: str = "error"):
+    """The message of a logged error without its file path: the text after the
+    first ': ' (the whole message when there is none); NULL for no error."""
+    tail = F.regexp_extract(F.col(error), r"^[^:]*: (.*)$", 1)
+    return F.when(F.col(error).isNull(), None).when(tail == "", F.col(error)).otherwise(tail)
+
+
+def extraction_log_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Extraction attempts per UTC day, status and kind of error, with the number of
+    distinct files, from the extraction log."""
+    log = read_table(spark, root, "processed_files")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("processed_at") / F.lit(86400)).cast("int"))
+    return (
+        log.select(day.alias("day"), "status", error_kind().alias("error_kind"), "path")
+        .groupBy("day", "status", "error_kind")
+        .agg(F.count(F.lit(1)).alias("attempts"), F.count_distinct("path").alias("files"))
+    )
+
+
+EXTRACTION_LOG_SUMMARY_SQL = """
+WITH l AS (
+    SELECT CAST(DATE '1970-01-01' + CAST(floor(epoch(processed_at) / 86400) AS INTEGER) AS DATE) AS day,
+           status,
+           CASE WHEN error IS NULL THEN NULL
+                WHEN regexp_extract(error, '^[^:]*: (.*)$', 1) = '' THEN error
+                ELSE regexp_extract(error, '^[^:]*: (.*)$', 1) END AS error_kind,
+           path
+    FROM processed_files
+)
+SELECT day, status, error_kind, count(*) AS attempts, count(DISTINCT path) AS files
+FROM l GROUP BY day, status, error_kind
+"""
