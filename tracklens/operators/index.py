@@ -4,7 +4,7 @@ Each of ``n_tables`` hash tables (the counterpart of a tree in a forest index) d
 ``n_bits`` random hyperplanes from the seed; an item's bucket in a table is the
 bit pattern of the signs of its dot products with them, so items with equal
 vectors share every bucket. The index is a plain table (table_no, id, bucket),
-saved partitioned by table with a one-row parameter table beside it.
+saved with a one-row parameter table beside it.
 
 Search: every (table, bucket) group is scored with NumPy cells. The bucket-size
 table has at most ``n_tables * 2**n_bits`` rows, so it is broadcast; a bucket larger
@@ -110,7 +110,7 @@ def save_index(index: DataFrame, params: dict, path: str) -> None:
     parameter row is written last, so a version counts once both are there."""
     spark = index.sparkSession
     v = max(versions.next_version(spark, f"{path}/index"), versions.next_version(spark, f"{path}/params"))
-    index.write.mode("errorifexists").partitionBy("table_no").parquet(f"{path}/index/v={v}")
+    index.write.mode("errorifexists").parquet(f"{path}/index/v={v}")
     spark.createDataFrame([params], PARAMS_SCHEMA).write.mode("errorifexists").parquet(f"{path}/params/v={v}")
 
 
@@ -200,9 +200,9 @@ def indexed_neighbours(
     if query_ids is not None:
         queries = queries.join(query_ids, "query_id", "left_semi")
     got = top.groupBy("query_id").agg(F.count(F.lit(1)).alias("_n"))
+    # ``top`` is checkpointed, so this small set is cheap to recompute.
     short = queries.join(got, "query_id", "left").where(F.coalesce(F.col("_n"), F.lit(0)) < want).select("query_id")
-    short = short.checkpoint()
-    if short.limit(1).count() == 0:
+    if short.isEmpty():
         return top
     exact = N.exact_neighbours(
         items.withColumnRenamed("item_id", "id").withColumnRenamed("ivec", "vec"), k, short, id_col="id", vec_col="vec"

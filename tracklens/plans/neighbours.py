@@ -124,7 +124,8 @@ def load_or_build(
 
 
 def _track_items(spark: SparkSession, root: str) -> DataFrame:
-    return _items(load_track_vectors(spark, root), "track_id", "vector").checkpoint()
+    # A projection of the checkpointed track vectors: cheap to recompute.
+    return _items(load_track_vectors(spark, root), "track_id", "vector")
 
 
 def build_track_index(
@@ -188,7 +189,8 @@ def recall_report(spark: SparkSession, params: dict, reused: bool) -> DataFrame:
 
 
 def _embedding_items(spark: SparkSession, root: str) -> DataFrame:
-    return _items(read_table(spark, root, "embeddings"), "vec_id", "embedding").checkpoint()
+    # A pruned scan and a cast: cheap to repeat for each pass.
+    return _items(read_table(spark, root, "embeddings"), "vec_id", "embedding")
 
 
 def similar_embeddings_exact(spark: SparkSession, root: str, query_ids=None, k: int = 5) -> DataFrame:
