@@ -59,13 +59,13 @@ def test_split_out_of_order_with_restart_equals_batch(spark, sf001, con, tmp_pat
     part(0, "b")
     state = str(tmp_path / "state")
     first_run = P.run_plays(
-        spark, sf001, S.ALL_OUTPUTS, state_dir=state, glob="*.parquet", max_files=1, events_dir=str(src)
+        spark, sf001, S.ALL_OUTPUTS, state_dir=state, max_files=1, events_dir=str(src)
     )
     assert first_run.plays.read().count() > 0
     part(1, "c")
     # The restart resumes from the checkpoint and reads only the new file.
     final = P.run_plays(
-        spark, sf001, S.ALL_OUTPUTS, state_dir=state, glob="*.parquet", max_files=1, events_dir=str(src)
+        spark, sf001, S.ALL_OUTPUTS, state_dir=state, max_files=1, events_dir=str(src)
     )
     assert_same(S.plays_view(final), con, P.READ_PLAYS_SQL)
     assert_same(final.counts.read(), con, P.USER_TRACK_PLAY_COUNTS_SQL)

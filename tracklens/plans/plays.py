@@ -20,14 +20,17 @@ def run_plays(
     root: str,
     outputs,
     state_dir: str | None = None,
-    glob: str | None = EVENTS_GLOB,
+    glob: str | None = None,
     max_files: int | None = S.MAX_FILES_PER_TRIGGER,
     k: int = 5,
     events_dir: str | None = None,
 ) -> S.PlayState:
     """Run the play stream into the named outputs; returns the state whose logs hold
-    the results. Events stream from ``events_dir`` (default: the play_events table
-    of ``root``); track vectors come from the tables of ``root``."""
+    the results. Events stream from every file of ``events_dir`` (or those matching
+    ``glob``); without it, from the play_events table of ``root``. Track vectors
+    come from the tables of ``root``."""
+    if events_dir is None and glob is None:
+        glob = EVENTS_GLOB
     prepare(spark)
     state = S.PlayState(spark, state_dir or work_dir(spark, "play_stream"))
     vectors = neighbours = None
