@@ -125,3 +125,14 @@ def test_train_and_recommend(spark, sf001, tmp_path):
         assert all(a.distance <= b.distance for a, b in zip(lst, lst[1:]))
     assert read_latest(spark, f"{out}/grid").count() == 9
     assert read_latest(spark, f"{out}/weights").count() == 5782
+
+
+def test_both_averaging_paths_agree(spark, monkeypatch):
+    rng = np.random.default_rng(12)
+    x = rng.normal(size=(80, 22))
+    df = _vectors(spark, x)
+    small = M.train_settings(df, [(0.01, 10), (0.001, 20)], [3, 4], epochs=2, rows_per_shard=20)
+    monkeypatch.setattr(M, "MAX_COLLECTED_BYTES", 0)
+    large = M.train_settings(df, [(0.01, 10), (0.001, 20)], [3, 4], epochs=2, rows_per_shard=20)
+    for i in small:
+        np.testing.assert_array_equal(small[i], large[i])

@@ -287,22 +287,42 @@ def train_settings(
             .cogroup(state.select("setting", "shard", "t", "m", "v").groupBy("shard"))
             .applyInArrow(_local_epoch(plan, bc), STATE_SCHEMA)
         ).checkpoint()
-        # Row-weighted mean over shards, summed in shard order so the result does
-        # not depend on how the rows were partitioned.
-        avg = (
-            out.select("setting", "shard", "n", F.posexplode("params").alias("i", "w"))
-            .groupBy("setting", "i")
-            .agg(F.array_sort(F.collect_list(F.struct("shard", "n", "w"))).alias("_parts"), F.sum("n").alias("_total"))
-            .select(
-                "setting",
-                "i",
-                (F.aggregate("_parts", F.lit(0.0), lambda acc, s: acc + s["n"] * s["w"]) / F.col("_total")).alias("w"),
-            )
-        )
-        new = {i: np.zeros(N_PARAMS) for i in weights}
-        for r in avg.collect():
-            new[int(r["setting"])][int(r["i"])] = r["w"]
-        weights = new
+        weights = _average(out, weights, shards, len(settings))
         state = out
         bc.unpersist()
     return weights
+
+
+MAX_COLLECTED_BYTES = 64 * 1024 * 1024
+
+
+def _average(out: DataFrame, weights: dict, shards: int, n_settings: int) -> dict:
+    """Row-weighted mean of each setting's weights over shards, summed in shard
+    order so the result does not depend on how the rows were partitioned.
+
+    When the per-shard weights are small (size checked from the shard count),
+    they are collected and summed on the driver; otherwise Spark sums them per
+    weight. Both sum in the same order with the same formula.
+    """
+    if shards * n_settings * N_PARAMS * 8 <= MAX_COLLECTED_BYTES:
+        rows = out.select("setting", "shard", "n", "params").collect()
+        acc = {i: np.zeros(N_PARAMS) for i in weights}
+        total = dict.fromkeys(weights, 0)
+        for r in sorted(rows, key=lambda r: (r["setting"], r["shard"])):
+            acc[int(r["setting"])] = acc[int(r["setting"])] + r["n"] * np.asarray(r["params"])
+            total[int(r["setting"])] += int(r["n"])
+        return {i: acc[i] / total[i] if total[i] else weights[i] for i in weights}
+    avg = (
+        out.select("setting", "shard", "n", F.posexplode("params").alias("i", "w"))
+        .groupBy("setting", "i")
+        .agg(F.array_sort(F.collect_list(F.struct("shard", "n", "w"))).alias("_parts"), F.sum("n").alias("_total"))
+        .select(
+            "setting",
+            "i",
+            (F.aggregate("_parts", F.lit(0.0), lambda acc, s: acc + s["n"] * s["w"]) / F.col("_total")).alias("w"),
+        )
+    )
+    new = {i: np.zeros(N_PARAMS) for i in weights}
+    for r in avg.collect():
+        new[int(r["setting"])][int(r["i"])] = r["w"]
+    return new
