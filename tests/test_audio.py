@@ -316,3 +316,54 @@ def test_extraction_log_summary_matches_sql(spark, sf001, con):
     assert_same(P.extraction_log_summary(spark, sf001), con, P.EXTRACTION_LOG_SUMMARY_SQL)
     kinds = {r.error_kind for r in P.extraction_log_summary(spark, sf001).collect() if r.error_kind}
     assert all("/srv/audio" not in k for k in kinds)
+
+
+def test_incremental_replaces_changed_documents(spark, tmp_path):
+    from datetime import datetime
+
+    from tracklens import schemas as SC
+
+    # Made-up corpus, log and stored documents for the test.
+    t_old, t_new = datetime(2026, 1, 1), datetime(2026, 2, 1)
+    a_old = wav_bytes(tone(n=12000), 8000)
+    a_new = wav_bytes(tone(440, 8000, 16000), 8000)
+    files = spark.createDataFrame(
+        [
+            ("file:/c/corpus/000/a.wav", t_new, len(a_new), a_new),
+            ("file:/c/corpus/000/b.wav", t_old, len(a_old), a_old),
+            ("file:/c/corpus/000/c.wav", t_old, 0, b""),
+        ],
+        SC.AUDIO_FILES,
+    )
+    log = spark.createDataFrame(
+        [
+            ("file:/c/corpus/000/a.wav", len(a_old), t_old, "ok", None, t_old),
+            ("file:/c/corpus/000/c.wav", 0, t_old, "error", "empty", t_old),
+            ("file:/c/corpus/000/gone.wav", 10, t_old, "ok", None, t_old),
+        ],
+        SC.PROCESSED_FILES,
+    )
+    old_doc = ({"oid": "00000001" + "0" * 16}, "/c/corpus/000/a.wav", [[1.0] * 5] * 20, [[0.5]], [[0.5]], "{}")
+    gone_doc = ({"oid": "00000002" + "0" * 16}, "/c/corpus/000/gone.wav", [[1.0] * 5] * 20, [[0.5]], [[0.5]], "{}")
+    docs = spark.createDataFrame([old_doc, gone_doc], SC.FEATURE_DOCS)
+    state = P.ExtractionState(spark, str(tmp_path / "state"))
+    state.initialise(docs, log)
+    out = {r.path.split("/")[-1]: (r.action, r.status) for r in P.incremental_run(files, state, ".wav", 5).collect()}
+    assert out == {
+        "a.wav": ("changed", "ok"),
+        "b.wav": ("new", "ok"),
+        "c.wav": ("retry", "empty"),
+        "gone.wav": ("drop", "removed"),
+    }
+    stored, new_log = state.read()
+    by_file = {}
+    for r in stored.collect():
+        by_file.setdefault(r.file_name.split("corpus/")[1], []).append(r)
+    assert set(by_file) == {"000/a.wav", "000/b.wav"}
+    assert len(by_file["000/a.wav"]) == 1 and by_file["000/a.wav"][0]["_id"]["oid"] != old_doc[0]["oid"]
+    assert "gone.wav" not in {r.path.split("/")[-1] for r in new_log.collect()}
+    again = {r.path.split("/")[-1]: r.action for r in P.incremental_run(files, state, ".wav", 5).collect()}
+    assert again == {"a.wav": "skip", "b.wav": "skip", "c.wav": "retry"}
+    assert sorted(r["_id"]["oid"] for r in state.read()[0].collect()) == sorted(
+        r["_id"]["oid"] for r in stored.collect()
+    )
