@@ -39,7 +39,7 @@ def test_matches_duckdb_sql(spark, sf001, con, job, sql):
 def test_catalog_feed_records(spark, sf001, con, tmp_path):
     out = str(tmp_path / "feed")
     feed = P.catalog_feed(spark, sf001, out=out)
-    assert_same(feed, con, P.CATALOG_FEED_SQL, ["oid", "artist", "title", "album", "duration", "file"])
+    assert_same(feed, con, P.CATALOG_FEED_SQL)
     written = [json.loads(r.value) for r in spark.read.text(out).collect()]
     rows = {r.oid: r for r in feed.collect()}
     assert len(written) == len(rows)
