@@ -5,10 +5,9 @@ shingles, the second is shifted by one more place for each coordinate, and the
 coordinate is the smallest value it gives. Documents that agree in a whole band of
 coordinates share a bucket. Links are sought in two passes, so that a large group of
 copies never becomes all its pairs. First every member of a bucket is compared with a
-few representatives of it. Then only members that are still in different components are
-compared with one another, in blocks of bounded size. Every link is confirmed on the
-complete shingle sets, and a link between two documents already in one component
-changes nothing, so skipping those comparisons loses no component.
+few representatives of it. Then only buckets whose members are still in different components
+are compared in full, in blocks of bounded size, and each block returns no more links
+than connect its members. Every link is confirmed on the complete shingle sets.
 """
 
 from __future__ import annotations
@@ -28,8 +27,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 80
 BANDS = 28
 BAND_ROWS = 4
-#: Bucket members compared with one another in one block.
-BLOCK = 512
+#: Shingles of the bucket members in one block; blocks are compared two at a time.
+BLOCK_SHINGLES = 300_000
 _U = np.uint64
 
 
@@ -118,19 +117,25 @@ def _plausible(pairs: DataFrame, similarity: int, length: int) -> DataFrame:
     return sized.mapInArrow(keep, f"a {kind}, b {kind}").distinct()
 
 
-def _confirm(docs: DataFrame, pairs: DataFrame, size: int, similarity: int) -> DataFrame:
-    """The pairs whose complete shingle sets are similar enough."""
-    pairs = stored(pairs, "candidates")
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+def _sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """Complete shingle sets of the documents in ``nodes (doc_id)``."""
     flags = key_filter(nodes, filter_bit("doc_id"))
 
     def columns(batch: pa.RecordBatch) -> list:
         batch = batch.filter(pa.array(passes(flags, batch.column("bit").to_numpy())))
-        return [batch.column("doc_id"), pa.array([s.tobytes() for s in shingle_sets(batch.column("text"), size)], pa.binary())]
+        sets = [s.tobytes() for s in shingle_sets(batch.column("text"), size)]
+        return [batch.column("doc_id"), pa.array(sets, pa.binary())]
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     known = docs.where("doc_id is not null").select("doc_id", "text", filter_bit("doc_id").alias("bit"))
-    sets = stored(map_texts(known, columns, f"doc_id {kind}, shingles binary").join(nodes, "doc_id", "left_semi"), "sets")
+    return map_texts(known, columns, f"doc_id {kind}, shingles binary").join(nodes, "doc_id", "left_semi")
+
+
+def _confirm(docs: DataFrame, pairs: DataFrame, size: int, similarity: int) -> DataFrame:
+    """The pairs whose complete shingle sets are similar enough."""
+    pairs = stored(pairs, "candidates")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    sets = stored(_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), size), "sets")
 
     def similar(batches):
         for batch in batches:
@@ -149,28 +154,45 @@ def _confirm(docs: DataFrame, pairs: DataFrame, size: int, similarity: int) -> D
     )
 
 
-def _block_pairs(length: int, similarity: int):
-    """Compare the members of several bucket blocks; return plausible pairs from different components."""
-    needed = _agreement_needed(length, similarity)
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["band", "cell"], kind="stable").reset_index(drop=True)
-        signatures = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(-1, length)
-        node, root, n = (rows[c].to_numpy() for c in ("node", "root", "n"))
-        key = rows[["band", "cell"]].to_numpy()
-        edges = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]).any(1), True])
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of the sets share."""
+    member = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, shingle, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    repeated = np.cumsum(times > 1) - 1
+    keep = times[shingle] > 1
+    member, shingle = member[keep], repeated[shingle[keep]]
+    order = np.argsort(shingle, kind="stable")
+    member, shingle = member[order], shingle[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(repeated[-1]) + 1, 4096):
+        a, b = np.searchsorted(shingle, [start, start + 4096])
+        has = np.zeros((len(sets), 4096), np.float32)
+        has[member[a:b], shingle[a:b] - start] = 1
+        common += has @ has.T
+    return common
+
+
+def _link_blocks(similarity: int):
+    """Compare all members of each cell exactly; return links enough to connect what is connected."""
+
+    def link(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
-        for start, end in zip(edges[:-1], edges[1:]):
-            for i in range(start, end - 1):
-                j = np.arange(i + 1, end)
-                j = j[(root[j] != root[i]) & (100 * np.minimum(n[j], n[i]) >= similarity * np.maximum(n[j], n[i]))]
-                if len(j):
-                    j = j[(signatures[j] == signatures[i]).sum(1) >= needed]
-                    found.append(np.stack([np.minimum(node[i], node[j]), np.maximum(node[i], node[j])]))
-        pairs = np.unique(np.concatenate([*found, np.zeros((2, 0), node.dtype)], axis=1), axis=1)
-        return pd.DataFrame({"a": pairs[0], "b": pairs[1]})
-
-    return compare
+        for _, cell in rows.groupby(["band", "cell"]):
+            if len(cell) < 2 or cell["root"].nunique() < 2:
+                continue
+            sets = [np.frombuffer(s, _U) for s in cell["shingles"]]
+            n, node = np.array([len(s) for s in sets]), cell["node"].to_numpy()
+            group = np.unique(cell["root"], return_inverse=True)[1]
+            common = _common(sets)
+            linked = 100 * common >= similarity * (n[:, None] + n - common)
+            for i in range(len(sets)):
+                for j in np.flatnonzero(linked[i] & (group != group[i])):
+                    if group[i] != group[j]:
+                        found.append(sorted((node[i], node[j])))
+                        group[group == group[j]] = group[i]
+        return pd.DataFrame(found, columns=["a", "b"])
+
+    return link
 
 
 def near_duplicates(
@@ -195,15 +217,15 @@ def near_duplicates(
     known = all_rows.where("doc_id is not null and n_shingles > 0")
     # Documents with equal sets are one node, named by their smallest doc_id.
     nodes = known.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("node"))
-    members = (
-        known.join(nodes.withColumnRenamed("node", "doc_id"), ["set_key", "n_shingles", "doc_id"], "left_semi")
-        .select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "signature", F.explode("bands").alias("band"))
-    )
+    unique = known.join(nodes.withColumnRenamed("node", "doc_id"), ["set_key", "n_shingles", "doc_id"], "left_semi")
+    unique = unique.withColumnRenamed("doc_id", "node").withColumnRenamed("n_shingles", "n")
+    # Buckets that several nodes share, with their members; then what is known of each member.
+    members = unique.select("node", F.explode("bands").alias("band"))
+    shared = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    members = members.join(shared, "band").join(unique.select("node", "n", "signature"), "node")
+    members = stored(members, "buckets")
     node = F.struct(F.xxhash64("node").alias("order"), "node", "n", "signature")
     other = F.struct(F.xxhash64("node", F.lit(1)).alias("order"), "node", "n", "signature")
-    # Shared buckets only: their members, and two representatives of each.
-    shared = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    members = stored(members.join(shared, "band"), "buckets")
     heads = members.groupBy("band").agg(F.array(F.min(node), F.min(other)).alias("heads"))
     star = members.join(heads, "band").select("*", F.explode("heads").alias("head")).where("node != head.node")
     star = star.select(
@@ -217,21 +239,23 @@ def near_duplicates(
     links = stored(_confirm(docs, _plausible(star, similarity, length), shingle_words, similarity), "confirmed")
     roots = connected_components(links)
 
-    open_members = members.where("size > 2").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    split = open_members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    # What is left: buckets whose members are not yet all connected.
+    left = members.where("size > 2").join(roots, "node", "left").select("band", "node", "n", F.coalesce("root", "node").alias("root"))
+    split = left.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.sum("n").alias("total"))
+    left = stored(left.join(split.where("low < high"), "band"), "open_buckets")
+    blocks = F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int")
     block = F.pmod(F.xxhash64("node"), blocks).cast("int")
     cells = F.transform(F.sequence(F.lit(0), blocks - 1), lambda i: F.least(i, block) * blocks + F.greatest(i, block))
-    open_members = open_members.join(split, "band", "left_semi").select("*", F.explode(cells).alias("cell"))
-    n_groups = max(1, open_members.count() // (4 * BLOCK))
+    sets = _sets(docs, left.select(F.col("node").alias("doc_id")).distinct(), shingle_words)
+    n_tasks = (left.agg(F.sum("n")).first()[0] or 0) // BLOCK_SHINGLES + 1
     kind = docs.schema["doc_id"].dataType.simpleString()
     rest = (
-        open_members.withColumn("task", F.pmod(F.xxhash64("band", "cell"), F.lit(n_groups)))
-        .groupBy("task")
-        .applyInPandas(_block_pairs(length, similarity), f"a {kind}, b {kind}")
-        .distinct()
+        left.select("band", "node", "root", F.explode(cells).alias("cell"))
+        .join(sets.withColumnRenamed("doc_id", "node"), "node")
+        .groupBy(F.pmod(F.xxhash64("band", "cell"), F.lit(n_tasks)))
+        .applyInPandas(_link_blocks(similarity), f"a {kind}, b {kind}")
     )
-    links = links.unionByName(_confirm(docs, rest, shingle_words, similarity))
+    links = links.unionByName(rest)
     roots = connected_components(links)
     classes = nodes.join(roots, "node", "left").select("set_key", "n_shingles", F.coalesce("root", "node").alias("component"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
