@@ -102,7 +102,7 @@ def standardize_frames(frames: DataFrame) -> DataFrame:
     ).select(F.col("coef").cast("int").alias("coef"), "n", "mean", "std")
 
 
-MOMENTS_SCHEMA = "n long, mean array<double>, m2 array<double>"
+MOMENTS_SCHEMA = "n long, mean array<double>, m2 array<double>, low array<double>, high array<double>"
 
 
 def frame_moments(frames: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
@@ -110,16 +110,19 @@ def frame_moments(frames: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
 
     Each partition computes its own count, means and centred cross-products with
     NumPy; the driver merges one row per partition with the parallel-moments
-    formula (Chan et al.), in partition order.
+    formula (Chan et al.), in partition order. A coefficient whose least and greatest
+    values are equal is constant: its cross-products are exactly 0, free of rounding.
     """
 
     def partial(batches):
         n, mean, m2 = 0, np.zeros(N_COEF), np.zeros((N_COEF, N_COEF))
+        low, high = np.full(N_COEF, np.inf), np.full(N_COEF, -np.inf)
         for batch in batches:
             k = batch.num_rows
             if k == 0:
                 continue
             x = batch.column("mfcc").flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(k, N_COEF)
+            low, high = np.minimum(low, x.min(axis=0)), np.maximum(high, x.max(axis=0))
             bm = x.mean(axis=0)
             xc = x - bm
             bm2 = xc.T @ xc
@@ -130,22 +133,26 @@ def frame_moments(frames: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
             n = total
         yield pa.RecordBatch.from_arrays(
             [pa.array([n], pa.int64()), pa.array([mean.tolist()], pa.list_(pa.float64())),
-             pa.array([m2.ravel().tolist()], pa.list_(pa.float64()))],
-            names=["n", "mean", "m2"],
+             *(pa.array([x.ravel().tolist()], pa.list_(pa.float64())) for x in (m2, low, high))],
+            names=["n", "mean", "m2", "low", "high"],
         )
 
     parts = pooled_frames(frames).select("mfcc").mapInArrow(partial, MOMENTS_SCHEMA).collect()
     n, mean, m2 = 0, np.zeros(N_COEF), np.zeros((N_COEF, N_COEF))
+    low, high = np.full(N_COEF, np.inf), np.full(N_COEF, -np.inf)
     for r in parts:
         k = int(r["n"])
         if k == 0:
             continue
+        low, high = np.minimum(low, r["low"]), np.maximum(high, r["high"])
         bm, bm2 = np.array(r["mean"]), np.array(r["m2"]).reshape(N_COEF, N_COEF)
         delta = bm - mean
         total = n + k
         m2 = m2 + bm2 + np.outer(delta, delta) * (n * k / total)
         mean = mean + delta * (k / total)
         n = total
+    m2[low == high, :] = 0.0
+    m2[:, low == high] = 0.0
     return n, mean, m2
 
 

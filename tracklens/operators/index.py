@@ -34,7 +34,7 @@ INDEX_SCHEMA = T.StructType(
     ]
 )
 
-PARAMS_SCHEMA = "n_tables int, n_bits int, seed long, dim int, n_items long, recall double"
+PARAMS_SCHEMA = "n_tables int, n_bits int, seed long, dim int, n_items long, recall double, vectors long"
 
 
 MAX_BITS = 32
@@ -133,6 +133,12 @@ def load_index(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(INDEX_SCHEMA).parquet(f"{path}/index/v={v}").select("table_no", "item_id", "bucket")
 
 
+def vectors_fingerprint(items: DataFrame) -> int:
+    """A number that changes with any item's id or vector, whatever the order of rows."""
+    total = items.agg(F.sum(F.xxhash64("item_id", "ivec").cast("decimal(38,0)"))).first()[0]
+    return int(total or 0) % 2**62
+
+
 def covers_exactly(index: DataFrame, items: DataFrame) -> bool:
     """True when every table of the index holds exactly the current item ids."""
     ids = items.select("item_id")
@@ -226,8 +232,8 @@ def sample_queries(items: DataFrame, n: int, seed: int) -> DataFrame:
     if total == 0:
         return items.select(F.col("item_id").alias("query_id"))
     frac = min(1.0, n / total)
-    h = F.pmod(F.xxhash64("item_id", F.lit(seed)), F.lit(1_000_000))
-    return items.where(h < F.lit(int(frac * 1_000_000))).select(F.col("item_id").alias("query_id"))
+    h = F.pmod(F.xxhash64("item_id", F.lit(seed)), F.lit(1 << 53))
+    return items.where(h < F.lit(int(frac * (1 << 53)))).select(F.col("item_id").alias("query_id"))
 
 
 def default_bits(n_items: int, bucket_rows: int = 64) -> int:

@@ -36,6 +36,10 @@ CANDIDATE_SCHEMA = T.StructType(
 )
 
 
+#: More than rounding can change a distance by, even near 0.
+NEAR_TIE = 1e-6
+
+
 # ---------------------------------------------------------------- numpy kernels
 
 
@@ -72,8 +76,7 @@ def cell_top_k(q_ids, q_vecs, x_ids, x_vecs, k: int, chunk: int = 1024):
     out_q, out_x, out_d = [], [], []
     if len(q_ids) == 0 or len(x_ids) == 0:
         return np.array([], np.int64), np.array([], np.int64), np.array([], np.float64)
-    order = np.argsort(x_ids, kind="stable")
-    x_ids, x_vecs = x_ids[order], x_vecs[order]
+    x_unit, x_norm = _unit_rows(x_vecs)
     for start in range(0, len(q_ids), chunk):
         qi = q_ids[start : start + chunk]
         d = angular_matrix(q_vecs[start : start + chunk], x_vecs)
@@ -81,24 +84,19 @@ def cell_top_k(q_ids, q_vecs, x_ids, x_vecs, k: int, chunk: int = 1024):
         kk = min(k, d.shape[1])
         if kk == 0:
             continue
-        # Items are sorted by id, so a stable sort on distance breaks ties by id.
-        if d.shape[1] > 4 * kk:
-            kth = np.partition(d, kk - 1, axis=1)[:, kk - 1 : kk]
-            for r in range(d.shape[0]):
-                cand = np.nonzero(d[r] <= kth[r, 0])[0]
-                best = cand[np.argsort(d[r, cand], kind="stable")][:kk]
-                best = best[np.isfinite(d[r, best])]
-                out_q.append(np.full(len(best), qi[r], np.int64))
-                out_x.append(x_ids[best])
-                out_d.append(d[r, best])
-        else:
-            idx = np.argsort(d, axis=1, kind="stable")[:, :kk]
-            rows = np.arange(d.shape[0])[:, None]
-            dist = d[rows, idx]
-            keep = np.isfinite(dist)
-            out_q.append(np.broadcast_to(qi[:, None], idx.shape)[keep])
-            out_x.append(x_ids[idx][keep])
-            out_d.append(dist[keep])
+        q_unit, q_norm = _unit_rows(q_vecs[start : start + chunk])
+        kth = np.partition(d, kk - 1, axis=1)[:, kk - 1]
+        for r in range(d.shape[0]):
+            # A matrix product may round equal vectors differently, so everything near
+            # the cut is measured again, each pair summed in the same order.
+            near = np.nonzero((d[r] <= kth[r] + NEAR_TIE) & np.isfinite(d[r]))[0]
+            cos = (x_unit[near] * q_unit[r]).sum(axis=1)
+            cos[(x_norm[near] == 0) | (q_norm[r] == 0)] = 0.0
+            exact = np.sqrt(np.maximum(0.0, 2.0 - 2.0 * cos))
+            best = np.lexsort([x_ids[near], exact])[:kk]
+            out_q.append(np.full(len(best), qi[r], np.int64))
+            out_x.append(x_ids[near[best]])
+            out_d.append(exact[best])
     if not out_q:
         return np.array([], np.int64), np.array([], np.int64), np.array([], np.float64)
     return np.concatenate(out_q), np.concatenate(out_x), np.concatenate(out_d)

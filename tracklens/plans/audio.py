@@ -327,7 +327,11 @@ def incremental_run(
     outcomes = passed.groupBy("path").agg(F.first("reason", ignorenulls=True).alias("reason"))
     # Documents of every re-extracted or dropped path are removed, then the new
     # ones added: a changed file's old document is replaced, never duplicated.
-    touched = plan.select(rel_path("path").alias("_rel"))
+    # A dropped path's document stays while another mount still lists the same file.
+    again = plan.where(F.col("action") != "drop").select(rel_path("path").alias("_rel"))
+    gone = plan.where(F.col("action") == "drop").select(rel_path("path").alias("_rel"))
+    listed = with_suffix.select(rel_path("path").alias("_rel"))
+    touched = again.unionByName(gone.join(listed, "_rel", "left_anti"))
     kept = docs.join(touched, rel_path("file_name") == F.col("_rel"), "left_anti")
     merged = kept.unionByName(new_docs.select(*schemas.FEATURE_DOCS.fieldNames()))
     now = datetime.now(timezone.utc)

@@ -86,7 +86,8 @@ def build_tuned_index(
     index = IX.build_index(items, n_tables, bits, seed, dim).checkpoint()
     if n_bits is not None:
         recall = measured_recall(items, index, k, seed)
-    params = {"n_tables": n_tables, "n_bits": bits, "seed": seed, "dim": dim, "n_items": n_items, "recall": recall}
+    params = {"n_tables": n_tables, "n_bits": bits, "seed": seed, "dim": dim, "n_items": n_items, "recall": recall,
+              "vectors": IX.vectors_fingerprint(items)}
     return index, params
 
 
@@ -97,9 +98,11 @@ def load_or_build(
     n_bits: int | None = None,
     seed: int = DEFAULT_SEED,
     k: int = 5,
+    same_vectors: bool = True,
 ) -> tuple[DataFrame, dict, bool]:
     """(index, parameters, reused): the saved index when its parameters equal the
-    request and it covers exactly the current items, otherwise a new one, saved."""
+    request and it covers exactly the current items, otherwise a new one, saved.
+    Unless ``same_vectors`` is off, the items' vectors must be unchanged too."""
     spark = items.sparkSession
     saved = IX.load_params(spark, path)
     if saved is not None:
@@ -110,6 +113,7 @@ def load_or_build(
             and saved["seed"] == seed
             and saved["dim"] == dim
             and (n_bits is None or saved["n_bits"] == n_bits)
+            and (not same_vectors or saved.get("vectors") == IX.vectors_fingerprint(items))
         )
         if same:
             index = IX.load_index(spark, path)
@@ -149,7 +153,7 @@ def load_or_build_index(
     prepare(spark)
     items = _track_items(spark, root)
     path = path or work_dir(spark, "track_index", fresh=False)
-    index, _params, _reused = load_or_build(items, path, n_tables, n_bits, seed)
+    index, _params, _reused = load_or_build(items, path, n_tables, n_bits, seed, same_vectors=False)
     return index.select("table_no", F.col("item_id").alias("track_id"), "bucket")
 
 

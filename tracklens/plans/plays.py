@@ -10,9 +10,11 @@ from tracklens.operators import neighbours as N
 from tracklens.plans.recommend import load_track_vectors
 from tracklens.plans.sql import SIMILAR_TRACKS_CTE, TRACK_VECTORS_CTE, angular_sql
 from tracklens.session import prepare, work_dir
+from tracklens.sources.tables import table_path
+from tracklens.sources.versions import is_folder
 from tracklens.streaming import plays as S
 
-EVENTS_GLOB = "play_events.parquet"
+EVENTS_TABLE = "play_events"
 
 
 def run_plays(
@@ -27,10 +29,15 @@ def run_plays(
 ) -> S.PlayState:
     """Run the play stream into the named outputs; returns the state whose logs hold
     the results. Events stream from every file of ``events_dir`` (or those matching
-    ``glob``); without it, from the play_events table of ``root``. Track vectors
+    ``glob``); without it, from the play_events table of ``root``, be it one file or a folder of
+    them that may still gain files. Track vectors
     come from the tables of ``root``."""
     if events_dir is None and glob is None:
-        glob = EVENTS_GLOB
+        table = table_path(root, EVENTS_TABLE)
+        if is_folder(spark, table):
+            events_dir = table
+        else:
+            glob = table.rsplit("/", 1)[1]
     prepare(spark)
     state = S.PlayState(spark, state_dir or work_dir(spark, "play_stream"))
     vectors = neighbours = None

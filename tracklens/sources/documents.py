@@ -24,6 +24,14 @@ def batch_folder(target: str, batch_id: str) -> str:
     return f"{target.rstrip('/')}/batch={_SAFE.sub('_', batch_id)}"
 
 
+def batch_name(batch: DataFrame, target: str) -> str:
+    """A name that the same rows always get: a running number, for the order of batches, and their hash."""
+    row = batch.select(F.xxhash64(*batch.columns).cast("decimal(38,0)").alias("h")).agg(F.count("*"), F.sum("h")).first()
+    content = f"{row[0]}_{int(row[1] or 0) % 2**64:016x}"
+    done = committed_attempts(batch.sparkSession, target, "batch=")
+    return next((name for name in done if name.endswith(f"-{content}")), f"{len(done):08d}-{content}")
+
+
 def write_documents(batch: DataFrame, target: str, batch_id: str, fmt: str = "parquet", **options) -> str:
     """Write one batch of documents idempotently; returns the committed attempt folder."""
     return write_once(batch.dropDuplicates(["_id"]), batch_folder(target, batch_id), fmt, **options)

@@ -25,6 +25,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p, _jvm = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def _children(spark: SparkSession, folder: str, prefix: str) -> list[tuple[str, bool]]:
     """(value, committed) of the subfolders ``<prefix><value>`` of ``folder``."""
     fs, p, jvm = _fs(spark, folder)
