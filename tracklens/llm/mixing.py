@@ -65,7 +65,7 @@ def mix_to_targets(
     domain with a target, so short domains are repeated and long ones are not cut. One row
     per document: ``doc_id, tokens, posterior`` (in alphabetic order of the domains),
     ``rate`` and ``copies``, the rate rounded up or down by the document's hash so that sums
-    are kept on average. Rows with a null in ``labelled`` are left out; a domain without a
+    are kept on average; no document with a rate of a half or more is left out. Rows with a null in ``labelled`` are left out; a domain without a
     target gets none, and one that no row is labelled with cannot be reached, so the other
     targets share its part. Null and empty texts have no tokens and follow their posterior.
     An empty table, or one without labels, keeps every rate at 1.
@@ -95,7 +95,9 @@ def mix_to_targets(
                 state = stored(state.withColumn("rate", rate), "rates")
                 rate = F.col("rate")
     chance = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1 << 20)) / float(1 << 20)
-    return state.withColumn("rate", rate).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
+    copies = F.floor(F.col("rate") + chance).cast("int")
+    copies = F.when(F.col("rate") >= 0.5, F.greatest(F.lit(1), copies)).otherwise(copies)
+    return state.withColumn("rate", rate).withColumn("copies", copies)
 
 
 def language_mix(spark: SparkSession, tables: str) -> DataFrame:
