@@ -471,3 +471,34 @@ WITH l AS (
 SELECT day, status, error_kind, count(*) AS attempts, count(DISTINCT path) AS files
 FROM l GROUP BY day, status, error_kind
 """
+
+
+def extraction_run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """What each extraction run did with its files, read back from the run log.
+
+    A file counts once per run, by its latest row: of rows at the same time the best
+    status wins, then the smallest reason.
+    """
+    log = read_table(spark, root, "extraction_runs")
+    order = F.array_position(F.array(F.lit("ok"), F.lit("rejected"), F.lit("skipped")), F.col("status"))
+    last = F.struct(
+        (-F.unix_micros("logged_at")).alias("age"), order.alias("status"), F.col("reason").isNull().alias("none"), "reason"
+    )
+    files = log.where(order > 0).groupBy("run_id", "path").agg(
+        F.min("logged_at").alias("started_at"), F.max("logged_at").alias("ended_at"), F.min(last).alias("last")
+    )
+    kinds = files.groupBy("run_id", "last.status", "last.none", "last.reason").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.count("*").alias("files")
+    )
+    with_status = lambda n: F.coalesce(F.sum(F.when(F.col("status") == n, F.col("files"))), F.lit(0))
+    rejected = F.collect_list(F.when(F.col("status") == 2, F.struct("none", "reason", "files")))
+    reasons = F.transform(F.array_sort(rejected), lambda r: F.struct(r["reason"].alias("reason"), r["files"].alias("files")))
+    return kinds.groupBy("run_id").agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("files").alias("files"),
+        with_status(1).alias("accepted"),
+        with_status(2).alias("rejected"),
+        with_status(3).alias("skipped"),
+        reasons.alias("reasons"),
+    )

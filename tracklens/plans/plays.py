@@ -137,3 +137,17 @@ WITH {PLAYS_CTE}, {SIMILAR_TRACKS_CTE}
 SELECT p.event_id, p.user_id, p.track_id AS played_track_id, nb.rank, nb.track_id, nb.distance
 FROM plays p JOIN nb ON p.track_id = nb.query_id
 """
+
+
+def listener_history_window(
+    spark: SparkSession, root: str, days: int = 30, end=None, state_dir: str | None = None
+) -> DataFrame:
+    """Plays per listener and track in the ``days`` before ``end`` (by default the latest
+    play), by the time of play, so that late arrivals count where they belong."""
+    plays = read_plays(spark, root, state_dir)
+    end = F.lit(end).cast("timestamp") if end is not None else F.lit(plays.agg(F.max("ts")).first()[0]).cast("timestamp")
+    age = F.unix_micros(end) - F.unix_micros("ts")
+    recent = plays.where((age >= 0) & (age < days * 86_400_000_000) & F.col("user_id").isNotNull())
+    return recent.groupBy("user_id", "track_id").agg(
+        F.count("*").alias("plays"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
