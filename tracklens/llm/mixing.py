@@ -47,7 +47,8 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list, train
     sample = sample.where(F.col("rank") <= training_rows).select("doc_id", number.cast("double").alias("label"))
     hashing = HashingTF(numFeatures=FEATURES, inputCol="words", outputCol="counts")
     scaling = Normalizer(inputCol="counts", outputCol="features")
-    train = scaling.transform(hashing.transform(words.join(F.broadcast(sample), "doc_id"))).select("label", "features")
+    picked = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("label", _words(F.col("text")).alias("words"))
+    train = scaling.transform(hashing.transform(picked)).select("label", "features")
     train = stored(train, "domain_sample")
     model = LogisticRegression(maxIter=30, regParam=1e-3, family="multinomial").fit(train)
     scored = model.transform(scaling.transform(hashing.transform(words)))
