@@ -103,19 +103,30 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     specimens = kinds.join(mixed, "anchor", "left_semi").select("specimen.*")
     flags = key_filter(specimens, _bit(F.col("doc_key"), F.col("first")))
 
-    def passages(batch: pa.RecordBatch) -> list:
+    def passages(batch: pa.RecordBatch, wanted: np.ndarray | None = None) -> list:
+        """Passages of the specimens: hash, block, document and start; only ``wanted`` ones if given."""
         rows = []
         for key, data in _flat(batch):
             for first, last, _, identity, hashes in blocks(data, length):
                 chosen = np.flatnonzero(passes(flags, (key ^ (first * 1000003)) & (FILTER_BITS - 1)))
                 sizes = (last - first + 1)[chosen]
                 at = np.repeat(first[chosen], sizes) + np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                rows.append((hashes[at - first[0]], np.repeat(identity[chosen], sizes), np.full(len(at), key), at))
+                own, block = hashes[at - first[0]], np.repeat(identity[chosen], sizes)
+                if wanted is not None:
+                    kept = passes(wanted, own & (FILTER_BITS - 1))
+                    own, block, at = own[kept], block[kept], at[kept]
+                rows.append((own, block, np.full(len(at), key), at))
         return _columns(rows, 4)
 
-    single = stored(map_texts(keyed, passages, "passage bigint, block bigint, doc_key bigint, first bigint"), "passages")
-    repeated = single.groupBy("passage").agg(F.min("block").alias("low"), F.max("block").alias("high")).where("low < high")
-    ends = single.join(repeated, "passage", "left_semi").select("doc_key", "first", F.col("first").alias("last"))
+    # Places are looked up in a second pass over the texts, so that only repeated passages carry theirs.
+    compared = map_texts(keyed, lambda batch: passages(batch)[:2], "passage bigint, block bigint")
+    repeated = compared.groupBy("passage").agg(F.min("block").alias("low"), F.max("block").alias("high"))
+    repeated = stored(repeated.where("low < high").select("passage"), "repeated_passages")
+    wanted = key_filter(repeated, F.pmod("passage", F.lit(FILTER_BITS)))
+    places = map_texts(
+        keyed, lambda batch: passages(batch, wanted), "passage bigint, block bigint, doc_key bigint, first bigint"
+    )
+    ends = places.join(repeated, "passage", "left_semi").select("doc_key", "first", F.col("first").alias("last"))
     whole = found.join(kinds.where("n > 1").select("block"), "block", "left_semi").select("doc_key", "first", "last")
     covered = whole.unionByName(ends).groupBy("doc_key").agg(F.collect_list(F.struct("first", "last")).alias("covered"))
 
