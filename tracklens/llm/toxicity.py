@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklens.llm.frames import documents, fold, labelled_sample, map_texts
-from tracklens.llm.tokens import PUNCTUATION, HashIndex, split_words, text_bytes
+from tracklens.llm.tokens import PUNCTUATION, HashIndex, mix, split_words, text_bytes
 from tracklens.sources.tables import read_table
 
 SEQUENCE = 64
@@ -44,7 +44,7 @@ class Field(NamedTuple):
 def word_features(texts: pa.Array):
     """The words of the texts and a (features, words) array of feature hashes."""
     words = split_words(texts, PUNCTUATION, PREFIXES)
-    return words, np.stack([words.hashes, *words.prefixes])
+    return words._replace(prefixes=[]), np.stack([words.hashes, *words.prefixes])
 
 
 def _sequences(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -68,25 +68,24 @@ def marginals(emission: np.ndarray, real: np.ndarray, transitions: np.ndarray) -
     gain = np.exp(np.clip(np.where(real, emission, 0.0), -50, 50)).T
     step = np.exp(transitions)
     forward = np.empty((length, 2, rows))
-    backward = np.ones((length, 2, rows))
     state = np.stack([np.ones(rows), gain[0]])
     forward[0] = state / state.sum(0)
     for t in range(1, length):
         state = step.T @ forward[t - 1]
         state[1] *= gain[t]
         forward[t] = state / state.sum(0)
-    for t in range(length - 2, -1, -1):
-        state = backward[t + 1].copy()
-        state[1] *= gain[t + 1]
-        state = step @ state
-        backward[t] = state / state.sum(0)
-    both = forward * backward
-    toxic = (both[:, 1] / both.sum(1)).T
-    ahead = backward[1:].copy()
-    ahead[:, 1] *= gain[1:]
-    pairs = forward[:-1, :, None] * step[None, :, :, None] * ahead[:, None]
-    pairs /= pairs.sum((1, 2), keepdims=True)
-    return toxic, (pairs * real.T[1:, None, None]).sum((0, 3))
+    toxic, moves = np.empty((length, rows)), np.zeros((2, 2))
+    backward = np.ones((2, rows))
+    for t in range(length - 1, -1, -1):
+        both = forward[t] * backward
+        toxic[t] = both[1] / both.sum(0)
+        if t:
+            backward[1] *= gain[t]
+            pairs = forward[t - 1][:, None] * step[:, :, None] * backward
+            moves += (pairs / pairs.sum((0, 1))) @ real[:, t].astype(float)
+            backward = step @ backward
+            backward /= backward.sum(0)
+    return toxic.T, moves
 
 
 def learn_word_labels(features: np.ndarray, first: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -103,8 +102,8 @@ def learn_word_labels(features: np.ndarray, first: np.ndarray, toxic: np.ndarray
     for own in features:
         seen, counts = [], []
         for side in (label, ~label):
-            contexts = np.unique(np.stack([own[side], before[side]]), axis=1)[0]
-            found, times = np.unique(contexts, return_counts=True)
+            _, at = np.unique(mix(own[side] + mix(before[side])), return_index=True)
+            found, times = np.unique(own[side][at], return_counts=True)
             seen.append(found)
             counts.append(times)
         clean = HashIndex(seen[1]).find(seen[0])
@@ -120,7 +119,9 @@ def fit(sample: pa.Table, steps: int = 80, rate: float = 0.3) -> Field:
     toxic = sample.column("label").to_numpy().astype(np.int64)
     marks = HashIndex(learn_word_labels(features, words.first, toxic))
     # Words of clean documents are clean, whatever they look like.
-    labels = (marks.find(features.ravel()).reshape(features.shape) >= 0).any(0)
+    labels = np.zeros(features.shape[1], bool)
+    for own in features:
+        labels |= marks.find(own) >= 0
     labels &= np.repeat(toxic, np.diff(words.first)) == 1
     at, real = _sequences(words.first)
     marked = (labels[at] & real).any(1)
@@ -128,10 +129,11 @@ def fit(sample: pa.Table, steps: int = 80, rate: float = 0.3) -> Field:
     clean = clean[np.random.default_rng(7).permutation(len(clean))[: 2 * marked.sum() + 1000]]
     rows = np.concatenate([np.flatnonzero(marked), clean])
     at, real = at[rows], real[rows]
-    used, target = features[:, at], labels[at] & real
-    index = HashIndex(np.unique(used[:, target]))
-    slot = index.find(used.ravel()).reshape(used.shape)
+    target = labels[at] & real
+    index = HashIndex(np.unique(features[:, at[target]]))
+    slot = np.stack([index.find(own[at].ravel()).reshape(at.shape) for own in features])
     slot[slot < 0] = len(index.keys)  # features no toxic word has share one weight, kept at 0
+    del words, features
     observed = np.zeros((2, 2))
     pair = real[:, 1:]
     np.add.at(observed, (target[:, :-1][pair].astype(int), target[:, 1:][pair].astype(int)), 1)
@@ -141,11 +143,9 @@ def fit(sample: pa.Table, steps: int = 80, rate: float = 0.3) -> Field:
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
     for i in range(1, steps + 1):
         weights = np.append(theta[:n_features], 0.0)
-        expected, moves = marginals(weights[slot].sum(0) + theta[n_features], real, theta[-4:].reshape(2, 2))
+        expected, moves = marginals(sum(weights[own] for own in slot) + theta[n_features], real, theta[-4:].reshape(2, 2))
         error = np.where(real, target - expected, 0.0)
-        per_feature = np.bincount(
-            slot.ravel(), np.broadcast_to(error, slot.shape).ravel(), minlength=n_features + 1
-        )[:n_features]
+        per_feature = sum(np.bincount(own.ravel(), error.ravel(), n_features + 1) for own in slot)[:n_features]
         gradient = np.concatenate([per_feature, [error.sum()], (observed - moves).ravel()]) * scale - 1e-4 * theta
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient**2
