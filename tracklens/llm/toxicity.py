@@ -30,6 +30,9 @@ TRAINING_ROWS = 3000
 MIN_CONTEXTS = 8
 #: ... and is this many times as frequent there as in clean ones.
 MIN_LIFT = 25.0
+#: Documents split into words at once, and sequences whose gradient is computed at once, while fitting.
+FIT_TEXTS = 500
+FIT_SEQUENCES = 8192
 
 
 class Field(NamedTuple):
@@ -47,6 +50,16 @@ def word_features(texts: pa.Array):
     return words._replace(prefixes=[]), np.stack([words.hashes, *words.prefixes])
 
 
+def _sample_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's first word number, and the feature hashes of all words, split in small parts to save memory."""
+    sizes, parts = [np.zeros(1, np.int64)], [np.zeros((1 + len(PREFIXES), 0), np.uint64)]
+    for start in range(0, len(texts), FIT_TEXTS):
+        words, features = word_features(pa.concat_arrays([texts.slice(start, FIT_TEXTS)]))
+        sizes.append(np.diff(words.first))
+        parts.append(features)
+    return np.cumsum(np.concatenate(sizes)), np.concatenate(parts, axis=1)
+
+
 def _sequences(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Word numbers of every sequence, one row each, and which of them exist; none spans two texts."""
     counts = np.diff(first)
@@ -115,15 +128,15 @@ def learn_word_labels(features: np.ndarray, first: np.ndarray, toxic: np.ndarray
 
 def fit(sample: pa.Table, steps: int = 80, rate: float = 0.3) -> Field:
     """Fit the field to documents (``text, label``); without toxic ones it finds nothing toxic."""
-    words, features = word_features(sample.column("text").combine_chunks())
+    first, features = _sample_features(sample.column("text").combine_chunks())
     toxic = sample.column("label").to_numpy().astype(np.int64)
-    marks = HashIndex(learn_word_labels(features, words.first, toxic))
+    marks = HashIndex(learn_word_labels(features, first, toxic))
     # Words of clean documents are clean, whatever they look like.
     labels = np.zeros(features.shape[1], bool)
     for own in features:
         labels |= marks.find(own) >= 0
-    labels &= np.repeat(toxic, np.diff(words.first)) == 1
-    at, real = _sequences(words.first)
+    labels &= np.repeat(toxic, np.diff(first)) == 1
+    at, real = _sequences(first)
     marked = (labels[at] & real).any(1)
     clean = np.flatnonzero(~marked)
     clean = clean[np.random.default_rng(7).permutation(len(clean))[: 2 * marked.sum() + 1000]]
@@ -131,9 +144,9 @@ def fit(sample: pa.Table, steps: int = 80, rate: float = 0.3) -> Field:
     at, real = at[rows], real[rows]
     target = labels[at] & real
     index = HashIndex(np.unique(features[:, at[target]]))
-    slot = np.stack([index.find(own[at].ravel()).reshape(at.shape) for own in features])
+    slot = np.stack([index.find(own[at].ravel()).reshape(at.shape).astype(np.int32) for own in features])
     slot[slot < 0] = len(index.keys)  # features no toxic word has share one weight, kept at 0
-    del words, features
+    del features, at
     observed = np.zeros((2, 2))
     pair = real[:, 1:]
     np.add.at(observed, (target[:, :-1][pair].astype(int), target[:, 1:][pair].astype(int)), 1)
@@ -143,10 +156,16 @@ def fit(sample: pa.Table, steps: int = 80, rate: float = 0.3) -> Field:
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
     for i in range(1, steps + 1):
         weights = np.append(theta[:n_features], 0.0)
-        expected, moves = marginals(sum(weights[own] for own in slot) + theta[n_features], real, theta[-4:].reshape(2, 2))
-        error = np.where(real, target - expected, 0.0)
-        per_feature = sum(np.bincount(own.ravel(), error.ravel(), n_features + 1) for own in slot)[:n_features]
-        gradient = np.concatenate([per_feature, [error.sum()], (observed - moves).ravel()]) * scale - 1e-4 * theta
+        per_feature, surplus, moves = np.zeros(n_features + 1), 0.0, np.zeros((2, 2))
+        for start in range(0, len(real), FIT_SEQUENCES):
+            part = slice(start, start + FIT_SEQUENCES)
+            emission = sum(weights[own] for own in slot[:, part]) + theta[n_features]
+            expected, moved = marginals(emission, real[part], theta[-4:].reshape(2, 2))
+            error = np.where(real[part], target[part] - expected, 0.0)
+            per_feature += sum(np.bincount(own.ravel(), error.ravel(), n_features + 1) for own in slot[:, part])
+            surplus += error.sum()
+            moves += moved
+        gradient = np.concatenate([per_feature[:n_features], [surplus], (observed - moves).ravel()]) * scale - 1e-4 * theta
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient**2
         theta += rate * (mean / (1 - 0.9**i)) / (np.sqrt(square / (1 - 0.99**i)) + 1e-8)
