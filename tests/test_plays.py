@@ -2,6 +2,7 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck
 from tracklens.plans import plays as P
@@ -74,6 +75,18 @@ def test_split_out_of_order_with_restart_equals_batch(spark, sf001, con, tmp_pat
     assert_same(S.on_play_view(final), con, P.RECOMMEND_ON_PLAY_SQL)
 
 
+def test_messages_as_a_ready_made_stream_equal_the_table(spark, sf0001, tmp_path):
+    events = spark.read.parquet(os.path.join(sf0001, "play_events.parquet"))
+    iso = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
+    messages = events.select(F.to_json(F.struct("*"), iso).cast("binary").alias("value"))
+    # Made-up unreadable messages.
+    broken = spark.createDataFrame([(b"no json",), (b"[1]",), (b'{"event_id": 5}',), (None,)], "value binary")
+    messages.unionByName(broken).write.parquet(str(tmp_path / "topic"))
+    stream = S.decode_messages(spark.readStream.schema("value binary").parquet(str(tmp_path / "topic")))
+    state = P.run_plays(spark, sf0001, ("plays",), state_dir=str(tmp_path / "state"), stream=stream)
+    assert_same(S.plays_view(state), duck(sf0001), P.READ_PLAYS_SQL)
+
+
 def test_keyed_log_snapshots_keep_reads_exact(spark, tmp_path):
     from pyspark.sql import types as T
 

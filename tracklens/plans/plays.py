@@ -26,13 +26,15 @@ def run_plays(
     max_files: int | None = S.MAX_FILES_PER_TRIGGER,
     k: int = 5,
     events_dir: str | None = None,
+    stream: DataFrame | None = None,
 ) -> S.PlayState:
     """Run the play stream into the named outputs; returns the state whose logs hold
     the results. Events stream from every file of ``events_dir`` (or those matching
     ``glob``); without it, from the play_events table of ``root``, be it one file or a folder of
-    them that may still gain files. Track vectors
+    them that may still gain files. A ready-made ``stream`` of play events, such as
+    ``read_play_topic`` gives, takes the place of all these. Track vectors
     come from the tables of ``root``."""
-    if events_dir is None and glob is None:
+    if stream is None and events_dir is None and glob is None:
         table = table_path(root, EVENTS_TABLE)
         if is_folder(spark, table):
             events_dir = table
@@ -47,7 +49,9 @@ def run_plays(
         nb = N.exact_neighbours(vectors, k, None, id_col="track_id", vec_col="vector")
         neighbours = nb.select("query_id", "rank", F.col("item_id").alias("track_id"), "distance").checkpoint()
     job = S.PlayStreamJob(spark, state, vectors, neighbours, outputs, k)
-    S.run_stream(S.read_play_stream(spark, events_dir or root, glob, max_files), job)
+    if stream is None:
+        stream = S.read_play_stream(spark, events_dir or root, glob, max_files)
+    S.run_stream(stream, job)
     return state
 
 

@@ -104,8 +104,14 @@ def read_play_topic(spark: SparkSession, servers: str, topic: str, **options) ->
         .options(**options)
         .load()
     )
-    parsed = raw.select(F.from_json(F.col("value").cast("string"), schemas.PLAY_EVENTS).alias("e"))
-    return parsed.select("e.*")
+    return decode_messages(raw)
+
+
+def decode_messages(messages: DataFrame) -> DataFrame:
+    """Play events from messages whose ``value`` is a JSON object with the play fields;
+    those without an event id or a time of play, or that are no JSON object, give no row."""
+    parsed = messages.select(F.from_json(F.col("value").cast("string"), schemas.PLAY_EVENTS).alias("e"))
+    return parsed.select("e.*").where(F.col("event_id").isNotNull() & F.col("ts").isNotNull())
 
 
 def first_received(events: DataFrame) -> DataFrame:
