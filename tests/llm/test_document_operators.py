@@ -94,6 +94,29 @@ def test_near_duplicates(docs, rows):
     assert all((r.n_shingles, r.component_id) == (len(sets[r.doc_id]), root.get(r.doc_id)) for r in got)
 
 
+def test_near_duplicates_compare_large_buckets_in_small_groups(spark, monkeypatch):
+    chance = random.Random(6)
+    # Made-up letters from one template: alike enough to share buckets, too different to be linked.
+    letters = [[f"t{i}" for i in range(60)] + [f"own{chance.random()}" for _ in range(20)] for _ in range(300)]
+    letters.append([*letters[0][:-1], "changed"])
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(letters)], "doc_id long, text string")
+    link_blocks = near_dedup._link_blocks
+
+    def bounded(similarity):
+        link = link_blocks(similarity)
+
+        def checked(rows):
+            assert sum(map(len, rows["shingles"])) / 8 <= 4000
+            return link(rows)
+
+        return checked
+
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 1000)
+    monkeypatch.setattr(near_dedup, "_link_blocks", bounded)
+    got = near_dedup.near_duplicates(docs, shingle_words=1).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i % 300 for i in range(301)}
+
+
 def test_contamination(spark, docs, rows):
     texts = _texts()
     items = [(1, " ".join(texts[2].split()[5:30])), (1, texts[2][:40]), (2, "one two"), (3, None), (None, "?!"), (4, "never seen")]

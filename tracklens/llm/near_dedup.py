@@ -29,6 +29,8 @@ BANDS = 28
 BAND_ROWS = 4
 #: Shingles of the bucket members in one block; blocks are compared two at a time.
 BLOCK_SHINGLES = 300_000
+#: Members of one block, whose comparison takes memory for each pair of them.
+BLOCK_MEMBERS = 2000
 _U = np.uint64
 
 
@@ -241,18 +243,24 @@ def near_duplicates(
 
     # What is left: buckets whose members are not yet all connected.
     left = members.where("size > 2").join(roots, "node", "left").select("band", "node", "n", F.coalesce("root", "node").alias("root"))
-    split = left.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.sum("n").alias("total"))
+    weight = F.greatest(F.col("n"), F.lit(BLOCK_SHINGLES / BLOCK_MEMBERS))
+    split = left.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.sum(weight).alias("total"))
     left = stored(left.join(split.where("low < high"), "band"), "open_buckets")
     blocks = F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int")
     block = F.pmod(F.xxhash64("node"), blocks).cast("int")
     cells = F.transform(F.sequence(F.lit(0), blocks - 1), lambda i: F.least(i, block) * blocks + F.greatest(i, block))
     sets = _sets(docs, left.select(F.col("node").alias("doc_id")).distinct(), shingle_words)
-    n_tasks = (left.agg(F.sum("n")).first()[0] or 0) // BLOCK_SHINGLES + 1
+    # Buckets of one block share groups; every cell of a larger one is a group, so no group outgrows two blocks by much.
+    small = F.col("total") <= BLOCK_SHINGLES
+    n_shared = int((left.where(small).agg(F.sum("n")).first()[0] or 0) // BLOCK_SHINGLES + 1)
+    group = F.when(small, F.struct(F.pmod(F.xxhash64("band"), F.lit(n_shared)).alias("at"), F.lit(-1).alias("cell")))
+    group = group.otherwise(F.struct(F.col("band").alias("at"), F.col("cell")))
     kind = docs.schema["doc_id"].dataType.simpleString()
     rest = (
-        left.select("band", "node", "root", F.explode(cells).alias("cell"))
+        left.select("band", "node", "root", "total", F.explode(cells).alias("cell"))
+        .select("band", "node", "root", "cell", group.alias("group"))
         .join(sets.withColumnRenamed("doc_id", "node"), "node")
-        .groupBy(F.pmod(F.xxhash64("band", "cell"), F.lit(n_tasks)))
+        .groupBy("group.at", "group.cell")
         .applyInPandas(_link_blocks(similarity), f"a {kind}, b {kind}")
     )
     links = links.unionByName(rest)
