@@ -156,6 +156,22 @@ def test_personal_data_and_bootstrapping(spark, docs):
     assert got[len(_texts()) - 1].spans == "card:4:23" and got[25 + 12].spans == ""
 
 
+def test_personal_data_in_patterns_with_few_seeds(spark):
+    # Made-up numbers and addresses.
+    texts = [f"please ring me at +1 555 010 {1000 + i} now" for i in range(5)]
+    texts += [f"please pay by card 4111 1111 1111 {n}" for n in (1004, 1012, 1020, 1038, 1046, 1053)]
+    texts += [f"you may write to +1 555 010 {2000 + i} now" for i in range(5)]
+    texts += [f"you may write to x{i}@mail.example.com now" for i in range(5)]
+    n_seeds = len(texts)
+    texts += [f"please ring me at 555 010 {3000 + i} now" for i in range(40)]
+    texts += ["you may write to 555 010 4000 now"]  # seeds of two kinds follow these words
+    texts += ["please ring me at 555 010 5000 now", "please pay by card 555 010 5000 now"]  # two patterns disagree
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spans = {r.doc_id: r.spans for r in personal_data.personal_data(docs).collect()}
+    assert all(spans[i] for i in range(n_seeds))
+    assert [spans[i] for i in range(n_seeds, len(texts))] == ["phone:18:30"] * 40 + [""] * 3
+
+
 def test_learned_scores(spark, docs):
     chance = random.Random(8)
     word = lambda: "".join(chance.choices("abcdefgh", k=4))

@@ -3,9 +3,10 @@
 E-mail addresses, IP addresses, payment cards and phone numbers in their usual formats are
 the seeds. The words before seeds form lexical patterns, and other number-like strings that
 follow the same words are instances. Spark scores the graph between patterns and instances
-in rounds: a pattern is as good as its instances, an instance as its best pattern. Instances
-of high-confidence patterns are reported as identifiers of the pattern's kind, although their
-format alone would not give them away. Everything is DataFrame expressions.
+until the scores settle. A pattern's seeds speak for their kind and against all others, and
+so do the other patterns that its instances follow; an instance is as good as its patterns
+on average. Instances with a high score are reported as identifiers of that kind, although
+their format alone would not give them away. Everything is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -26,10 +27,13 @@ PATTERNS = {
 KINDS = list(PATTERNS)
 #: Number-like strings that may be identifiers.
 CANDIDATE = r"(?<![A-Za-z0-9.+@-])[0-9](?:[\x20().-]{0,2}+[0-9]){6,}+(?![A-Za-z0-9@])"
-#: Distinct seeds that must support a pattern, and the least score of pattern and instance.
+#: Distinct seeds that a pattern needs, and the least score of an instance that is reported.
 MIN_SEEDS = 5
 CONFIDENCE = 0.8
-ROUNDS = 3
+#: Share of a pattern's score that its instances decide. Each round shrinks the changes at least by this factor.
+SPREAD = 0.5
+#: Scores have settled when a round changes none by more than this.
+SETTLED = 0.001
 
 _FOUND = "array<struct<start:int,end:int,value:string,context:string>>"
 
@@ -118,25 +122,30 @@ def _find(docs: DataFrame) -> DataFrame:
 
 
 def confident_instances(found: DataFrame) -> DataFrame:
-    """``context, value, kind`` of candidates that high-confidence patterns mark as identifiers."""
+    """``context, value, kind`` of candidates that the patterns they follow mark as identifiers."""
     seeds = found.select(F.explode("base").alias("s")).select("s.context", "s.value", "s.kind")
     others = found.select(F.explode("others").alias("s")).select("s.context", "s.value")
     seeds, others = (x.where("context != ''").distinct() for x in (seeds, others))
-    support = seeds.groupBy("context", "kind").agg(F.count("*").alias("seeds"))
-    support = stored(support.where(F.col("seeds") >= MIN_SEEDS), "patterns")
-    edges = stored(others.join(support.select("context").distinct(), "context", "left_semi"), "instances")
-    scores = edges.select("value").distinct().select("value", F.explode(F.array(*map(F.lit, range(len(KINDS))))).alias("kind"))
-    scores = scores.withColumn("score", F.lit(0.5))
-    for _ in range(ROUNDS):
-        # Unlabelled instances count by their score so far, seeds as certain.
-        follow = edges.join(scores, "value").groupBy("context", "kind").agg(F.sum("score").alias("gain"), F.count("*").alias("n"))
-        patterns = support.join(follow, ["context", "kind"], "left").select(
-            "context", "kind",
-            ((F.col("seeds") + F.coalesce("gain", F.lit(0.0))) / (F.col("seeds") + F.coalesce("n", F.lit(0)) + 1)).alias("score"),
-        )
-        scores = stored(edges.join(patterns, "context").groupBy("value", "kind").agg(F.max("score").alias("score")), "instance_scores")
-    best = scores.groupBy("value").agg(F.max(F.struct("score", "kind")).alias("best")).where(F.col("best.score") >= CONFIDENCE)
-    return edges.join(best, "value").select("context", "value", F.col("best.kind").alias("kind"))
+    shares = [(F.count_if(F.col("kind") == i) / (F.count("*") + 1)).alias(f"own_{kind}") for i, kind in enumerate(KINDS)]
+    support = seeds.groupBy("context").agg(F.count("*").alias("seeds"), *shares).where(F.col("seeds") >= MIN_SEEDS)
+    support = stored(support.drop("seeds"), "patterns")
+    edges = stored(others.join(support.select("context"), "context", "left_semi"), "instances")
+    patterns, change = support.select("*", *[F.col(f"own_{kind}").alias(kind) for kind in KINDS]), 1.0
+    while True:
+        means = [F.avg(kind).alias(f"mean_{kind}") for kind in KINDS]
+        instances = stored(edges.join(patterns, "context").groupBy("value").agg(*means), "instance_scores")
+        if change <= SETTLED:
+            break
+        follow = edges.join(instances, "value").groupBy("context").agg(*[F.avg(f"mean_{kind}").alias(f"from_{kind}") for kind in KINDS])
+        score = lambda kind: (1 - SPREAD) * F.col(f"own_{kind}") + SPREAD * F.col(f"from_{kind}")
+        moved = F.greatest(*[F.abs(score(kind) - F.col(kind)) for kind in KINDS]).alias("moved")
+        scored = patterns.join(follow, "context")
+        patterns = stored(scored.select("context", *[f"own_{kind}" for kind in KINDS], *[score(k).alias(k) for k in KINDS], moved), "pattern_scores")
+        change = patterns.agg(F.max("moved")).first()[0] or 0.0
+        patterns = patterns.drop("moved")
+    best = F.array_max(F.array(*[F.struct(F.col(f"mean_{kind}").alias("score"), F.lit(i).alias("kind")) for i, kind in enumerate(KINDS)]))
+    sure = instances.select("value", best.alias("best")).where(F.col("best.score") >= CONFIDENCE)
+    return edges.join(sure, "value").select("context", "value", F.col("best.kind").alias("kind"))
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
