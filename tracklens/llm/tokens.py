@@ -33,7 +33,8 @@ _U = np.uint64
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
 _BASE = 0x9E3779B97F4A7C15
-_BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256).astype(_U)[_LOWER]
+_CASED_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256).astype(_U)
+_BYTE_VALUES = _CASED_VALUES[_LOWER]
 
 
 class Words(NamedTuple):
@@ -99,11 +100,14 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS["up"], _POWERS["down"]
 
 
-def split_words(texts: pa.Array, separators: np.ndarray = WHITESPACE, prefixes: tuple[int, ...] = ()) -> Words:
-    """All words of all texts, hashed after lower-casing A-Z.
+def split_words(
+    texts: pa.Array, separators: np.ndarray = WHITESPACE, prefixes: tuple[int, ...] = (), lower: bool = True
+) -> Words:
+    """All words of all texts, hashed after lower-casing A-Z, or as they are without ``lower``.
 
     ``prefixes`` lists prefix lengths in bytes; a shorter word is its own prefix.
     """
+    values = _BYTE_VALUES if lower else _CASED_VALUES
     data, offsets = text_bytes(texts)
     hashes, starts, ends = [], [], []
     heads = [[np.zeros(0, _U)] for _ in prefixes]
@@ -125,7 +129,7 @@ def split_words(texts: pa.Array, separators: np.ndarray = WHITESPACE, prefixes:
         s, e = np.flatnonzero(opens), np.flatnonzero(closes) + 1
         up, down = _power_tables(len(block) + 1)
         sums = np.zeros(len(block) + 1, _U)
-        np.cumsum(_BYTE_VALUES[block] * up[: len(block)], out=sums[1:])
+        np.cumsum(values[block] * up[: len(block)], out=sums[1:])
         hashes.append(mix((sums[e] - sums[s]) * down[s]))
         for length, out in zip(prefixes, heads):
             stop = np.minimum(s + length, e)
