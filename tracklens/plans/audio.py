@@ -221,21 +221,23 @@ def extraction_counts(target: str, spark: SparkSession) -> dict:
     return read_latest(spark, f"{target}/counts").first().asDict()
 
 
+def numbered_frames(passed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted files of a stored extraction pass, numbered densely (exact, no hash
+    collisions) so the frame operators can key tracks by a long id; and their frames."""
+    accepted = passed.where(F.col("reason").isNull())
+    files = number_rows(accepted.where(F.col("frame_idx") == 0).select("path", "metadata"), ["path"], out="track_id")
+    frames = accepted.join(files.select("path", "track_id"), "path")
+    return files, frames.select("track_id", "frame_idx", "mfcc", "centroid", "zcr")
+
+
 def documents_from_pass(passed: DataFrame, k: int | None = None, threshold: float = 0.95, run_second: int | None = None) -> DataFrame:
     """Feature documents from a stored extraction pass.
 
-    Accepted paths are numbered densely (exact, no hash collisions) so the frame
-    operators can key tracks by a long id. k is chosen from the pooled frames of
-    the pass unless given. Each document's oid is the run's second (8 hex digits)
-    followed by the file's number (16 hex digits), so later runs sort later.
+    k is chosen from the pooled frames of the pass unless given. Each document's oid is
+    the run's second (8 hex digits) followed by the file's number (16 hex digits), so
+    later runs sort later.
     """
-    frames_p = passed.where(F.col("reason").isNull())
-    files = number_rows(
-        frames_p.where(F.col("frame_idx") == 0).select("path", "metadata"), ["path"], out="track_id"
-    )
-    frames = frames_p.join(files.select("path", "track_id"), "path").select(
-        "track_id", "frame_idx", "mfcc", "centroid", "zcr"
-    )
+    files, frames = numbered_frames(passed)
     if k is None:
         k = FR.components_for(frames, threshold)
     docs = FR.frames_to_documents(frames, k)
@@ -323,7 +325,7 @@ def incremental_run(
     todo = with_suffix.join(plan.where(F.col("action") != "drop").select("path"), "path", "left_semi")
     staging = f"{state.folder}/staging/{int(time.time() * 1000)}"
     passed = run_extraction(todo, staging, k, decoder)
-    new_docs = documents_from_pass(passed, k)
+    new_docs = documents_from_pass(passed, k).checkpoint()
     outcomes = passed.groupBy("path").agg(F.first("reason", ignorenulls=True).alias("reason"))
     # Documents of every re-extracted or dropped path are removed, then the new
     # ones added: a changed file's old document is replaced, never duplicated.
@@ -331,7 +333,12 @@ def incremental_run(
     again = plan.where(F.col("action") != "drop").select(rel_path("path").alias("_rel"))
     gone = plan.where(F.col("action") == "drop").select(rel_path("path").alias("_rel"))
     listed = with_suffix.select(rel_path("path").alias("_rel"))
-    touched = again.unionByName(gone.join(listed, "_rel", "left_anti"))
+    # So does the document of a file that is current under one mount when a retry under another fails.
+    current = with_suffix.join(plan, "path", "left_anti").select(rel_path("path").alias("_rel"))
+    renewed = new_docs.select(rel_path("file_name").alias("_rel"))
+    touched = again.unionByName(gone.join(listed, "_rel", "left_anti")).join(
+        current.join(renewed, "_rel", "left_anti"), "_rel", "left_anti"
+    )
     kept = docs.join(touched, rel_path("file_name") == F.col("_rel"), "left_anti")
     merged = kept.unionByName(new_docs.select(*schemas.FEATURE_DOCS.fieldNames()))
     now = datetime.now(timezone.utc)
@@ -386,12 +393,20 @@ def incremental_extract(
 
 
 def attach_file_tags(spark: SparkSession, root: str) -> DataFrame:
-    """Each document with the tags of its own audio file, matched by relative path."""
+    """Each document with the tags of its own audio file, matched by relative path.
+
+    Of a file listed under several mounts, the first tagged copy by path counts.
+    """
     prepare(spark)
     docs = read_table(spark, root, "feature_docs").select(
         F.col("_id.oid").alias("oid"), rel_path("file_name").alias("rel_path")
     )
-    tags = A.extract_tags(_files(spark, root)).select(rel_path("path").alias("rel_path"), "has_tags", *id3.FIELDS)
+    tags = (
+        A.extract_tags(_files(spark, root))
+        .groupBy(rel_path("path").alias("rel_path"))
+        .agg(F.min_by(F.struct("has_tags", *id3.FIELDS), F.struct(~F.col("has_tags"), "path")).alias("_t"))
+        .select("rel_path", "_t.*")
+    )
     joined = docs.join(tags, "rel_path", "left")
     return joined.select(
         "oid",
