@@ -367,3 +367,20 @@ def test_incremental_replaces_changed_documents(spark, tmp_path):
     assert sorted(r["_id"]["oid"] for r in state.read()[0].collect()) == sorted(
         r["_id"]["oid"] for r in stored.collect()
     )
+
+
+def test_a_failed_retry_leaves_the_document_of_another_mount(spark, tmp_path):
+    from datetime import datetime
+
+    from tracklens import schemas as SC
+
+    # Made-up corpus, log and stored document for the test.
+    day, good = datetime(2026, 1, 1), wav_bytes(tone(n=12000), 8000)
+    files = [("file:/a/corpus/000/x.wav", day, len(good), good), ("file:/b/corpus/000/x.wav", day, 0, b"")]
+    log = [("file:/a/corpus/000/x.wav", len(good), day, "ok", None, day), ("file:/b/corpus/000/x.wav", 0, day, "error", "empty", day)]
+    doc = ({"oid": "0" * 24}, "/a/corpus/000/x.wav", [[1.0] * 5] * 20, [[0.5]], [[0.5]], "{}")
+    state = P.ExtractionState(spark, str(tmp_path / "state"))
+    state.initialise(spark.createDataFrame([doc], SC.FEATURE_DOCS), spark.createDataFrame(log, SC.PROCESSED_FILES))
+    out = {r.path[5:7]: (r.action, r.status) for r in P.incremental_run(spark.createDataFrame(files, SC.AUDIO_FILES), state, ".wav", 5).collect()}
+    assert out == {"/a": ("skip", "ok"), "/b": ("retry", "empty")}
+    assert [r.file_name for r in state.read()[0].collect()] == ["/a/corpus/000/x.wav"]

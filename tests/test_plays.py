@@ -114,3 +114,53 @@ def test_keyed_log_snapshots_keep_reads_exact(spark, tmp_path):
     # Reading before a batch ignores it and every later snapshot.
     for b in range(10):
         assert {r.k: r.v for r in log.read(before=b + 1).collect()} == states[b]
+
+
+def test_a_batch_reads_only_the_parts_of_its_keys(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from tracklens.streaming.keyed_log import KeyedLog
+
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+    log = KeyedLog(spark, str(tmp_path / "log"), ["k"], schema, snapshot_every=2, parts=8)
+    log.write(spark.range(1000).selectExpr("id as k", "id as v"), 1)
+    log.write(spark.createDataFrame([(5, 50)], schema), 2)
+    log.write(spark.createDataFrame([(7, 70)], schema), 3)
+    log.write(spark.createDataFrame([(7, 71)], schema), 4)  # stores one part anew, and leaves seven where they are
+    one = spark.createDataFrame([(7,)], "k long")
+    read = log.read(5, one)
+    assert [tuple(r) for r in read.collect()] == [(7, 71)]
+    parts = {f.split("/part=")[1].split("/")[0] for f in read.inputFiles() if "/part=" in f}
+    assert len(parts) == 1 == len([f for f in read.inputFiles() if "_snapshot" in f])
+    everything = {r.k: r.v for r in log.read().collect()}
+    assert everything == {**{i: i for i in range(1000)}, 5: 50, 7: 71}
+
+
+def test_messages_are_published_replaced_and_set_aside(spark, sf0001, tmp_path):
+    """A stream of made-up messages with a stop in between."""
+    tracks = [r.track_id for r in P.load_track_vectors(spark, sf0001).orderBy("track_id").limit(3).collect()]
+    play = '{{"event_id": {}, "user_id": 9007199254740993, "track_id": {}, "ts": "2026-03-0{}T10:00:00.000001Z", "received_at": null}}'
+    topic, published = tmp_path / "topic", []
+
+    def send(values):
+        spark.createDataFrame([(v,) for v in values], "value binary").coalesce(1).write.mode("append").parquet(str(topic))
+
+    def run():
+        return P.topic_to_suggestions(
+            spark, sf0001, spark.readStream.schema("value binary").parquet(str(topic)), state_dir=str(tmp_path / "state"),
+            publish=lambda changes, batch_id: published.append([tuple(r) for r in changes.collect()]),
+        ).collect()
+
+    broken = [b"no json", b"[1]", b'{"event_id": 5}', b'{"ts": "2026-03-01T00:00:00Z"}', None, b"\xff\xfe"]
+    send([play.format(1, tracks[0], 1).encode(), *broken])
+    (first,) = run()
+    send([play.format(2, tracks[1], 2).encode(), play.format(1, tracks[0], 1).encode()])
+    (second,) = run()
+    assert first.user_id == second.user_id == 9007199254740993
+    assert first.message != second.message and tracks[1] not in {t.track_id for t in second.tracks}
+    assert published == [[("9007199254740993", first.message)], [("9007199254740993", second.message)]]
+    aside = spark.read.parquet(str(tmp_path / "state" / "unreadable"))
+    assert sorted((r.value and bytes(r.value), r.reason) for r in aside.collect() if r.value) == sorted(
+        zip([b for b in broken if b], ["no_object", "no_object", "no_ts", "no_event_id", "no_object"])
+    )
+    assert aside.where("value is null").count() == 1

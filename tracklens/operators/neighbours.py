@@ -23,6 +23,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -248,75 +249,67 @@ def exact_neighbours_of_vectors(
     exclude: DataFrame | None = None,
     block_rows: int = 4096,
     max_broadcast_queries: int = 20000,
+    max_broadcast_excluded: int = 5_000_000,
 ) -> DataFrame:
     """Top-k items nearest each target vector (targets are not items).
 
-    ``exclude`` holds (query_id, item_id) pairs that must not be returned. Each
-    target asks for k plus its own number of excluded pairs, so the exclusion never
-    leaves it short of k, and one target with many exclusions does not widen the
-    search of the others.
+    ``exclude`` holds (query_id, item_id) pairs that must not be returned. They travel with
+    their target and are masked where it is scored, so a target with very many of them
+    still brings back k rows from each block of items.
     Returns (query_id, rank, item_id, distance).
     """
     x = _prepare(items, item_id, item_vec, "item_id", "ivec")
     q = _prepare(targets, target_id, target_vec, "query_id", "qvec")
+    none = F.array().cast("array<bigint>")
     if exclude is not None:
-        extra = exclude.groupBy("query_id").agg(F.count(F.lit(1)).alias("_extra"))
-        q = q.join(extra, "query_id", "left")
-        q = q.withColumn("qk", (F.lit(k) + F.coalesce(F.col("_extra"), F.lit(0))).cast("long")).drop("_extra")
+        left_out = exclude.groupBy("query_id").agg(F.collect_set(F.col("item_id").cast("long")).alias("left_out"))
+        q = q.join(left_out, "query_id", "left").withColumn("left_out", F.coalesce("left_out", none))
     else:
-        q = q.withColumn("qk", F.lit(k).cast("long"))
+        q = q.withColumn("left_out", none)
     q = q.checkpoint()
-    n_queries = q.count()
+    n_queries, n_excluded = q.agg(F.count("*"), F.coalesce(F.sum(F.size("left_out")), F.lit(0))).first()
     spark = items.sparkSession
     if n_queries == 0:
         return spark.createDataFrame([], "query_id long, rank int, item_id long, distance double")
-    if n_queries <= max_broadcast_queries:
-        candidates = _broadcast_exact_targets(x, q)
+    if n_queries <= max_broadcast_queries and n_excluded <= max_broadcast_excluded:
+        candidates = _broadcast_exact_targets(x, q, k)
     else:
-        candidates = _blocked_targets(x, q, x.count(), n_queries, block_rows)
-    if exclude is not None:
-        candidates = candidates.join(
-            exclude.select("query_id", "item_id"), ["query_id", "item_id"], "left_anti"
-        )
+        candidates = _blocked_targets(x, q, x.count(), n_queries, block_rows, k)
     return rank_candidates(candidates, k)
 
 
-def _target_top_k(q_ids, q_vecs, q_ks, x_ids, x_vecs):
-    """The q_ks[r] nearest items of each target r; targets are not items, so there
-    is no self-exclusion."""
-    d = angular_matrix(q_vecs, x_vecs)
+def _target_top_k(queries: pa.Table | pa.RecordBatch, x_ids: np.ndarray, x_vecs: np.ndarray, k: int):
+    """The k nearest items of each row of ``queries (query_id, qvec, left_out)``, without
+    those left out; targets are not items, so there is no self-exclusion."""
+    n = queries.num_rows
+    q_ids = queries.column("query_id").to_numpy().astype(np.int64)
+    d = angular_matrix(_matrix(queries.column("qvec"), n), x_vecs)
     order = np.argsort(x_ids, kind="stable")
     x_ids, d = x_ids[order], d[:, order]
-    kk = int(min(int(q_ks.max()), d.shape[1])) if len(q_ks) else 0
-    idx = np.argsort(d, axis=1, kind="stable")[:, :kk]
-    keep = np.arange(kk)[None, :] < q_ks[:, None]
-    rows = np.arange(d.shape[0])[:, None]
-    return (
-        np.broadcast_to(q_ids[:, None], idx.shape)[keep],
-        x_ids[idx][keep],
-        d[rows, idx][keep],
-    )
+    left_out = queries.column("left_out")
+    left_out = left_out.combine_chunks() if isinstance(left_out, pa.ChunkedArray) else left_out
+    row, item = pc.list_parent_indices(left_out).to_numpy(), left_out.flatten().to_numpy(zero_copy_only=False)
+    at = np.minimum(np.searchsorted(x_ids, item), len(x_ids) - 1)
+    here = x_ids[at] == item
+    d[row[here], at[here]] = np.inf
+    idx = np.argsort(d, axis=1, kind="stable")[:, :k]
+    best = np.take_along_axis(d, idx, axis=1)
+    keep = np.isfinite(best)
+    return np.broadcast_to(q_ids[:, None], idx.shape)[keep], x_ids[idx][keep], best[keep]
 
 
-def _broadcast_exact_targets(items: DataFrame, queries: DataFrame) -> DataFrame:
-    t = queries.select("query_id", "qvec", "qk").toArrow()
-    q_ks = t.column("qk").to_numpy().astype(np.int64)
-    bc_k = queries.sparkSession.sparkContext.broadcast(q_ks)
-    bc = _broadcast_queries(queries)
+def _broadcast_exact_targets(items: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    bc = items.sparkSession.sparkContext.broadcast(queries.select("query_id", "qvec", "left_out").toArrow())
 
     def score(batches):
-        q_ids, q_vecs = bc.value
-        ks = bc_k.value
-        n = len(q_ids)
         for batch in batches:
             m = batch.num_rows
             if m == 0:
                 continue
             x_ids = batch.column("item_id").to_numpy(zero_copy_only=False).astype(np.int64)
             x_vecs = _matrix(batch.column("ivec"), m)
-            for start in range(0, n, 1024):
-                sl = slice(start, start + 1024)
-                qs, xs, ds = _target_top_k(q_ids[sl], q_vecs[sl], ks[sl], x_ids, x_vecs)
+            for start in range(0, bc.value.num_rows, 1024):
+                qs, xs, ds = _target_top_k(bc.value.slice(start, 1024), x_ids, x_vecs, k)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(qs, pa.int64()), pa.array(xs, pa.int64()), pa.array(ds, pa.float64())],
                     names=["query_id", "item_id", "distance"],
@@ -325,14 +318,16 @@ def _broadcast_exact_targets(items: DataFrame, queries: DataFrame) -> DataFrame:
     return items.mapInArrow(score, CANDIDATE_SCHEMA)
 
 
-def _blocked_targets(items, queries, n_items, n_queries, block_rows):
+def _blocked_targets(items, queries, n_items, n_queries, block_rows, k):
     bi = max(1, math.ceil(n_items / block_rows))
     bq = max(1, math.ceil(n_queries / block_rows))
     q = queries.select(
-        "query_id", "qvec", "qk",
+        "query_id", "qvec", "left_out",
         F.pmod(F.xxhash64("query_id"), F.lit(bq)).alias("qb"),
         F.explode(F.sequence(F.lit(0), F.lit(bi - 1))).alias("ib"),
     )
+    # Each block of items gets only the exclusions that lie in it.
+    q = q.withColumn("left_out", F.filter("left_out", lambda i: F.pmod(F.xxhash64(i), F.lit(bi)) == F.col("ib")))
     x = items.select(
         "item_id", "ivec",
         F.pmod(F.xxhash64("item_id"), F.lit(bi)).alias("ib"),
@@ -340,14 +335,9 @@ def _blocked_targets(items, queries, n_items, n_queries, block_rows):
     )
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        nq, nx = left.num_rows, right.num_rows
-        if nq == 0 or nx == 0:
+        if left.num_rows == 0 or right.num_rows == 0:
             return _candidates_table([], [], [])
-        qs, xs, ds = _target_top_k(
-            left.column("query_id").to_numpy().astype(np.int64), _matrix(left.column("qvec"), nq),
-            left.column("qk").to_numpy().astype(np.int64),
-            right.column("item_id").to_numpy().astype(np.int64), _matrix(right.column("ivec"), nx),
-        )
-        return _candidates_table(qs, xs, ds)
+        x_ids = right.column("item_id").to_numpy().astype(np.int64)
+        return _candidates_table(*_target_top_k(left, x_ids, _matrix(right.column("ivec"), right.num_rows), k))
 
     return q.groupBy("qb", "ib").cogroup(x.groupBy("qb", "ib")).applyInArrow(score, CANDIDATE_SCHEMA)

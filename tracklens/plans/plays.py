@@ -6,11 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklens.operators import neighbours as N
+from tracklens.operators.documents import document_tags
 from tracklens.plans.recommend import load_track_vectors
 from tracklens.plans.sql import SIMILAR_TRACKS_CTE, TRACK_VECTORS_CTE, angular_sql
 from tracklens.session import prepare, work_dir
-from tracklens.sources.tables import table_path
+from tracklens.sources.tables import read_table, table_path
 from tracklens.sources.versions import is_folder
 from tracklens.streaming import plays as S
 
@@ -42,19 +42,34 @@ def run_plays(
             glob = table.rsplit("/", 1)[1]
     prepare(spark)
     state = S.PlayState(spark, state_dir or work_dir(spark, "play_stream"))
-    vectors = neighbours = None
-    if set(outputs) & {"on_play", "profiles", "history"}:
-        vectors = load_track_vectors(spark, root)
-    if "on_play" in outputs:
-        nb = N.exact_neighbours(vectors, k, None, id_col="track_id", vec_col="vector")
-        neighbours = nb.select("query_id", "rank", F.col("item_id").alias("track_id"), "distance").checkpoint()
-    job = S.PlayStreamJob(spark, state, vectors, neighbours, outputs, k)
+    vectors = load_track_vectors(spark, root) if set(outputs) - {"plays", "counts"} else None
+    job = S.PlayStreamJob(spark, state, vectors, outputs, k)
     if stream is None:
         stream = S.read_play_stream(spark, events_dir or root, glob, max_files)
     S.run_stream(stream, job)
     return state
 
 
+def topic_to_suggestions(
+    spark: SparkSession, root: str, messages: DataFrame, state_dir: str | None = None, publish=None, k: int = 5
+) -> DataFrame:
+    """One suggestion message per listener, kept current from raw play messages.
+
+    ``messages`` is any stream with a ``value`` column of JSON text, such as a Kafka topic.
+    Those that cannot be read are kept with their raw value in the state folder's
+    ``unreadable``. ``publish(changes, batch_id)`` receives every changed message as ``key,
+    value`` text, to be written to a topic. Track vectors and tags come from the tables of
+    ``root``. Returns ``user_id, tracks, message``.
+    """
+    prepare(spark)
+    state = S.PlayState(spark, state_dir or work_dir(spark, "play_messages"))
+    vectors = load_track_vectors(spark, root)
+    tags = vectors.select("track_id", "oid").join(document_tags(read_table(spark, root, "feature_docs")), "oid", "left")
+    job = S.MessageStreamJob(spark, state, vectors, ("messages",), k, tags.drop("oid").checkpoint(), publish)
+    S.run_stream(messages, job)
+    return state.messages.read()
+
+
 def read_plays(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Deduplicated plays with a track; events without one are quarantined."""
     return S.plays_view(run_plays(spark, root, ("plays",), state_dir))

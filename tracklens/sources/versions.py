@@ -44,6 +44,11 @@ def _children(spark: SparkSession, folder: str, prefix: str) -> list[tuple[str,
     return out
 
 
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The values of a partition column that a written table holds."""
+    return [value for value, _ in _children(spark, folder, f"{column}=")]
+
+
 def committed_versions(spark: SparkSession, target: str) -> list[int]:
     return sorted(int(v) for v, done in _children(spark, target, "v=") if done)
 
@@ -95,11 +100,11 @@ def committed_attempts(spark: SparkSession, parent: str, prefix: str) -> dict[st
     return out
 
 
-def write_once(df: DataFrame, folder: str, fmt: str = "parquet", **options) -> str:
+def write_once(df: DataFrame, folder: str, fmt: str = "parquet", partition_by=(), **options) -> str:
     """Write ``df`` to ``folder`` unless a committed copy is already there."""
     existing = committed_attempt(df.sparkSession, folder)
     if existing is not None:
         return existing
     path = f"{folder.rstrip('/')}/attempt={uuid.uuid4().hex}"
-    df.write.format(fmt).options(**options).mode("errorifexists").save(path)
+    df.write.format(fmt).options(**options).partitionBy(*partition_by).mode("errorifexists").save(path)
     return path

@@ -6,9 +6,14 @@ through ``foreachBatch``, which upserts into keyed logs (see ``keyed_log``):
 
 * plays: one row per event_id with a track; the copy received first wins,
   whatever file or batch it arrives in; events without a track are quarantined.
-* on-play neighbours: for each play, the stored neighbours of its track.
+* on-play neighbours: for each play, the neighbours of its track, which are searched
+  when it is first played and kept.
 * counts: plays per (listener, track), recomputed for the keys a batch touched.
 * profiles and history suggestions: recomputed for the listeners a batch touched.
+* messages: one per listener with suggestions, tags included; a newer one replaces it.
+
+The logs deal their keys into parts, and a batch reads only the parts of the events,
+tracks and listeners in it.
 
 Counts do not depend on arrival order, so no watermark is needed and late events
 are kept. The checkpoint makes the query resume after a stop; every write is keyed
@@ -17,13 +22,17 @@ by the batch id, so a replayed batch changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracklens import schemas
+from tracklens.functions.metadata import is_json_object
 from tracklens.functions.vectors import unit
 from tracklens.operators import neighbours as N
+from tracklens.sources.versions import write_once
 from tracklens.streaming.keyed_log import KeyedLog
 
 PLAY = T.StructType(
@@ -53,6 +62,9 @@ ON_PLAY = T.StructType(
         T.StructField("recs", REC, True),
     ]
 )
+NEIGHBOURS = T.StructType([T.StructField("track_id", T.LongType(), True), T.StructField("recs", REC, True)])
+#: The plays of each listener, so that their counts need no look at other listeners' plays.
+LISTENED = T.StructType([PLAY["user_id"], PLAY["event_id"], PLAY["track_id"], PLAY["ts"]])
 COUNTS = T.StructType(
     [
         T.StructField("user_id", T.LongType(), True),
@@ -72,6 +84,18 @@ PROFILES = T.StructType(
 )
 SUGGESTIONS = T.StructType([T.StructField("user_id", T.LongType(), True), T.StructField("recs", REC, True)])
 
+SUGGESTED = T.StructType(
+    [T.StructField("rank", T.IntegerType(), True), T.StructField("track_id", T.LongType(), True)]
+    + [T.StructField(tag, T.StringType(), True) for tag in ("title", "artist", "album", "genre")]
+)
+MESSAGES = T.StructType(
+    [
+        T.StructField("user_id", T.LongType(), True),
+        T.StructField("tracks", T.ArrayType(SUGGESTED), True),
+        T.StructField("message", T.StringType(), True),
+    ]
+)
+
 ALL_OUTPUTS = ("plays", "on_play", "counts", "profiles", "history")
 
 
@@ -107,11 +131,22 @@ def read_play_topic(spark: SparkSession, servers: str, topic: str, **options) ->
     return decode_messages(raw)
 
 
+def parse_messages(messages: DataFrame) -> DataFrame:
+    """``value`` as it came, the play event ``event`` it holds, and ``reason`` where it holds none:
+    ``no_object`` for a value that is no JSON object, else ``no_event_id`` or ``no_ts``."""
+    text = F.col("value").cast("string")
+    reason = (
+        F.when(~is_json_object(text), "no_object")
+        .when(F.col("event.event_id").isNull(), "no_event_id")
+        .when(F.col("event.ts").isNull(), "no_ts")
+    )
+    return messages.select("value", F.from_json(text, schemas.PLAY_EVENTS).alias("event")).withColumn("reason", reason)
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Play events from messages whose ``value`` is a JSON object with the play fields;
     those without an event id or a time of play, or that are no JSON object, give no row."""
-    parsed = messages.select(F.from_json(F.col("value").cast("string"), schemas.PLAY_EVENTS).alias("e"))
-    return parsed.select("e.*").where(F.col("event_id").isNotNull() & F.col("ts").isNotNull())
+    return parse_messages(messages).where("reason is null").select("event.*")
 
 
 def first_received(events: DataFrame) -> DataFrame:
@@ -132,11 +167,22 @@ class PlayState:
         self.plays = KeyedLog(spark, f"{f}/plays", ["event_id"], PLAY)
         self.quarantine = KeyedLog(spark, f"{f}/quarantine", ["event_id", "received_at"], QUARANTINE)
         self.on_play = KeyedLog(spark, f"{f}/on_play", ["event_id"], ON_PLAY)
+        self.listened = KeyedLog(spark, f"{f}/listened", ["user_id", "event_id"], LISTENED)
         self.counts = KeyedLog(spark, f"{f}/counts", ["user_id", "track_id"], COUNTS)
         self.profiles = KeyedLog(spark, f"{f}/profiles", ["user_id"], PROFILES)
         self.history = KeyedLog(spark, f"{f}/history", ["user_id"], SUGGESTIONS)
+        self.messages = KeyedLog(spark, f"{f}/messages", ["user_id"], MESSAGES)
+        self.unreadable = f"{f}/unreadable"
         self.checkpoint = f"{f}/checkpoint"
 
+    def neighbours(self, vectors: DataFrame) -> KeyedLog:
+        """The neighbours found so far among these vectors; other vectors have a table of their own."""
+        # Rounded, because sums in another order change the last digits.
+        rounded = F.transform("vector", lambda x: F.round(x, 6))
+        rows = vectors.select(F.xxhash64("track_id", rounded).cast("decimal(38,0)").alias("h"))
+        total = int(rows.agg(F.sum("h")).first()[0] or 0) % 2**64
+        return KeyedLog(vectors.sparkSession, f"{self.folder}/neighbours_{total:016x}", ["track_id"], NEIGHBOURS)
+
 
 def _recs_by(nb: DataFrame, key: str) -> DataFrame:
     return nb.groupBy(key).agg(
@@ -166,19 +212,27 @@ def profiles_for(counts: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 class PlayStreamJob:
-    """Processes micro-batches of play events into the outputs named in ``outputs``."""
+    """Processes micro-batches of play events into the outputs named in ``outputs``.
+
+    ``tags (track_id, title, artist, album, genre)`` are needed for the output ``messages``,
+    whose changes also go to ``publish(messages, batch_id)``, if given, as ``key, value`` text
+    columns; a null value withdraws a listener's message. A batch repeated after a stop may
+    publish again.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         state: PlayState,
         vectors: DataFrame | None = None,
-        neighbours: DataFrame | None = None,
         outputs=ALL_OUTPUTS,
         k: int = 5,
+        tags: DataFrame | None = None,
+        publish: Callable[[DataFrame, int], None] | None = None,
     ):
         self.spark, self.state, self.k = spark, state, k
-        self.vectors, self.neighbours, self.outputs = vectors, neighbours, set(outputs)
+        self.vectors, self.outputs, self.tags, self.publish = vectors, set(outputs), tags, publish
+        self.neighbours = state.neighbours(vectors) if "on_play" in self.outputs else None
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         st = self.state
@@ -187,8 +241,7 @@ class PlayStreamJob:
             no_track = batch.where(F.col("track_id").isNull()).withColumn("reason", F.lit("no_track"))
             st.quarantine.write(no_track.dropDuplicates(["event_id", "received_at"]), batch_id)
             incoming = first_received(batch.where(F.col("track_id").isNotNull()))
-            ids = incoming.select("event_id")
-            current = st.plays.read(before=batch_id).join(ids, "event_id", "left_semi").persist()
+            current = st.plays.read(batch_id, incoming).persist()
             merged = first_received(current.unionByName(incoming)).alias("m")
             before = current.alias("c")
             same = None
@@ -201,60 +254,58 @@ class PlayStreamJob:
             st.plays.write(changed, batch_id)
             if "on_play" in self.outputs:
                 self._on_play(changed, batch_id)
-            if self.outputs & {"counts", "profiles", "history"}:
-                touched = (
-                    changed.select("user_id", "track_id")
-                    .unionByName(current.join(changed.select("event_id"), "event_id", "left_semi").select("user_id", "track_id"))
-                    .where(F.col("user_id").isNotNull())
-                    .distinct()
-                    .persist()
-                )
-                self._counts(touched, batch_id)
-                users = touched.select("user_id").distinct()
-                if self.outputs & {"profiles", "history"}:
-                    self._profiles(users, batch_id)
-                if "history" in self.outputs:
-                    self._history(users, batch_id)
-                touched.unpersist()
+            if self.outputs & {"counts", "profiles", "history", "messages"}:
+                replaced = current.join(changed.select("event_id"), "event_id", "left_semi").where("user_id is not null")
+                self._counts(changed.where("user_id is not null"), replaced, batch_id)
             changed.unpersist()
             current.unpersist()
         finally:
             batch.unpersist()
 
     def _on_play(self, changed: DataFrame, batch_id: int) -> None:
-        recs = _recs_by(self.neighbours.withColumnRenamed("query_id", "played_track_id"), "played_track_id")
+        played = changed.select("track_id").distinct()
+        known = self.neighbours.read(batch_id, played)
+        found = N.exact_neighbours(self.vectors, self.k, played.join(known, "track_id", "left_anti"), id_col="track_id", vec_col="vector")
+        found = found.select(F.col("query_id").alias("played"), "rank", F.col("item_id").alias("track_id"), "distance")
+        self.neighbours.write(_recs_by(found, "played").withColumnRenamed("played", "track_id"), batch_id)
+        recs = self.neighbours.read(batch_id + 1, played).withColumnRenamed("track_id", "played_track_id")
         rows = changed.select("event_id", "user_id", F.col("track_id").alias("played_track_id")).join(
             recs, "played_track_id"
         )
         gone = changed.select("event_id").join(rows.select("event_id"), "event_id", "left_anti")
         self.state.on_play.write(rows, batch_id, deleted=gone)
 
-    def _counts(self, touched: DataFrame, batch_id: int) -> None:
-        plays = self.state.plays.read(before=batch_id + 1).where(F.col("user_id").isNotNull())
+    def _counts(self, changed: DataFrame, replaced: DataFrame, batch_id: int) -> None:
+        """Recount what a batch touched: ``changed`` plays, and what they ``replaced``."""
+        touched = changed.select("user_id", "track_id").unionByName(replaced.select("user_id", "track_id")).distinct().persist()
+        users = touched.select("user_id").distinct()
+        moved = replaced.join(changed, ["user_id", "event_id"], "left_anti")
+        self.state.listened.write(changed, batch_id, deleted=moved)
         fresh = (
-            plays.join(touched, ["user_id", "track_id"], "left_semi")
+            self.state.listened.read(batch_id + 1, users)
+            .join(touched, ["user_id", "track_id"], "left_semi")
             .groupBy("user_id", "track_id")
-            .agg(
-                F.count_distinct("event_id").alias("plays"),
-                F.min("ts").alias("first_ts"),
-                F.max("ts").alias("last_ts"),
-            )
+            .agg(F.count("*").alias("plays"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
         )
         gone = touched.join(fresh.select("user_id", "track_id"), ["user_id", "track_id"], "left_anti")
         self.state.counts.write(fresh, batch_id, deleted=gone)
+        if self.outputs & {"profiles", "history", "messages"}:
+            self._profiles(users, batch_id)
+        if self.outputs & {"history", "messages"}:
+            self._history(users, batch_id)
+        if "messages" in self.outputs:
+            self._messages(users, batch_id)
+        touched.unpersist()
 
     def _profiles(self, users: DataFrame, batch_id: int) -> None:
-        counts = self.state.counts.read(before=batch_id + 1).join(users, "user_id", "left_semi")
-        fresh = profiles_for(counts, self.vectors)
+        fresh = profiles_for(self.state.counts.read(batch_id + 1, users), self.vectors)
         gone = users.join(fresh.select("user_id"), "user_id", "left_anti")
         self.state.profiles.write(fresh, batch_id, deleted=gone)
 
     def _history(self, users: DataFrame, batch_id: int) -> None:
-        profiles = self.state.profiles.read(before=batch_id + 1).join(users, "user_id", "left_semi")
-        played = (
-            self.state.counts.read(before=batch_id + 1)
-            .join(users, "user_id", "left_semi")
-            .select(F.col("user_id").alias("query_id"), F.col("track_id").alias("item_id"))
+        profiles = self.state.profiles.read(batch_id + 1, users)
+        played = self.state.counts.read(batch_id + 1, users).select(
+            F.col("user_id").alias("query_id"), F.col("track_id").alias("item_id")
         )
         nb = N.exact_neighbours_of_vectors(
             profiles, self.vectors, self.k,
@@ -265,6 +316,32 @@ class PlayStreamJob:
         self.state.history.write(rows, batch_id, deleted=gone)
 
 
+    def _messages(self, users: DataFrame, batch_id: int) -> None:
+        suggested = self.state.history.read(batch_id + 1, users).select("user_id", F.explode("recs").alias("r"))
+        tagged = suggested.select("user_id", "r.rank", "r.track_id").join(self.tags, "track_id", "left")
+        rows = tagged.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct(*SUGGESTED.fieldNames()))).alias("tracks"))
+        message = F.to_json(F.struct("user_id", "tracks"), {"ignoreNullFields": "false"})
+        rows = rows.withColumn("message", message)
+        gone = users.join(rows.select("user_id"), "user_id", "left_anti")
+        self.state.messages.write(rows, batch_id, deleted=gone)
+        if self.publish:
+            now = users.join(self.state.messages.read(batch_id + 1, users), "user_id", "left")
+            self.publish(now.select(F.col("user_id").cast("string").alias("key"), F.col("message").alias("value")), batch_id)
+
+
+class MessageStreamJob(PlayStreamJob):
+    """The same for micro-batches of raw messages; unreadable ones are kept apart as they came."""
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_messages(batch).persist()
+        try:
+            unreadable = parsed.where("reason is not null").select("value", "reason")
+            write_once(unreadable, f"{self.state.unreadable}/batch={int(batch_id)}")
+            super().process(parsed.where("reason is null").select("event.*"), batch_id)
+        finally:
+            parsed.unpersist()
+
+
 def run_stream(stream: DataFrame, job: PlayStreamJob, available_now: bool = True):
     """Run the stream through ``job`` with a checkpoint; with ``available_now`` the
     query processes what is there and stops."""
