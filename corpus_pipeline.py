@@ -1,8 +1,14 @@
-"""Turn a documents table into a training mix, one written stage after another."""
+"""Turn a documents table into a training mix, one written stage after another.
+
+A stage first works out its decisions as a small table of row keys, and then reads the
+documents once more to apply them. So no text is moved while the documents are scored, and
+none at all where the rejected keys are few enough to be broadcast. A row's key is a hash
+of its id and text: rows without an id, and different texts under one id, are told apart.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklens.llm.decontamination import contamination
@@ -18,39 +24,57 @@ MAX_TOXICITY = 0.7
 LANGUAGE_SHARES = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
 
 
+def _key() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    """The documents with their row key as id."""
+    return docs.select(_key().alias("doc_id"), "text")
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id is not rejected; rows without an id stay, and rows that share one go together."""
-    return docs.join(rejected.where("doc_id is not null").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents whose key is not in ``rejected (doc_id)``."""
+    keys = stored(rejected.select(F.col("doc_id").alias("_key")).distinct(), "rejected")
+    return docs.withColumn("_key", _key()).join(keys, "_key", "left_anti").select(docs.columns)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return _without(docs, toxicity(docs, read_table(spark, sf_dir, "labels")).where(F.col("score") >= MAX_TOXICITY))
+    """Leave out documents with a toxic score; null and empty texts stay."""
+    labels = read_table(spark, sf_dir, "labels")
+    keys = docs.select("doc_id", _key().alias("_key"))
+    labelled = keys.join(labels.select("doc_id", "toxic"), "doc_id").select(F.col("_key").alias("doc_id"), "toxic")
+    return _without(docs, toxicity(_texts(docs), labelled).where(F.col("score") >= MAX_TOXICITY))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Rows that repeat both id and text are reduced to one; other copies go by their id."""
-    groups = stored(exact_duplicates(docs), "exact_groups")
-    kept = _without(docs, groups.where("not kept and not doc_id <=> keep_id"))
-    repeated = groups.where("not kept and doc_id = keep_id").select("doc_id").distinct()
+    """Keep the longest original of equal texts; empty texts are equal, and of repeated rows one stays."""
+    groups = stored(exact_duplicates(_texts(docs)).where("not kept").select("doc_id", "keep_id"), "exact_copies")
+    kept = _without(docs, groups.where("doc_id != keep_id"))
+    repeated = groups.where("doc_id = keep_id").select(F.col("doc_id").alias("_key")).distinct()
     if repeated.isEmpty():
         return kept
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return _without(kept, repeated).unionByName(once.select(docs.columns))
+    once = kept.withColumn("_key", _key()).join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
+    return _without(kept, repeated.withColumnRenamed("_key", "doc_id")).unionByName(once.select(docs.columns))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    """Keep one document of each group of near copies; texts without words have no copies."""
+    return _without(docs, near_duplicates(_texts(docs)).where("not kept"))
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return _without(docs, contamination(docs, read_table(spark, sf_dir, "benchmark")).where("contaminated"))
+    """Leave out documents that hold a passage of a benchmark item."""
+    return _without(docs, contamination(_texts(docs), read_table(spark, sf_dir, "benchmark")).where("contaminated"))
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents of the mix with their ``rate`` and number of ``copies``; those that get none are left out."""
-    labelled = docs.select("doc_id", F.col("lang").alias("domain"))
-    rates = mix_to_targets(docs, labelled, LANGUAGE_SHARES).where("copies > 0").select("doc_id", "rate", "copies")
-    return docs.join(rates.dropDuplicates(["doc_id"]), "doc_id").select(*docs.columns, "rate", "copies")
+    """The documents of the mix with their ``rate`` and number of ``copies``, which replace columns of
+    these names; those that get none are left out."""
+    labelled = docs.select(_key().alias("doc_id"), F.col("lang").alias("domain"))
+    rates = mix_to_targets(_texts(docs), labelled, LANGUAGE_SHARES).where("copies > 0")
+    rates = rates.select(F.col("doc_id").alias("_key"), "rate", "copies").dropDuplicates(["_key"])
+    return docs.drop("rate", "copies").withColumn("_key", _key()).join(rates, "_key").drop("_key")
 
 
 STAGES = [
