@@ -166,3 +166,23 @@ def test_target_search_with_exclusions(spark, max_broadcast):
             rows.append((np.sqrt(max(0.0, 2 - 2 * cos)), i))
         rows.sort()
         assert [i for i, _ in lists[u]] == [i for _, i in rows[:5]]
+
+
+def test_probing_keeps_buckets_small_as_items_grow(spark):
+    """Random vectors near each other in groups: the share of pairs scored falls, the recall stays."""
+    shares = []
+    for n in (512, 8000):
+        rng = np.random.default_rng(4)
+        vectors = np.repeat(rng.standard_normal((n // 8, 12)), 8, axis=0) + 0.3 * rng.standard_normal((n, 12))
+        items = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "item_id long, ivec array<double>")
+        bits, probes, recall = P.choose_layout(items, 6, 1, 12, 5, 0.95)
+        shares.append(probes / 2**bits)
+        assert recall >= 0.95
+    assert shares[1] < shares[0] / 3
+    params = {"n_tables": 6, "n_bits": 9, "seed": 1, "dim": 12, "probes": 8}
+    index = IX.build_index(items, 6, 9, 1, 12).checkpoint()
+    queries = spark.range(0, 8000, 40).withColumnRenamed("id", "query_id")
+    exact = N.exact_neighbours(items, 5, queries, id_col="item_id", vec_col="ivec").checkpoint()
+    own = IX.recall_at_k(IX.indexed_neighbours(items, index, 5, queries), exact)
+    probed = IX.recall_at_k(IX.indexed_neighbours(items, index, 5, queries, cell_rows=16, params=params), exact)
+    assert probed > 0.9 and probed > own

@@ -6,7 +6,10 @@ bit pattern of the signs of its dot products with them, so items with equal
 vectors share every bucket. The index is a plain table (table_no, id, bucket),
 saved with a one-row parameter table beside it.
 
-Search: every (table, bucket) group is scored with NumPy cells. The bucket-size
+Search: every (table, bucket) group is scored with NumPy cells. A query can also look
+into the buckets next to its own, those across the hyperplanes it lies closest to
+(multi-probe search: Lv et al., 2007). So buckets can stay small however many items there
+are, and a query scores a bounded number of them in each. The bucket-size
 table has at most ``n_tables * 2**n_bits`` rows, so it is broadcast; a bucket larger
 than ``cell_rows`` is split into sub-blocks on both sides, so no task holds more
 than two blocks of a hot bucket. Pairs met in several tables are merged, and any
@@ -34,10 +37,13 @@ INDEX_SCHEMA = T.StructType(
     ]
 )
 
-PARAMS_SCHEMA = "n_tables int, n_bits int, seed long, dim int, n_items long, recall double, vectors long"
+PARAMS_SCHEMA = "n_tables int, n_bits int, seed long, dim int, n_items long, recall double, vectors long, probes int"
 
 
 MAX_BITS = 32
+#: Hyperplanes that probing may cross: the closest ones to the query.
+PROBED_PLANES = 6
+MAX_PROBES = 1 << PROBED_PLANES
 
 
 def hyperplanes(n_tables: int, n_bits: int, dim: int, seed: int) -> np.ndarray:
@@ -48,35 +54,57 @@ def hyperplanes(n_tables: int, n_bits: int, dim: int, seed: int) -> np.ndarray:
     return np.random.default_rng(seed).standard_normal((n_tables, MAX_BITS, dim))[:, :n_bits, :]
 
 
-def signature_bits(vectors: np.ndarray, planes: np.ndarray) -> np.ndarray:
-    """(m, n_tables, n_bits) sign bits, summed in a fixed order per row."""
+def projections(vectors: np.ndarray, planes: np.ndarray) -> np.ndarray:
+    """(m, n_tables, n_bits) dot products, summed in a fixed order per row, so a vector
+    gets the same ones whatever batch it arrives in."""
     m, d = vectors.shape
     t, b, _ = planes.shape
     flat = planes.reshape(t * b, d)
     acc = np.zeros((m, t * b))
     for j in range(d):
         acc += np.multiply.outer(vectors[:, j], flat[:, j])
-    return (acc >= 0).reshape(m, t, b)
+    return acc.reshape(m, t, b)
 
 
-def recall_by_width(q_vecs: np.ndarray, x_vecs: np.ndarray, planes: np.ndarray) -> list[float]:
-    """For (query, true neighbour) pairs, the share that meets in at least one table
-    at each bit width 1..n_bits. A true top-k neighbour that meets its query in
-    some bucket is always returned, so this is the recall of indexed search."""
-    bq, bx = signature_bits(q_vecs, planes), signature_bits(x_vecs, planes)
-    equal = bq == bx
-    out = []
+def _bucket_numbers(bits: np.ndarray) -> np.ndarray:
+    return (bits.astype(np.int64) << np.arange(bits.shape[-1], dtype=np.int64)).sum(axis=-1)
+
+
+def probed_buckets(projected: np.ndarray, probes: int) -> np.ndarray:
+    """(m, n_tables, probes) bucket numbers to look into, the vector's own first.
+
+    A bucket costs the sum of squared distances to the planes between it and the vector;
+    the cheapest ones are taken, -1 fills up where there are fewer.
+    """
+    own = _bucket_numbers(projected >= 0)
+    near = np.argsort(np.abs(projected), axis=-1, kind="stable")[..., :PROBED_PLANES]
+    crossed = (np.arange(1 << near.shape[-1])[:, None] >> np.arange(near.shape[-1])) & 1
+    cost = np.take_along_axis(projected, near, axis=-1) ** 2 @ crossed.T
+    best = np.argsort(cost, axis=-1, kind="stable")[..., :probes]
+    flips = (crossed[best] * (np.int64(1) << near.astype(np.int64))[..., None, :]).sum(axis=-1)
+    found = own[..., None] ^ flips
+    return np.pad(found, [(0, 0), (0, 0), (0, probes - found.shape[-1])], constant_values=-1)
+
+
+def recall_by_layout(
+    q_vecs: np.ndarray, x_vecs: np.ndarray, planes: np.ndarray, probes: tuple[int, ...] = (1,)
+) -> dict[tuple[int, int], float]:
+    """For (query, true neighbour) pairs, the share that meets in at least one table, for
+    each number of bits up to the planes' and of probes. A true top-k neighbour in a bucket
+    that its query looks into is always returned, so this is the recall of indexed search."""
+    pq, px = projections(q_vecs, planes), projections(x_vecs, planes)
+    out = {}
     for b in range(1, planes.shape[1] + 1):
-        meets = equal[:, :, :b].all(axis=2).any(axis=1)
-        out.append(float(meets.mean()) if len(meets) else 1.0)
+        looked = probed_buckets(pq[:, :, :b], max(probes))
+        meets = (looked == _bucket_numbers(px[:, :, :b] >= 0)[..., None]).any(axis=1)
+        for p in probes:
+            out[b, p] = float(meets[:, :p].any(axis=1).mean()) if len(meets) else 1.0
     return out
 
 
 def signatures(vectors: np.ndarray, planes: np.ndarray) -> np.ndarray:
-    """(m, n_tables) bucket numbers. Products are summed in a fixed order per row,
-    so a vector gets the same buckets whatever batch it arrives in."""
-    bits = signature_bits(vectors, planes).astype(np.int64)
-    return (bits << np.arange(planes.shape[1], dtype=np.int64)).sum(axis=2)
+    """(m, n_tables) bucket numbers."""
+    return _bucket_numbers(projections(vectors, planes) >= 0)
 
 
 def build_index(items: DataFrame, n_tables: int, n_bits: int, seed: int, dim: int) -> DataFrame:
@@ -154,8 +182,28 @@ def covers_exactly(index: DataFrame, items: DataFrame) -> bool:
 # ---------------------------------------------------------------- search
 
 
+def _probing(queries: DataFrame, params: dict) -> DataFrame:
+    """(table_no, bucket, query_id, qvec) for every bucket that each of ``queries (item_id, ivec)`` looks into."""
+    planes = hyperplanes(params["n_tables"], params["n_bits"], params["dim"], params["seed"])
+    bc = queries.sparkSession.sparkContext.broadcast(planes)
+
+    def run(batches):
+        for batch in batches:
+            for part in (batch.slice(i, 1024) for i in range(0, batch.num_rows, 1024)):
+                looked = probed_buckets(projections(N._matrix(part.column("ivec"), part.num_rows), bc.value), params["probes"])
+                row, table, nth = np.nonzero(looked >= 0)
+                at = pa.array(row)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(table.astype(np.int32)), pa.array(looked[row, table, nth]),
+                     part.column("item_id").take(at), part.column("ivec").take(at)],
+                    names=["table_no", "bucket", "query_id", "qvec"],
+                )
+
+    return queries.select("item_id", "ivec").mapInArrow(run, "table_no int, bucket long, query_id long, qvec array<double>")
+
+
 def _cells(
-    index: DataFrame, items: DataFrame, query_ids: DataFrame | None, cell_rows: int, k: int,
+    index: DataFrame, items: DataFrame, query_ids: DataFrame | None, cell_rows: int, k: int, params: dict | None,
     max_broadcast_buckets: int = 2_000_000,
 ):
     members = index.join(items, "item_id")
@@ -168,16 +216,22 @@ def _cells(
     if split.count() <= max_broadcast_buckets:
         split = F.broadcast(split)
     members = members.join(split, ["table_no", "bucket"])
-    members = members.withColumn("_blk", F.pmod(F.xxhash64("item_id"), F.col("_s")).cast("int"))
-    q = members if query_ids is None else members.join(query_ids, members["item_id"] == query_ids["query_id"], "left_semi")
+    if params and params.get("probes", 1) > 1:
+        asking = items if query_ids is None else items.join(query_ids, items["item_id"] == query_ids["query_id"], "left_semi")
+        q = _probing(asking, params).join(split, ["table_no", "bucket"])
+    else:
+        q = members if query_ids is None else members.join(query_ids, members["item_id"] == query_ids["query_id"], "left_semi")
+        q = q.withColumnsRenamed({"item_id": "query_id", "ivec": "qvec"})
     # Fresh aliases keep the two sides of this self-cogroup distinct.
     left = q.select(
-        F.col("table_no").alias("table_no"), F.col("bucket").alias("bucket"), F.col("_blk").alias("qb"),
+        F.col("table_no").alias("table_no"), F.col("bucket").alias("bucket"),
+        F.pmod(F.xxhash64("query_id"), F.col("_s")).cast("int").alias("qb"),
         F.explode(F.sequence(F.lit(0), F.col("_s") - 1)).alias("ib"),
-        F.col("item_id").alias("query_id"), F.col("ivec").alias("qvec"),
+        F.col("query_id").alias("query_id"), F.col("qvec").alias("qvec"),
     )
     right = members.select(
-        F.col("table_no").alias("table_no"), F.col("bucket").alias("bucket"), F.col("_blk").alias("ib"),
+        F.col("table_no").alias("table_no"), F.col("bucket").alias("bucket"),
+        F.pmod(F.xxhash64("item_id"), F.col("_s")).cast("int").alias("ib"),
         F.explode(F.sequence(F.lit(0), F.col("_s") - 1)).alias("qb"),
         "item_id", "ivec",
     )
@@ -191,13 +245,15 @@ def indexed_neighbours(
     k: int = 5,
     query_ids: DataFrame | None = None,
     cell_rows: int = 4096,
+    params: dict | None = None,
 ) -> DataFrame:
     """Top-k by angular distance among the candidates the index proposes.
 
     ``items``: (item_id, ivec). ``query_ids``: None for every item, or (query_id).
+    ``params`` are those of the index; without them queries look into their own buckets only.
     Returns (query_id, rank, item_id, distance).
     """
-    candidates = _cells(index, items, query_ids, cell_rows, k)
+    candidates = _cells(index, items, query_ids, cell_rows, k, params)
     merged = candidates.groupBy("query_id", "item_id").agg(F.min("distance").alias("distance"))
     top = N.rank_candidates(merged, k).checkpoint()
     n_items = items.count()
@@ -237,4 +293,5 @@ def sample_queries(items: DataFrame, n: int, seed: int) -> DataFrame:
 
 
 def default_bits(n_items: int, bucket_rows: int = 64) -> int:
-    return int(min(16, max(1, round(math.log2(max(2, n_items / bucket_rows))))))
+    """The bits that give buckets of about ``bucket_rows`` items."""
+    return int(min(MAX_BITS, max(1, round(math.log2(max(2, n_items / bucket_rows))))))

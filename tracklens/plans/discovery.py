@@ -134,9 +134,10 @@ def index_quality_report(
     )
     planes = IX.hyperplanes(n_tables, top, dim, seed)
     if pairs.num_rows:
-        recalls = IX.recall_by_width(
+        found = IX.recall_by_layout(
             N._matrix(pairs.column("qv"), pairs.num_rows), N._matrix(pairs.column("ivec"), pairs.num_rows), planes
         )
+        recalls = [found[b, 1] for b in range(1, top + 1)]
     else:
         recalls = [1.0] * top
     index = IX.build_index(items, n_tables, top, seed, dim).checkpoint()

@@ -131,12 +131,12 @@ def train_and_recommend(
     items = emb.join(ids, "oid").select(
         "item_id", F.transform("embedding", lambda v: v.cast("double")).alias("ivec")
     ).checkpoint()
-    index, _params, _reused = load_or_build(items, f"{out}/index", n_tables, None, index_seed, k)
+    index, params, _reused = load_or_build(items, f"{out}/index", n_tables, None, index_seed, k)
     queries = None
     if query_oids is not None:
         wanted = spark.createDataFrame([(o,) for o in query_oids], "oid string")
         queries = wanted.join(ids, "oid").select(F.col("item_id").alias("query_id"))
-    nb = IX.indexed_neighbours(items, index, k, queries)
+    nb = IX.indexed_neighbours(items, index, k, queries, params=params)
     q_ids = ids.select(F.col("item_id").alias("query_id"), F.col("oid").alias("query_oid"))
     n_ids = ids.select("item_id", "oid")
     tags = docs.select(F.col("_id.oid").alias("oid"), tags_struct("metadata").alias("_t"))

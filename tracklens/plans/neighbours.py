@@ -18,6 +18,7 @@ DEFAULT_TABLES = 20
 DEFAULT_SEED = 20240101
 TARGET_RECALL = 0.95
 RECALL_SAMPLE = 256
+PROBES = (1, 2, 4, 8, 16, 32, IX.MAX_PROBES)
 
 
 def _items(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
@@ -27,20 +28,21 @@ def _items(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
     ).where(F.col("ivec").isNotNull())
 
 
-def measured_recall(items: DataFrame, index: DataFrame, k: int, seed: int, sample: int = RECALL_SAMPLE) -> float:
+def measured_recall(items: DataFrame, index: DataFrame, params: dict, k: int, sample: int = RECALL_SAMPLE) -> float:
     """recall@k of indexed search against exact search on a sample of queries."""
-    queries = IX.sample_queries(items, sample, seed).checkpoint()
-    approx = IX.indexed_neighbours(items, index, k, queries)
+    queries = IX.sample_queries(items, sample, params["seed"]).checkpoint()
+    approx = IX.indexed_neighbours(items, index, k, queries, params=params)
     exact = N.exact_neighbours(
         items.withColumnRenamed("item_id", "id").withColumnRenamed("ivec", "vec"), k, queries, id_col="id", vec_col="vec"
     )
     return IX.recall_at_k(approx, exact, k)
 
 
-def choose_bits(items: DataFrame, n_tables: int, seed: int, dim: int, k: int, target_recall: float,
-                sample: int = RECALL_SAMPLE) -> tuple[int, float]:
-    """The widest buckets (most bits) whose recall@k on sampled queries reaches the
-    target, from one exact search of the sample and the signatures of its pairs."""
+def choose_layout(items: DataFrame, n_tables: int, seed: int, dim: int, k: int, target_recall: float,
+                  sample: int = RECALL_SAMPLE) -> tuple[int, int, float]:
+    """(bits, probes, recall): of the layouts whose recall@k on sampled queries reaches the
+    target, the one that scores the fewest pairs; judged from one exact search of the
+    sample and the buckets of its pairs. A bucket holds about 2**-bits of the items."""
     n_items = items.count()
     top = IX.default_bits(n_items, bucket_rows=16)
     queries = IX.sample_queries(items, sample, seed).checkpoint()
@@ -56,14 +58,14 @@ def choose_bits(items: DataFrame, n_tables: int, seed: int, dim: int, k: int, ta
     )
     planes = IX.hyperplanes(n_tables, top, dim, seed)
     if pairs.num_rows == 0:
-        return top, 1.0
+        return top, 1, 1.0
     q = N._matrix(pairs.column("qv"), pairs.num_rows)
     x = N._matrix(pairs.column("ivec"), pairs.num_rows)
-    recalls = IX.recall_by_width(q, x, planes)
-    for bits in range(top, 0, -1):
-        if recalls[bits - 1] >= target_recall:
-            return bits, recalls[bits - 1]
-    return 1, recalls[0]
+    recalls = IX.recall_by_layout(q, x, planes, PROBES)
+    good = [(probes / 2.0**bits, probes, bits) for (bits, probes), recall in recalls.items() if recall >= target_recall]
+    bits, probes = min(good)[:0:-1] if good else max(recalls, key=recalls.get)
+    recall = recalls[bits, probes]
+    return bits, probes, recall
 
 
 def build_tuned_index(
@@ -74,20 +76,17 @@ def build_tuned_index(
     k: int = 5,
     target_recall: float = TARGET_RECALL,
 ) -> tuple[DataFrame, dict]:
-    """Build an index; with ``n_bits`` None, the widest buckets that reach
-    ``target_recall`` on sampled queries. The recall is measured either way."""
+    """Build an index; with ``n_bits`` None, the layout that reaches ``target_recall`` on
+    sampled queries for the fewest scored pairs. The recall is measured either way."""
     first = items.select(F.size("ivec").alias("d")).first()
     dim = int(first["d"]) if first else 0
     n_items = items.count()
-    if n_bits is None:
-        bits, recall = choose_bits(items, n_tables, seed, dim, k, target_recall)
-    else:
-        bits = n_bits
+    bits, probes, recall = (n_bits, 1, None) if n_bits else choose_layout(items, n_tables, seed, dim, k, target_recall)
     index = IX.build_index(items, n_tables, bits, seed, dim).checkpoint()
-    if n_bits is not None:
-        recall = measured_recall(items, index, k, seed)
     params = {"n_tables": n_tables, "n_bits": bits, "seed": seed, "dim": dim, "n_items": n_items, "recall": recall,
-              "vectors": IX.vectors_fingerprint(items)}
+              "vectors": IX.vectors_fingerprint(items), "probes": probes}
+    if recall is None:
+        params["recall"] = measured_recall(items, index, params, k)
     return index, params
 
 
@@ -168,7 +167,7 @@ def similar_tracks_indexed(
     items = _track_items(spark, root)
     index_path = index_path or work_dir(spark, "track_index", fresh=False)
     index, params, reused = load_or_build(items, index_path, n_tables, n_bits, seed, k)
-    nb = IX.indexed_neighbours(items, index, k)
+    nb = IX.indexed_neighbours(items, index, k, params=params)
     out = out or work_dir(spark, "track_neighbours")
     table = nb.select("query_id", "rank", F.col("item_id").alias("track_id"), "distance")
     path = write_version(table, out)
@@ -232,7 +231,7 @@ def similar_embeddings_indexed(
     index_path = index_path or work_dir(spark, "embedding_index", fresh=False)
     index, params, reused = load_or_build(items, index_path, n_tables, n_bits, seed, k)
     write_version(recall_report(spark, params, reused), index_path.rstrip("/") + "_report")
-    nb = IX.indexed_neighbours(items, index, k)
+    nb = IX.indexed_neighbours(items, index, k, params=params)
     return nb.select("query_id", "rank", F.col("item_id").alias("vec_id"), "distance")
 
 
