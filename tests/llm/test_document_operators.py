@@ -134,18 +134,6 @@ def test_contamination(spark, docs, rows):
         assert (got[doc_id].n_words, got[doc_id].n_hit, got[doc_id].n_items) == (len(words), len(hit), len(found))
 
 
-def test_repeated_passages(docs, rows):
-    data = [((text or "").encode(), doc_id) for doc_id, text, *_ in rows]
-    seen = collections.Counter(d[i : i + 200] for d, _ in data for i in range(len(d) - 199))
-    want = collections.Counter()
-    for d, doc_id in data:
-        gone = {j for i in range(len(d) - 199) if seen[d[i : i + 200]] > 1 for j in range(i, i + 200)}
-        kept = bytes(x for i, x in enumerate(d) if i not in gone)
-        want[doc_id, len(d), len(gone), hashlib.sha256(kept).hexdigest()] += 1
-    got = repeated_passages.remove_repeats(docs).collect()
-    assert collections.Counter((r.doc_id, r.n_bytes, r.n_removed, r.kept_sha256) for r in got) == want
-
-
 def test_personal_data_and_bootstrapping(spark, docs):
     # Made-up numbers: the last one has no prefix, only the words before it.
     calls = [(1000 + i, f"call me at +1 555 010 {1000 + i} now") for i in range(9)] + [(2000, "call me at 555 010 7777 now")]

@@ -1,81 +1,274 @@
 """Remove long passages that occur more than once anywhere in the documents.
 
 A passage of ``LENGTH`` bytes belongs to the anchor it contains: the position whose next
-``ANCHOR_BYTES`` bytes hash lowest. Equal passages have equal anchors, so only passages
-around the same anchor need comparing. Passages that follow one another and share an anchor
-are one block, and most repeats are found by counting whole blocks. Only blocks whose anchor
-also occurs in a different block, as at the ends of a repeat, are compared passage by
-passage, one specimen of each block. No step looks at pairs of documents.
+``ANCHOR_BYTES`` bytes hash lowest. Equal passages have equal anchors, so only text around
+equal anchors needs comparing. Passages that follow one another and share an anchor are one
+block, and blocks that occur twice are repeats as a whole.
+
+What is left are different blocks around one anchor, as at the ends of a repeat. One copy of
+each goes, with its text, to the index of its anchor: a run-compressed Burrows-Wheeler
+transform. Such text is repetitive, so its transform has few runs. The longest match of any
+position with other text ends where that of the nearest run end before it does, so the
+matches at the run ends give all matching statistics. An anchor in very many different
+blocks, such as a common line, would make its index large; there single passages are counted.
 """
 
 from __future__ import annotations
 
 import hashlib
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracklens.llm.frames import FILTER_BITS, documents, key_filter, map_texts, passes, stored
+from tracklens.llm.frames import documents, map_texts, stored
 from tracklens.llm.tokens import _power_tables, mix, text_bytes
 
 LENGTH = 200
-ANCHOR_BYTES = 32
-#: Passage starts handled at once; blocks that this cuts are compared passage by passage.
+ANCHOR_BYTES = 64
+#: Passage starts handled at once; a block that this cuts is compared like one at the end of a repeat.
 STEP = 1 << 17
+#: An anchor in more different blocks of one batch, or in more blocks of all batches, is not indexed.
+CROWDED_BATCH, CROWDED = 32, 1000
+#: Text in one index, on average.
+INDEX_BYTES = 1 << 20
+#: Ends each stretch of indexed text; no UTF-8 text holds this byte.
+END = 0xFF
 _U = np.uint64
 _VALUES = np.random.default_rng(5).integers(1, 2**63, 256).astype(_U)
 
 
-def _hashes(sums: np.ndarray, down: np.ndarray, start: np.ndarray | slice, stop: np.ndarray | slice) -> np.ndarray:
-    return mix((sums[stop] - sums[start]) * down[start])
+class _Rolling:
+    """Hashes of any stretch of bytes, from prefix sums."""
+
+    def __init__(self, data: np.ndarray):
+        up, self.down = _power_tables(len(data) + 1)
+        self.sums = np.zeros(len(data) + 1, _U)
+        np.cumsum(_VALUES[data] * up[: len(data)], out=self.sums[1:])
+
+    def __call__(self, start: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+        return mix((self.sums[start + length] - self.sums[start]) * self.down[start])
 
 
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     """The least of each ``width`` neighbouring values."""
     done = 1
-    while 2 * done <= width:
-        values = np.minimum(values[: len(values) - done], values[done:])
-        done *= 2
-    rest = width - done
-    return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
+    while done < width:
+        step = min(done, width - done)
+        values = np.minimum(values[: len(values) - step], values[step:])
+        done += step
+    return values
 
 
-def blocks(data: np.ndarray, length: int):
-    """For one text: each block's first and last passage start, anchor hash and identity, and every passage's hash."""
+def _blocks(data: np.ndarray, length: int):
+    """For one text: each block's first passage, number of passages, anchor hash and identity."""
     gram = min(ANCHOR_BYTES, length)
     for begin in range(0, len(data) - length + 1, STEP):
         part = data[begin : begin + STEP + length - 1]
-        up, down = _power_tables(len(part) + 1)
-        sums = np.zeros(len(part) + 1, _U)
-        np.cumsum(_VALUES[part] * up[: len(part)], out=sums[1:])
-        n = len(part) - gram + 1
-        grams = _hashes(sums, down, slice(0, n), slice(gram, gram + n))
-        place = np.arange(n, dtype=_U)
-        anchor = _lowest((grams >> _U(18) << _U(18)) | place, length - gram + 1) & _U((1 << 18) - 1)
+        rolling = _Rolling(part)
+        place = np.arange(len(part) - gram + 1)
+        grams = rolling(place, gram)
+        anchor = _lowest((grams >> _U(18) << _U(18)) | place.astype(_U), length - gram + 1) & _U((1 << 18) - 1)
         anchor = anchor.astype(np.int64)
-        first = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
-        last = np.append(first[1:], len(anchor)) - 1
+        first = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
+        count = np.diff(np.append(first, len(anchor)))
         own = anchor[first]
-        whole = _hashes(sums, down, first, last + length)
-        identity = mix(whole + mix(((last - first) * 1009 + own - first).astype(_U)))
-        passages = _hashes(sums, down, slice(0, len(anchor)), slice(length, length + len(anchor)))
-        yield first + begin, last + begin, grams[own].view(np.int64), identity.view(np.int64), passages.view(np.int64)
+        identity = mix(rolling(first, length + count - 1) + mix((count * 1009 + own - first).astype(_U)))
+        yield first + begin, count, grams[own].view(np.int64), identity.view(np.int64)
+
+
+def _find_blocks(length: int):
+    """The different blocks of a batch with their number ``n``, and the places of further copies (without a block)."""
+
+    def columns(batch: pa.RecordBatch) -> list:
+        data, offsets = text_bytes(batch.column("text"))
+        found = [(np.zeros(0, np.int64),) * 5]
+        for key, a, b in zip(batch.column("doc_key").to_pylist(), offsets[:-1], offsets[1:]):
+            found += [(np.full(len(part[0]), key), *part) for part in _blocks(data[a:b], length)]
+        key, first, count, anchor, block = (np.concatenate(c) for c in zip(*found))
+        _, one, own, n = np.unique(block, return_index=True, return_inverse=True, return_counts=True)
+        copy = np.flatnonzero(one[own] != np.arange(len(block)))
+        follows = (key[copy][1:] == key[copy][:-1]) & (first[copy][1:] == (first + count)[copy][:-1])
+        opens = np.flatnonzero(np.append(True, ~follows)) if len(copy) else copy
+        joined = np.add.reduceat(count[copy], opens) if len(copy) else copy
+        _, kind, kinds = np.unique(anchor[one], return_inverse=True, return_counts=True)
+        crowded = kinds[kind] > CROWDED_BATCH
+        # One block of a crowded anchor also goes to the anchor's own place, to show that there are others.
+        marker = np.flatnonzero(crowded)[np.unique(kind[crowded], return_index=True)[1]]
+        at = one[np.append(np.arange(len(one)), marker)]
+        deal = np.append(np.where(crowded, block[one], anchor[one]), anchor[one][marker])
+        spread = key[copy][opens] + first[copy][opens]
+        none = pa.nulls(len(opens), pa.int64())
+        return [
+            np.append(key[at], key[copy][opens]),
+            np.append(first[at], first[copy][opens]),
+            np.append(count[at], joined),
+            np.append(deal, spread),
+            pa.concat_arrays([pa.array(anchor[at]), none]),
+            pa.concat_arrays([pa.array(block[at]), none]),
+            np.append(np.append(n, n[marker]), np.full(len(opens), 2)),
+            np.concatenate([crowded, crowded[marker], np.zeros(len(opens), bool)]),
+        ]
+
+    return columns
+
+
+def _contexts(length: int):
+    """The text of each wanted block; of blocks with a crowded anchor the hash of each passage instead."""
+
+    def columns(batch: pa.RecordBatch) -> list:
+        data, offsets = text_bytes(batch.column("text"))
+        wanted = batch.column("wanted")
+        text = pc.list_parent_indices(wanted).to_numpy()
+        first, count, anchor, crowded = (f.to_numpy(zero_copy_only=False) for f in wanted.flatten().flatten())
+        key = batch.column("doc_key").to_numpy()[text]
+        start = first + offsets[text]
+        whole = np.flatnonzero(~crowded)
+        contexts = [data[a:b].tobytes() for a, b in zip(start[whole], (start + count + length - 1)[whole])]
+        singles = [(np.zeros(0, np.int64),) * 3]
+        for i in np.flatnonzero(crowded):
+            at = np.arange(count[i])
+            hashes = _Rolling(data[start[i] : start[i] + count[i] + length - 1])(at, length)
+            singles.append((np.full(count[i], key[i]), first[i] + at, hashes.view(np.int64)))
+        key_1, first_1, passage = (np.concatenate(c) for c in zip(*singles))
+        return [
+            np.append(key[whole], key_1),
+            np.append(first[whole], first_1),
+            np.append(anchor[whole], passage),
+            pa.concat_arrays([pa.array(contexts, pa.binary()), pa.nulls(len(passage), pa.binary())]),
+        ]
+
+    return columns
+
+
+def suffix_order(text: np.ndarray) -> np.ndarray:
+    """The starts of all suffixes in byte order; each round doubles the bytes compared where there are ties."""
+    n, depth = len(text), 8
+    padded = np.append(text, np.zeros(depth, np.uint8)).astype(_U)
+    key = np.zeros(n, _U)
+    for i in range(depth):
+        key = key << _U(8) | padded[i : i + n]
+    order = np.argsort(key)
+    tied = np.arange(n)  # places in the order that are not settled yet
+    rank = np.zeros(n + 1, np.int64)  # 0 is the end of the text
+    key = key[order]
+    while True:
+        new = np.append(True, key[1:] != key[:-1])
+        rank[order[tied]] = tied[np.maximum.accumulate(np.where(new, np.arange(len(tied)), 0))] + 1
+        open_ = ~(new & np.append(new[1:], True))
+        tied = tied[open_]
+        if not len(tied):
+            return order
+        at = order[tied]
+        key = rank[at] * (n + 1) + rank[np.minimum(at + depth, n)]
+        by_key = np.argsort(key)
+        order[tied], key = at[by_key], key[by_key]
+        depth *= 2
 
 
-def _flat(batch: pa.RecordBatch):
-    data, offsets = text_bytes(batch.column("text"))
-    for key, a, b in zip(batch.column("doc_key").to_pylist(), offsets[:-1], offsets[1:]):
-        yield key, data[a:b]
+class RunIndex(NamedTuple):
+    """A Burrows-Wheeler transform in runs: each run's byte and length, and the text positions of
+    the suffixes at its first and last place."""
 
+    byte: np.ndarray
+    length: np.ndarray
+    head: np.ndarray
+    tail: np.ndarray
 
-def _columns(rows: list, width: int) -> list:
-    return [pa.array(np.concatenate([r[i] for r in rows]) if rows else np.zeros(0, np.int64)) for i in range(width)]
 
+def run_index(text: np.ndarray) -> RunIndex:
+    """The index of stretches of text that each end with ``END``; starts of stretches are runs of their own."""
+    order = suffix_order(text)
+    byte = text[order - 1]
+    opens = np.flatnonzero(np.append(True, (byte[1:] != byte[:-1]) | (byte[1:] == END)))
+    closes = np.append(opens[1:], len(order)) - 1
+    return RunIndex(byte[opens], closes - opens + 1, order[opens], order[closes])
 
-def _bit(doc_key: Column, first: Column) -> Column:
-    return F.pmod(doc_key.bitwiseXOR(first * 1000003), F.lit(FILTER_BITS))
+
+def long_matches(text: np.ndarray, index: RunIndex, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and size of the matches of at least ``length`` bytes at the run ends.
+
+    Neighbours inside a run are preceded by the same byte, so their match only continues one
+    that starts further left. The matches at run ends therefore cover all others.
+    """
+    rolling = _Rolling(text)
+    ends = np.flatnonzero(text == END)
+    one, other = index.tail[:-1], index.head[1:]
+    room = np.minimum(ends[np.searchsorted(ends, one)] - one, ends[np.searchsorted(ends, other)] - other)
+    fits = np.flatnonzero(room >= length)
+    fits = fits[rolling(one[fits], length) == rolling(other[fits], length)]
+    one, other, high = one[fits], other[fits], room[fits]
+    low = np.full(len(fits), length)
+    while (low < high).any():
+        middle = (low + high + 1) // 2
+        same = rolling(one, middle) == rolling(other, middle)
+        low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
+    return np.append(one, other), np.append(low, low)
+
+
+def _indexed_repeats(length: int):
+    """Passages of one index that occur twice in it, as runs of passage starts."""
+
+    def repeats(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("doc_key", "ascending"), ("first", "ascending")])
+        parts, starts, keys, firsts = [], [], [], []
+        size = end = 0
+        for key, first, context in zip(*(table.column(c).to_pylist() for c in ("doc_key", "first", "context"))):
+            if not keys or key != keys[-1] or first > end:
+                parts.append(bytes([END]))
+                size, end = size + 1, first
+                starts.append(size)
+                keys.append(key)
+                firsts.append(first)
+            parts.append(context[end - first :])  # blocks of one document overlap; each byte is indexed once
+            size, end = size + len(parts[-1]), end + len(parts[-1])
+        text = np.frombuffer(b"".join([*parts, bytes([END])]), np.uint8)
+        start, matched = long_matches(text, run_index(text), length)
+        edges = np.zeros(len(text) + 1, np.int64)
+        np.add.at(edges, start, 1)
+        np.add.at(edges, start + matched - length + 1, -1)
+        marks = np.diff(np.cumsum(edges) > 0, prepend=False, append=False).nonzero()[0]
+        opens, closes = marks[::2], marks[1::2]
+        stretch = np.searchsorted(starts, opens, "right") - 1
+        first = np.array(firsts, np.int64)[stretch] + opens - np.array(starts, np.int64)[stretch]
+        return pa.table({"doc_key": np.array(keys, np.int64)[stretch], "first": first, "count": closes - opens})
+
+    return repeats
+
+
+def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``doc_key, first, count``: runs of passages of ``docs (text, doc_key)`` that also start elsewhere."""
+    place = "doc_key bigint, first bigint"
+    schema = f"{place}, count bigint, deal bigint, anchor bigint, block bigint, n bigint, crowded boolean"
+    anchor = Window.partitionBy("deal", "anchor")
+    same = Window.partitionBy("deal", "anchor", "block")
+    blocks = (
+        map_texts(docs, _find_blocks(length), schema)
+        .withColumn("mixed", F.max("crowded").over(anchor) | (F.min("block").over(anchor) < F.max("block").over(anchor)))
+        .withColumn("crowded", F.max("crowded").over(anchor) | (F.count("*").over(anchor) > CROWDED))
+        .withColumn("repeated", F.sum("n").over(same) > 1)
+        .withColumn("wanted", F.col("mixed") & F.col("block").isNotNull() & (F.row_number().over(same.orderBy("doc_key", "first")) == 1))
+        .where("repeated or wanted")
+        .select("doc_key", "first", "count", "anchor", "crowded", "repeated", "wanted")
+    )
+    blocks = stored(blocks, "blocks")
+    wanted = blocks.where("wanted")
+    size = wanted.agg(F.sum(F.col("count") + length)).first()[0] or 0
+    wanted = wanted.groupBy("doc_key").agg(F.collect_set(F.struct("first", "count", "anchor", "crowded")).alias("wanted"))
+    compared = map_texts(docs.join(wanted, "doc_key"), _contexts(length), f"{place}, deal bigint, context binary")
+    compared = stored(compared, "block_texts")
+
+    indexes = compared.where("context is not null").withColumn("index", F.pmod("deal", F.lit(size // INDEX_BYTES + 1)))
+    spans = indexes.select("index", "doc_key", "first", "context").groupBy("index")
+    spans = spans.applyInArrow(_indexed_repeats(length), f"{place}, count bigint")
+    # Rows that repeat id and text share their places, so rows are counted here, not places.
+    passages = compared.where("context is null").select("doc_key", "first", "deal")
+    twice = passages.groupBy("deal").count().where("count > 1")
+    single = passages.join(twice, "deal", "left_semi").select("doc_key", "first", F.lit(1).cast("long").alias("count"))
+    return blocks.where("repeated").select("doc_key", "first", "count").unionByName(spans).unionByName(single)
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -88,60 +281,22 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     their long passages go. Texts shorter than ``length`` stay whole.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc_key"))
-
-    def find_blocks(batch: pa.RecordBatch) -> list:
-        rows = []
-        for key, data in _flat(batch):
-            rows += [(np.full(len(b[0]), key), *b[:4]) for b in blocks(data, length)]
-        return _columns(rows, 5)
-
-    schema = "doc_key bigint, first bigint, last bigint, anchor bigint, block bigint"
-    found = stored(map_texts(keyed, find_blocks, schema), "blocks")
-    kinds = found.groupBy("block", "anchor").agg(F.count("*").alias("n"), F.min(F.struct("doc_key", "first")).alias("specimen"))
-    kinds = stored(kinds, "block_kinds")
-    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    specimens = kinds.join(mixed, "anchor", "left_semi").select("specimen.*")
-    flags = key_filter(specimens, _bit(F.col("doc_key"), F.col("first")))
-
-    def passages(batch: pa.RecordBatch, wanted: np.ndarray | None = None) -> list:
-        """Passages of the specimens: hash, block, document and start; only ``wanted`` ones if given."""
-        rows = []
-        for key, data in _flat(batch):
-            for first, last, _, identity, hashes in blocks(data, length):
-                chosen = np.flatnonzero(passes(flags, (key ^ (first * 1000003)) & (FILTER_BITS - 1)))
-                sizes = (last - first + 1)[chosen]
-                at = np.repeat(first[chosen], sizes) + np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                own, block = hashes[at - first[0]], np.repeat(identity[chosen], sizes)
-                if wanted is not None:
-                    kept = passes(wanted, own & (FILTER_BITS - 1))
-                    own, block, at = own[kept], block[kept], at[kept]
-                rows.append((own, block, np.full(len(at), key), at))
-        return _columns(rows, 4)
-
-    # Places are looked up in a second pass over the texts, so that only repeated passages carry theirs.
-    compared = map_texts(keyed, lambda batch: passages(batch)[:2], "passage bigint, block bigint")
-    repeated = compared.groupBy("passage").agg(F.min("block").alias("low"), F.max("block").alias("high"))
-    repeated = stored(repeated.where("low < high").select("passage"), "repeated_passages")
-    wanted = key_filter(repeated, F.pmod("passage", F.lit(FILTER_BITS)))
-    places = map_texts(
-        keyed, lambda batch: passages(batch, wanted), "passage bigint, block bigint, doc_key bigint, first bigint"
-    )
-    ends = places.join(repeated, "passage", "left_semi").select("doc_key", "first", F.col("first").alias("last"))
-    whole = found.join(kinds.where("n > 1").select("block"), "block", "left_semi").select("doc_key", "first", "last")
-    covered = whole.unionByName(ends).groupBy("doc_key").agg(F.collect_list(F.struct("first", "last")).alias("covered"))
+    found = repeated_passages(keyed.select("text", "doc_key"), length)
+    covered = found.groupBy("doc_key").agg(F.collect_list(F.struct("first", "count")).alias("covered"))
 
     def summary(batch: pa.RecordBatch) -> list:
         out = []
+        data, offsets = text_bytes(batch.column("text"))
         covered = batch.column("covered")
-        for i, (_, data) in enumerate(_flat(batch)):
-            edges = np.zeros(len(data) + 1, np.int64)
+        for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:])):
+            edges = np.zeros(b - a + 1, np.int64)
             if covered[i].is_valid:
-                spans = covered[i].values
-                np.add.at(edges, spans.field("first").to_numpy(), 1)
-                np.add.at(edges, spans.field("last").to_numpy() + length, -1)
+                first, count = (f.to_numpy() for f in covered[i].values.flatten())
+                np.add.at(edges, first, 1)
+                np.add.at(edges, first + count + length - 1, -1)
             gone = np.cumsum(edges[:-1]) > 0
             runs = int(np.count_nonzero(gone[1:] & ~gone[:-1]) + (len(gone) > 0 and gone[0]))
-            out.append((len(data), int(gone.sum()), runs, hashlib.sha256(data[~gone].tobytes()).hexdigest()))
+            out.append((int(b - a), int(gone.sum()), runs, hashlib.sha256(data[a:b][~gone].tobytes()).hexdigest()))
         return [batch.column("doc_id"), *(pa.array(c) for c in zip(*out))]
 
     kind = docs.schema["doc_id"].dataType.simpleString()
