@@ -80,6 +80,14 @@ def _blocks(data: np.ndarray, length: int):
         yield first + begin, count, grams[own].view(np.int64), identity.view(np.int64)
 
 
+def _joined(key: np.ndarray, first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of passages, with those that follow one another in a document made one."""
+    if not len(key):
+        return key, first, count
+    opens = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (first[1:] != (first + count)[:-1])))
+    return key[opens], first[opens], np.add.reduceat(count, opens)
+
+
 def _find_blocks(length: int):
     """The different blocks of a batch with their number ``n``, and the places of further copies (without a block)."""
 
@@ -91,33 +99,34 @@ def _find_blocks(length: int):
         key, first, count, anchor, block = (np.concatenate(c) for c in zip(*found))
         _, one, own, n = np.unique(block, return_index=True, return_inverse=True, return_counts=True)
         copy = np.flatnonzero(one[own] != np.arange(len(block)))
-        follows = (key[copy][1:] == key[copy][:-1]) & (first[copy][1:] == (first + count)[copy][:-1])
-        opens = np.flatnonzero(np.append(True, ~follows)) if len(copy) else copy
-        joined = np.add.reduceat(count[copy], opens) if len(copy) else copy
+        key_2, first_2, count_2 = _joined(key[copy], first[copy], count[copy])
         _, kind, kinds = np.unique(anchor[one], return_inverse=True, return_counts=True)
         crowded = kinds[kind] > CROWDED_BATCH
         # One block of a crowded anchor also goes to the anchor's own place, to show that there are others.
         marker = np.flatnonzero(crowded)[np.unique(kind[crowded], return_index=True)[1]]
         at = one[np.append(np.arange(len(one)), marker)]
         deal = np.append(np.where(crowded, block[one], anchor[one]), anchor[one][marker])
-        spread = key[copy][opens] + first[copy][opens]
-        none = pa.nulls(len(opens), pa.int64())
+        none = pa.nulls(len(key_2), pa.int64())
         return [
-            np.append(key[at], key[copy][opens]),
-            np.append(first[at], first[copy][opens]),
-            np.append(count[at], joined),
-            np.append(deal, spread),
+            np.append(key[at], key_2),
+            np.append(first[at], first_2),
+            np.append(count[at], count_2),
+            np.append(deal, key_2 + first_2),
             pa.concat_arrays([pa.array(anchor[at]), none]),
             pa.concat_arrays([pa.array(block[at]), none]),
-            np.append(np.append(n, n[marker]), np.full(len(opens), 2)),
-            np.concatenate([crowded, crowded[marker], np.zeros(len(opens), bool)]),
+            np.append(np.append(n, n[marker]), np.full(len(key_2), 2)),
+            np.concatenate([crowded, crowded[marker], np.zeros(len(key_2), bool)]),
         ]
 
     return columns
 
 
 def _contexts(length: int):
-    """The text of each wanted block; of blocks with a crowded anchor the hash of each passage instead."""
+    """The text of each wanted block, dealt by its anchor.
+
+    Blocks with a crowded anchor give their different passages instead, dealt by hash, and
+    those that occur twice in the batch also as runs that need no more comparing (not dealt).
+    """
 
     def columns(batch: pa.RecordBatch) -> list:
         data, offsets = text_bytes(batch.column("text"))
@@ -134,11 +143,16 @@ def _contexts(length: int):
             hashes = _Rolling(data[start[i] : start[i] + count[i] + length - 1])(at, length)
             singles.append((np.full(count[i], key[i]), first[i] + at, hashes.view(np.int64)))
         key_1, first_1, passage = (np.concatenate(c) for c in zip(*singles))
+        _, one, own, n = np.unique(passage, return_index=True, return_inverse=True, return_counts=True)
+        again = n[own] > 1
+        key_2, first_2, count_2 = _joined(key_1[again], first_1[again], np.ones(again.sum(), np.int64))
+        deal = np.append(anchor[whole], passage[one])
         return [
-            np.append(key[whole], key_1),
-            np.append(first[whole], first_1),
-            np.append(anchor[whole], passage),
-            pa.concat_arrays([pa.array(contexts, pa.binary()), pa.nulls(len(passage), pa.binary())]),
+            np.concatenate([key[whole], key_1[one], key_2]),
+            np.concatenate([first[whole], first_1[one], first_2]),
+            np.concatenate([count[whole], np.ones(len(one), np.int64), count_2]),
+            pa.concat_arrays([pa.array(deal), pa.nulls(len(key_2), pa.int64())]),
+            pa.concat_arrays([pa.array(contexts, pa.binary()), pa.nulls(len(one) + len(key_2), pa.binary())]),
         ]
 
     return columns
@@ -258,17 +272,17 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     wanted = blocks.where("wanted")
     size = wanted.agg(F.sum(F.col("count") + length)).first()[0] or 0
     wanted = wanted.groupBy("doc_key").agg(F.collect_set(F.struct("first", "count", "anchor", "crowded")).alias("wanted"))
-    compared = map_texts(docs.join(wanted, "doc_key"), _contexts(length), f"{place}, deal bigint, context binary")
+    compared = map_texts(docs.join(wanted, "doc_key"), _contexts(length), f"{place}, count bigint, deal bigint, context binary")
     compared = stored(compared, "block_texts")
 
     indexes = compared.where("context is not null").withColumn("index", F.pmod("deal", F.lit(size // INDEX_BYTES + 1)))
     spans = indexes.select("index", "doc_key", "first", "context").groupBy("index")
     spans = spans.applyInArrow(_indexed_repeats(length), f"{place}, count bigint")
     # Rows that repeat id and text share their places, so rows are counted here, not places.
-    passages = compared.where("context is null").select("doc_key", "first", "deal")
-    twice = passages.groupBy("deal").count().where("count > 1")
-    single = passages.join(twice, "deal", "left_semi").select("doc_key", "first", F.lit(1).cast("long").alias("count"))
-    return blocks.where("repeated").select("doc_key", "first", "count").unionByName(spans).unionByName(single)
+    passages = compared.where("context is null and deal is not null")
+    twice = passages.groupBy("deal").agg(F.count("*").alias("n")).where("n > 1")
+    single = passages.join(twice, "deal", "left_semi").unionByName(compared.where("deal is null"))
+    return blocks.where("repeated").select("doc_key", "first", "count").unionByName(spans).unionByName(single.select("doc_key", "first", "count"))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
