@@ -197,7 +197,7 @@ def test_mixing_reaches_targets(docs):
 
 def test_empty_tables(spark, docs):
     none = docs.where("false")
-    labels = spark.createDataFrame([], "doc_id long, toxic int, quality int, domain string, start int, label int")
+    labels = spark.createDataFrame([], "doc_id long, text string, source string, toxic int, quality int, domain string, start int, label int")
     items = spark.createDataFrame([], "item_id long, text string")
     results = [
         exact_dedup.exact_duplicates(none),

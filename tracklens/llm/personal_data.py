@@ -34,6 +34,8 @@ CONFIDENCE = 0.8
 SPREAD = 0.5
 #: Scores have settled when a round changes none by more than this.
 SETTLED = 0.001
+#: Matches of one text that are gathered at once.
+GROUP = 256
 
 _FOUND = "array<struct<start:int,end:int,value:string,context:string>>"
 
@@ -51,9 +53,18 @@ def located(matches: Column, gaps: Column) -> Column:
         )
         return F.struct(end.alias("at"), F.concat(done["found"], F.array(found)).alias("found"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_FOUND).alias("found"))
-    located = F.aggregate(F.sequence(F.lit(0), F.size(matches) - 1), start, step, lambda done: done["found"])
-    return F.when(F.size(matches) > 0, located).otherwise(F.array().cast(_FOUND))
+    size = F.size(matches)
+    none = F.array().cast(_FOUND)
+
+    def group(done: Column, first: Column) -> Column:
+        # Adding to an array copies it, so matches are gathered in short arrays first.
+        start = F.struct(done["at"].alias("at"), none.alias("found"))
+        part = F.aggregate(F.sequence(first, F.least(first + GROUP, size) - 1), start, step)
+        return F.struct(part["at"].alias("at"), F.concat(done["found"], F.array(part["found"])).alias("found"))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_FOUND}>").alias("found"))
+    firsts = F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(GROUP))
+    return F.when(size > 0, F.aggregate(firsts, start, group, lambda done: F.flatten(done["found"]))).otherwise(none)
 
 
 def _digits(value: Column) -> Column:

@@ -57,15 +57,21 @@ def candidates(docs: DataFrame, words: list[str]) -> DataFrame:
 def scan_secrets(docs: DataFrame, findings: DataFrame, trees: int = TREES) -> DataFrame:
     """Every candidate with its probability of being a credential.
 
-    ``findings`` holds ``doc_id, start, label`` for examined candidates, 1 for real ones;
-    rows with a null are left out. One row per candidate: ``doc_id, start, end`` (code
-    points), ``value_sha256`` in place of the string itself, ``score`` and ``secret``. Null
-    and empty texts have none. With findings of fewer than two classes nothing can be
+    ``findings`` holds ``text, source, start, label`` for examined candidates, 1 for real
+    ones. Each brings the text it was found in, which need not be among ``docs``. Findings
+    without a text, start or label, or where no candidate starts, are left out; a candidate
+    examined twice keeps its highest label. One row per candidate: ``doc_id, start, end``
+    (code points), ``value_sha256`` in place of the string itself, ``score`` and ``secret``.
+    Null and empty texts have none. With findings of fewer than two classes nothing can be
     learned, and every candidate is reported with score 1. Repeated rows are all reported.
     """
-    found = stored(candidates(docs, dictionary(docs)), "secret_candidates")
-    known = findings.dropna(subset=["doc_id", "start", "label"]).groupBy("doc_id", "start").agg(F.max("label").cast("double").alias("label"))
-    train = found.join(known, ["doc_id", "start"]).orderBy(F.xxhash64("doc_id", "start")).limit(TRAINING_ROWS)
+    words = dictionary(docs)
+    found = stored(candidates(docs, words), "secret_candidates")
+    known = findings.dropna(subset=["text", "start", "label"]).groupBy("text", "source", F.col("start").cast("int").alias("start"))
+    known = known.agg(F.max("label").cast("double").alias("label")).groupBy("text", "source")
+    known = known.agg(F.map_from_entries(F.collect_list(F.struct("start", "label"))).alias("doc_id"))  # carried along as the id
+    train = candidates(known, words).withColumn("label", F.col("doc_id")[F.col("start").cast("int")]).drop("doc_id")
+    train = train.where("label is not null").orderBy(F.xxhash64("value", "near", "start")).limit(TRAINING_ROWS)
     train = stored(train, "secret_findings")
     score = F.lit(1.0)
     if train.select("label").distinct().count() > 1:
