@@ -160,7 +160,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         windows = benchmark_windows([(r.item_id, r.text) for r in own.collect()], window)
-        state = map_texts(state, _searcher(windows, last=block == blocks - 1), schema)
+        search = _searcher(windows)
+        if block < blocks - 1:
+            state = map_texts(state, search, schema)
 
     def summary(batch: pa.RecordBatch) -> list:
         n_words = batch.column("n_words").to_pylist()
@@ -182,15 +184,16 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
             pa.array(longest, pa.int64()),
         ]
 
+    # The last search and the summary share a Python worker, and so its memory.
     return map_texts(
         state,
-        summary,
+        lambda batch: summary(pa.RecordBatch.from_arrays(search(batch), batch.schema.names)),
         f"doc_id {kind}, n_words bigint, n_hit bigint, n_items bigint, items_sha256 string, "
         "contaminated boolean, longest_match bigint",
     )
 
 
-def _searcher(windows: Windows, last: bool):
+def _searcher(windows: Windows):
     def columns(batch: pa.RecordBatch) -> list:
         first, hit, pairs = find_windows(batch.column("text"), windows)
         bits, items = batch.column("hit").to_pylist(), batch.column("items").to_pylist()
@@ -201,7 +204,7 @@ def _searcher(windows: Windows, last: bool):
             items[i] = (items[i] or []) + [windows.items[item]]
         return [
             batch.column("doc_id"),
-            pa.nulls(batch.num_rows, pa.string()) if last else batch.column("text"),
+            batch.column("text"),
             pa.array(np.diff(first), pa.int64()),
             pa.array(bits, pa.binary()),
             pa.array(items, pa.list_(pa.string())),
