@@ -24,6 +24,8 @@ from tracklens.sources.tables import read_table
 WINDOW = 10
 #: Benchmark text sent to the tasks at once.
 BLOCK_BYTES = 8 << 20
+#: Document text whose suffixes are sorted at once.
+SEARCHED_BYTES = 4 << 20
 
 
 class Windows(NamedTuple):
@@ -162,7 +164,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
         windows = benchmark_windows([(r.item_id, r.text) for r in own.collect()], window)
         search = _searcher(windows)
         if block < blocks - 1:
-            state = map_texts(state, search, schema)
+            state = map_texts(state, search, schema, SEARCHED_BYTES)
 
     def summary(batch: pa.RecordBatch) -> list:
         n_words = batch.column("n_words").to_pylist()
@@ -190,6 +192,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
         lambda batch: summary(pa.RecordBatch.from_arrays(search(batch), batch.schema.names)),
         f"doc_id {kind}, n_words bigint, n_hit bigint, n_items bigint, items_sha256 string, "
         "contaminated boolean, longest_match bigint",
+        SEARCHED_BYTES,
     )
 
 

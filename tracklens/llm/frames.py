@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklens.llm.tokens import slices
+from tracklens.llm.tokens import SLICE_BYTES, slices
 from tracklens.session import prepare, work_dir
 from tracklens.sources.tables import table_path
 
@@ -18,13 +18,15 @@ def documents(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(table_path(tables, "documents"))
 
 
-def map_texts(docs: DataFrame, fn: Callable[[pa.RecordBatch], list], schema: str) -> DataFrame:
-    """Apply ``fn`` to row ranges of a few MB of text; it returns the output columns in schema order."""
+def map_texts(
+    docs: DataFrame, fn: Callable[[pa.RecordBatch], list], schema: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
+    """Apply ``fn`` to row ranges of about ``slice_bytes`` of text; it returns the output columns in schema order."""
     prepare(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size=slice_bytes):
                 columns = [c if isinstance(c, pa.Array) else pa.array(c) for c in fn(part)]
                 yield pa.RecordBatch.from_arrays(columns, [f"c{i}" for i in range(len(columns))])
 

@@ -35,6 +35,8 @@ COMMON_WORDS = 1 << 19
 #: Words with fewer uses in training text have no vectors of their own.
 LEAST_USES = 5
 GROUPS = 16
+#: Text bytes scored at once; the words' gains take most of a task's memory.
+SCORED_BYTES = 2 << 20
 WORD_DIMENSIONS = 8
 #: Uses of each context that the classes' overall shares stand for, beside the counted ones.
 PRIOR_USES = 30
@@ -364,7 +366,7 @@ def score_texts(docs: DataFrame, training: DataFrame, classes: int = CLASSES, di
         "others array<struct<word:bigint,b:int,a:int>>"
     )
     rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
-    rows = stored(map_texts(rows, common_part, schema), "common_scores")
+    rows = stored(map_texts(rows, common_part, schema, SCORED_BYTES), "common_scores")
     beside = F.coalesce(F.get("before", "b") + F.get("after", "a"), F.lit(0.0))
     others = (
         rows.select("row", F.inline("others"))
