@@ -23,12 +23,12 @@ def catalog_labels(spark: SparkSession, root: str) -> DataFrame:
     return C.catalog_labels(_catalog(spark, root))
 
 
-_GROUP_SQL = "CASE WHEN artist IS NULL OR artist = '' THEN 'Unknown Artist' ELSE artist END"
-_LABEL_SQL = "coalesce(title, 'null') || ' - ' || coalesce(album, 'null') || ' - ' || coalesce(duration, 'null')"
-_URL_SQL = "'static/mp3/' || coalesce(file, 'null')"
+GROUP_SQL = "CASE WHEN artist IS NULL OR artist = '' THEN 'Unknown Artist' ELSE artist END"
+LABEL_SQL = "coalesce(title, 'null') || ' - ' || coalesce(album, 'null') || ' - ' || coalesce(duration, 'null')"
+URL_SQL = "'static/mp3/' || coalesce(file, 'null')"
 
 CATALOG_LABELS_SQL = f"""
-SELECT track_id, {_GROUP_SQL} AS artist_group, {_LABEL_SQL} AS label, {_URL_SQL} AS url FROM track_catalog
+SELECT track_id, {GROUP_SQL} AS artist_group, {LABEL_SQL} AS label, {URL_SQL} AS url FROM track_catalog
 """
 
 
@@ -40,7 +40,7 @@ def group_by_artist(spark: SparkSession, root: str) -> DataFrame:
 
 GROUPED_CTE = f"""
 grouped AS (
-    SELECT {_GROUP_SQL} AS artist_group, track_id, title, album, duration, file FROM track_catalog
+    SELECT {GROUP_SQL} AS artist_group, track_id, title, album, duration, file FROM track_catalog
 ),
 positioned AS (
     SELECT artist_group,
@@ -62,7 +62,7 @@ def artist_catalog_page(spark: SparkSession, root: str) -> DataFrame:
 ARTIST_CATALOG_PAGE_SQL = f"""
 WITH {GROUPED_CTE}
 SELECT artist_group, CAST(count(*) AS INTEGER) AS n_songs,
-       list({{'position': position, 'track_id': track_id, 'label': {_LABEL_SQL}, 'url': {_URL_SQL}}}
+       list({{'position': position, 'track_id': track_id, 'label': {LABEL_SQL}, 'url': {URL_SQL}}}
             ORDER BY position) AS songs
 FROM positioned GROUP BY artist_group
 """
