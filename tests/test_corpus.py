@@ -27,7 +27,8 @@ def test_nearest_files_and_their_own_tags(spark, sf0001, store, result):
     x = np.array([d.features for d in docs])
     deviation = x.std(axis=0, ddof=1)
     x = np.where(deviation > 0, x / np.where(deviation > 0, deviation, 1), 0)
-    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    length = np.linalg.norm(x, axis=1, keepdims=True)
+    unit = x / np.where(length > 0, length, 1)  # an all-zero vector has cosine 0 with every other
     distance = np.sqrt(np.maximum(0, 2 - 2 * unit @ unit.T))
     paths = ["file:" + d.file_name for d in docs]
     tags = {r.path: (r.title, r.artist, r.album, r.genre) for r in audio.extract_tags(spark, sf0001).collect()}
