@@ -6,7 +6,8 @@ import re
 
 import pytest
 
-from tracklens.llm.spelling import spelling_variants
+from tracklens.llm.frames import stored
+from tracklens.llm.spelling import near_words, spelling_variants
 
 
 def near(a, b):
@@ -64,3 +65,10 @@ def test_variants_equal_brute_force(spark, texts):
 def test_short_words_and_empty_tables(spark, texts):
     assert found(spark, texts[:300], min_length=2, min_count=1, min_ratio=2) == brute_force(texts[:300], 2, 1, 2)
     assert found(spark, []) == []
+
+
+def test_signatures_are_never_broadcast(spark, capsys):
+    """A stored word list is small, but its signatures are many times larger."""
+    near_words(stored(spark.createDataFrame([("letters", 9), ("lettres", 5)], "word string, n bigint"), "few_words")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -6,6 +6,9 @@ the places dealt into ``PARTS`` parts, two such words therefore agree in all but
 so they share a signature for some choice of the other parts. The change also leaves either
 the front or the back half of a word alone, and that half is part of the signature. Words
 that share a signature are joined and verified.
+
+All joins ask for a merge of both sides. A stored word list is small on disk, but a word has
+up to 24 signatures, so broadcasting them could fill the driver's memory.
 """
 
 from __future__ import annotations
@@ -90,7 +93,7 @@ def near_words(words: DataFrame) -> DataFrame:
     signed = words.select("word", "n").mapInArrow(sign, "half string, letters bigint, word string, n bigint")
     a = signed.withColumnsRenamed({"word": "a", "n": "n_a"})
     b = signed.withColumnsRenamed({"word": "b", "n": "n_b"})
-    return a.join(b, ["half", "letters"]).where("a < b and levenshtein(a, b, 1) = 1").select("a", "n_a", "b", "n_b").distinct()
+    return a.join(b.hint("merge"), ["half", "letters"]).where("a < b and levenshtein(a, b, 1) = 1").select("a", "n_a", "b", "n_b").distinct()
 
 
 def _roots(forms: DataFrame) -> DataFrame:
@@ -98,7 +101,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     steps = stored(forms.select("word", F.col("form").alias("root")), "spelling_roots")
     while True:
         further = steps.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        steps = stored(steps.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), "next"), "spelling_roots")
+        steps = stored(steps.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), "next"), "spelling_roots")
         if steps.where("next is not null").isEmpty():
             return steps.select("word", "root")
         steps = steps.drop("next")
@@ -122,7 +125,7 @@ def spelling_variants(
     both = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("word"), F.col("n_b").alias("n"), F.col("b").alias("near")),
                                           F.struct(F.col("b").alias("word"), F.col("n_a").alias("n"), F.col("a").alias("near")))))
     best = both.select("col.*").groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct(-F.col("n"), "near")).alias("best"))
-    near = words.join(best, "word", "left").select("*", (-F.col("best.col1")).alias("best_n"))
+    near = words.join(best.hint("merge"), "word", "left").select("*", (-F.col("best.col1")).alias("best_n"))
     follows = F.col("best_n") >= min_ratio * F.col("n")
     found = near.select(
         "word",
@@ -133,4 +136,4 @@ def spelling_variants(
     )
     found = stored(found, "spelling_forms")
     roots = _roots(found.where("form is not null"))
-    return found.join(roots, "word", "left").withColumn("root", F.coalesce("root", "word"))
+    return found.join(roots.hint("merge"), "word", "left").withColumn("root", F.coalesce("root", "word"))
