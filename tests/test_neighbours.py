@@ -1,4 +1,7 @@
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -186,3 +189,17 @@ def test_probing_keeps_buckets_small_as_items_grow(spark):
     own = IX.recall_at_k(IX.indexed_neighbours(items, index, 5, queries), exact)
     probed = IX.recall_at_k(IX.indexed_neighbours(items, index, 5, queries, cell_rows=16, params=params), exact)
     assert probed > 0.9 and probed > own
+
+
+def test_a_block_of_targets_is_scored_in_bounded_memory():
+    rng = np.random.default_rng(8)
+    ids, vectors = np.arange(4096), rng.normal(size=(4096, 22))
+    left_out = pa.array([[i, i + 1] for i in range(4096)], pa.list_(pa.int64()))
+    targets = pa.table({"query_id": ids, "qvec": pa.array(list(vectors)), "left_out": left_out})
+    tracemalloc.start()
+    parts = list(N._target_top_k(targets, ids, vectors, 5))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 64e6  # all distances of the block would take 134 MB
+    queries, items, _distances = (np.concatenate(column) for column in zip(*parts))
+    assert len(queries) == 5 * 4096 and not np.isin(items - queries, [0, 1]).any()

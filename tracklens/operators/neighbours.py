@@ -20,6 +20,7 @@ sub-blocks, so a hot bucket never lands in one task.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,8 @@ CANDIDATE_SCHEMA = T.StructType(
 
 #: More than rounding can change a distance by, even near 0.
 NEAR_TIE = 1e-6
+#: Distances that a task holds at once (8 MB).
+DISTANCES = 1 << 20
 
 
 # ---------------------------------------------------------------- numpy kernels
@@ -59,48 +62,47 @@ def _unit_rows(m: np.ndarray) -> np.ndarray:
     return m / safe[:, None], norms
 
 
-def angular_matrix(q: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """Angular distances between the rows of ``q`` and the rows of ``x``."""
-    qu, qn = _unit_rows(q)
-    xu, xn = _unit_rows(x)
-    cos = qu @ xu.T
-    cos[qn == 0, :] = 0.0
-    cos[:, xn == 0] = 0.0
-    return np.sqrt(np.maximum(0.0, 2.0 - 2.0 * cos))
+def nearest(q_vecs: np.ndarray, x_unit: np.ndarray, k: int, left_out: Callable) -> tuple[np.ndarray, ...]:
+    """The k items nearest each row of ``q_vecs`` by (distance, position), as three aligned
+    arrays: row of the query, position of the item, distance.
 
-
-def cell_top_k(q_ids, q_vecs, x_ids, x_vecs, k: int, chunk: int = 1024):
+    ``x_unit`` holds the items' unit vectors; all-zero ones stay zero, so their cosine is 0.
+    ``left_out(start, stop)`` gives the (rows counted from ``start``, item positions) of pairs to
+    leave out. Only ``DISTANCES`` pairs are held at once, however many queries and items there are.
+    """
+    q_unit, _ = _unit_rows(q_vecs)
+    step = max(1, DISTANCES // len(x_unit))
+    k = min(k, len(x_unit))
+    found = []
+    for start in range(0, len(q_unit), step):
+        q = q_unit[start : start + step]
+        minus_cos = -q @ x_unit.T
+        minus_cos[left_out(start, start + len(q))] = np.inf
+        kth = np.sqrt(np.maximum(0.0, 2.0 + 2.0 * np.partition(minus_cos, k - 1, axis=1)[:, k - 1]))
+        # A matrix product may round equal vectors differently, so everything near
+        # the cut is measured again, each pair summed in the same order.
+        limit = (kth + NEAR_TIE) ** 2 / 2.0 - 1.0
+        row, item = np.nonzero((minus_cos <= limit[:, None]) & np.isfinite(minus_cos))
+        cos = [(x_unit[item[i : i + 8192]] * q[row[i : i + 8192]]).sum(axis=1) for i in range(0, len(row), 8192)]
+        exact = np.sqrt(np.maximum(0.0, 2.0 - 2.0 * np.concatenate([np.zeros(0), *cos])))
+        order = np.lexsort([exact, row])  # stable, so positions stay in order
+        row, item, exact = row[order], item[order], exact[order]
+        best = np.arange(len(row)) - np.searchsorted(row, row) < k
+        found.append((row[best] + start, item[best], exact[best]))
+    return tuple(np.concatenate(c) for c in zip(*found))
+
+
+def cell_top_k(q_ids, q_vecs, x_ids, x_vecs, k: int):
     """Top k items per query by (distance, item id), never the query's own id.
 
     Returns three aligned arrays (query ids, item ids, distances).
     """
-    out_q, out_x, out_d = [], [], []
     if len(q_ids) == 0 or len(x_ids) == 0:
         return np.array([], np.int64), np.array([], np.int64), np.array([], np.float64)
-    x_unit, x_norm = _unit_rows(x_vecs)
-    for start in range(0, len(q_ids), chunk):
-        qi = q_ids[start : start + chunk]
-        d = angular_matrix(q_vecs[start : start + chunk], x_vecs)
-        d[qi[:, None] == x_ids[None, :]] = np.inf
-        kk = min(k, d.shape[1])
-        if kk == 0:
-            continue
-        q_unit, q_norm = _unit_rows(q_vecs[start : start + chunk])
-        kth = np.partition(d, kk - 1, axis=1)[:, kk - 1]
-        for r in range(d.shape[0]):
-            # A matrix product may round equal vectors differently, so everything near
-            # the cut is measured again, each pair summed in the same order.
-            near = np.nonzero((d[r] <= kth[r] + NEAR_TIE) & np.isfinite(d[r]))[0]
-            cos = (x_unit[near] * q_unit[r]).sum(axis=1)
-            cos[(x_norm[near] == 0) | (q_norm[r] == 0)] = 0.0
-            exact = np.sqrt(np.maximum(0.0, 2.0 - 2.0 * cos))
-            best = np.lexsort([x_ids[near], exact])[:kk]
-            out_q.append(np.full(len(best), qi[r], np.int64))
-            out_x.append(x_ids[near[best]])
-            out_d.append(exact[best])
-    if not out_q:
-        return np.array([], np.int64), np.array([], np.int64), np.array([], np.float64)
-    return np.concatenate(out_q), np.concatenate(out_x), np.concatenate(out_d)
+    order = np.argsort(x_ids, kind="stable")
+    x_ids, (x_unit, _) = x_ids[order], _unit_rows(x_vecs[order])
+    row, item, distance = nearest(q_vecs, x_unit, k, lambda i, j: np.nonzero(q_ids[i:j, None] == x_ids))
+    return q_ids[row], x_ids[item], distance
 
 
 def _candidates_table(qs, xs, ds) -> pa.Table:
@@ -278,24 +280,26 @@ def exact_neighbours_of_vectors(
     return rank_candidates(candidates, k)
 
 
-def _target_top_k(queries: pa.Table | pa.RecordBatch, x_ids: np.ndarray, x_vecs: np.ndarray, k: int):
-    """The k nearest items of each row of ``queries (query_id, qvec, left_out)``, without
-    those left out; targets are not items, so there is no self-exclusion."""
-    n = queries.num_rows
-    q_ids = queries.column("query_id").to_numpy().astype(np.int64)
-    d = angular_matrix(_matrix(queries.column("qvec"), n), x_vecs)
+def _target_top_k(queries: pa.Table | pa.RecordBatch, x_ids: np.ndarray, x_vecs: np.ndarray, k: int) -> Iterator[tuple]:
+    """The k nearest items of the rows of ``queries (query_id, qvec, left_out)``, without
+    those left out, a part of the queries at a time; targets are not items, so there is no
+    self-exclusion."""
     order = np.argsort(x_ids, kind="stable")
-    x_ids, d = x_ids[order], d[:, order]
-    left_out = queries.column("left_out")
-    left_out = left_out.combine_chunks() if isinstance(left_out, pa.ChunkedArray) else left_out
-    row, item = pc.list_parent_indices(left_out).to_numpy(), left_out.flatten().to_numpy(zero_copy_only=False)
-    at = np.minimum(np.searchsorted(x_ids, item), len(x_ids) - 1)
-    here = x_ids[at] == item
-    d[row[here], at[here]] = np.inf
-    idx = np.argsort(d, axis=1, kind="stable")[:, :k]
-    best = np.take_along_axis(d, idx, axis=1)
-    keep = np.isfinite(best)
-    return np.broadcast_to(q_ids[:, None], idx.shape)[keep], x_ids[idx][keep], best[keep]
+    x_ids, x_unit = x_ids[order], _unit_rows(x_vecs[order])[0]
+    for part in (queries.slice(i, 1024) for i in range(0, queries.num_rows, 1024)):
+        left_out = part.column("left_out")
+        left_out = left_out.combine_chunks() if isinstance(left_out, pa.ChunkedArray) else left_out
+        row, item = pc.list_parent_indices(left_out).to_numpy(), left_out.flatten().to_numpy(zero_copy_only=False)
+        at = np.minimum(np.searchsorted(x_ids, item), len(x_ids) - 1)
+        here = x_ids[at] == item
+        row, at = row[here], at[here]
+
+        def hidden(start, stop):
+            i, j = np.searchsorted(row, [start, stop])
+            return row[i:j] - start, at[i:j]
+
+        found, item, distance = nearest(_matrix(part.column("qvec"), part.num_rows), x_unit, k, hidden)
+        yield part.column("query_id").to_numpy().astype(np.int64)[found], x_ids[item], distance
 
 
 def _broadcast_exact_targets(items: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -308,8 +312,7 @@ def _broadcast_exact_targets(items: DataFrame, queries: DataFrame, k: int) -> Da
                 continue
             x_ids = batch.column("item_id").to_numpy(zero_copy_only=False).astype(np.int64)
             x_vecs = _matrix(batch.column("ivec"), m)
-            for start in range(0, bc.value.num_rows, 1024):
-                qs, xs, ds = _target_top_k(bc.value.slice(start, 1024), x_ids, x_vecs, k)
+            for qs, xs, ds in _target_top_k(bc.value, x_ids, x_vecs, k):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(qs, pa.int64()), pa.array(xs, pa.int64()), pa.array(ds, pa.float64())],
                     names=["query_id", "item_id", "distance"],
@@ -338,6 +341,7 @@ def _blocked_targets(items, queries, n_items, n_queries, block_rows, k):
         if left.num_rows == 0 or right.num_rows == 0:
             return _candidates_table([], [], [])
         x_ids = right.column("item_id").to_numpy().astype(np.int64)
-        return _candidates_table(*_target_top_k(left, x_ids, _matrix(right.column("ivec"), right.num_rows), k))
+        found = _target_top_k(left, x_ids, _matrix(right.column("ivec"), right.num_rows), k)
+        return pa.concat_tables(_candidates_table(*part) for part in found)
 
     return q.groupBy("qb", "ib").cogroup(x.groupBy("qb", "ib")).applyInArrow(score, CANDIDATE_SCHEMA)
