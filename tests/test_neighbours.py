@@ -191,6 +191,33 @@ def test_probing_keeps_buckets_small_as_items_grow(spark):
     assert probed > 0.9 and probed > own
 
 
+@pytest.fixture
+def many_partitions(spark):
+    """Shuffles that keep all their partitions, as those of large tables do."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_blocks_meet_in_every_partition(spark, many_partitions):
+    vectors = np.random.default_rng(3).normal(size=(200, 6))
+    items = _items(spark, vectors)
+    found = N.exact_neighbours(items, 5, id_col="id", vec_col="vec", max_broadcast_queries=0, block_rows=40)
+    want = _brute(vectors, range(200), 5)
+    assert {q: [i for i, _ in rows] for q, rows in _as_lists(found).items()} == {q: [i for i, _ in rows] for q, rows in want.items()}
+
+
+def test_targets_meet_every_block_of_items(spark, many_partitions):
+    vectors = np.random.default_rng(3).normal(size=(200, 6))
+    items = _items(spark, vectors)
+    found = N.exact_neighbours_of_vectors(
+        items, items, 5, target_id="id", target_vec="vec", item_id="id", item_vec="vec",
+        exclude=items.select(F.col("id").alias("query_id"), F.col("id").alias("item_id")), block_rows=40, max_broadcast_queries=0,
+    )
+    want = _brute(vectors, range(200), 5)
+    assert {q: [i for i, _ in rows] for q, rows in _as_lists(found).items()} == {q: [i for i, _ in rows] for q, rows in want.items()}
+
+
 def test_a_block_of_targets_is_scored_in_bounded_memory():
     rng = np.random.default_rng(8)
     ids, vectors = np.arange(4096), rng.normal(size=(4096, 22))

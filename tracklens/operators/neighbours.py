@@ -25,7 +25,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -182,6 +182,12 @@ def _cell_udf(k: int):
     return score
 
 
+def _block(key: str | Column, blocks: int) -> Column:
+    """A key's block, as an integer like those in a sequence: the two sides of a cogroup meet
+    only where their keys have the same type, as a long hashes to another partition."""
+    return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
+
+
 def _blocked_exact(items: DataFrame, queries: DataFrame, k: int, n_items: int, n_queries: int, block_rows: int) -> DataFrame:
     """Many queries: cogroup (query block, item block) cells."""
     bi = max(1, math.ceil(n_items / block_rows))
@@ -189,13 +195,13 @@ def _blocked_exact(items: DataFrame, queries: DataFrame, k: int, n_items: int, n
     q = queries.select(
         "query_id",
         "qvec",
-        F.pmod(F.xxhash64("query_id"), F.lit(bq)).alias("qb"),
+        _block("query_id", bq).alias("qb"),
         F.explode(F.sequence(F.lit(0), F.lit(bi - 1))).alias("ib"),
     )
     x = items.select(
         "item_id",
         "ivec",
-        F.pmod(F.xxhash64("item_id"), F.lit(bi)).alias("ib"),
+        _block("item_id", bi).alias("ib"),
         F.explode(F.sequence(F.lit(0), F.lit(bq - 1))).alias("qb"),
     )
     return q.groupBy("qb", "ib").cogroup(x.groupBy("qb", "ib")).applyInArrow(_cell_udf(k), CANDIDATE_SCHEMA)
@@ -326,14 +332,14 @@ def _blocked_targets(items, queries, n_items, n_queries, block_rows, k):
     bq = max(1, math.ceil(n_queries / block_rows))
     q = queries.select(
         "query_id", "qvec", "left_out",
-        F.pmod(F.xxhash64("query_id"), F.lit(bq)).alias("qb"),
+        _block("query_id", bq).alias("qb"),
         F.explode(F.sequence(F.lit(0), F.lit(bi - 1))).alias("ib"),
     )
     # Each block of items gets only the exclusions that lie in it.
-    q = q.withColumn("left_out", F.filter("left_out", lambda i: F.pmod(F.xxhash64(i), F.lit(bi)) == F.col("ib")))
+    q = q.withColumn("left_out", F.filter("left_out", lambda i: _block(i, bi) == F.col("ib")))
     x = items.select(
         "item_id", "ivec",
-        F.pmod(F.xxhash64("item_id"), F.lit(bi)).alias("ib"),
+        _block("item_id", bi).alias("ib"),
         F.explode(F.sequence(F.lit(0), F.lit(bq - 1))).alias("qb"),
     )
 
