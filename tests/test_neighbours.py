@@ -230,3 +230,11 @@ def test_a_block_of_targets_is_scored_in_bounded_memory():
     assert peak < 64e6  # all distances of the block would take 134 MB
     queries, items, _distances = (np.concatenate(column) for column in zip(*parts))
     assert len(queries) == 5 * 4096 and not np.isin(items - queries, [0, 1]).any()
+
+
+def test_vectors_are_sent_around_few_times_and_as_they_came(spark):
+    """Each vector is sent once for every block of the other side."""
+    assert N._block_count(600_000, 64, None) < 20
+    assert N._block_count(600_000, 768, None) * N.BLOCK_VALUES >= 600_000 * 768
+    rows = spark.createDataFrame([(1, [0.5, 2.0])], "id long, vec array<float>")
+    assert rows.select(N.vectors(rows, "vec").alias("vec")).schema["vec"].dataType.simpleString() == "array<float>"

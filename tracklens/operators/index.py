@@ -11,7 +11,7 @@ into the buckets next to its own, those across the hyperplanes it lies closest t
 (multi-probe search: Lv et al., 2007). So buckets can stay small however many items there
 are, and a query scores a bounded number of them in each. The bucket-size
 table has at most ``n_tables * 2**n_bits`` rows, so it is broadcast; a bucket larger
-than ``cell_rows`` is split into sub-blocks on both sides, so no task holds more
+than a block is split into sub-blocks on both sides, so no task holds more
 than two blocks of a hot bucket. Pairs met in several tables are merged, and any
 query left with fewer than k candidates is answered by exact search.
 """
@@ -163,7 +163,7 @@ def load_index(spark: SparkSession, path: str) -> DataFrame:
 
 def vectors_fingerprint(items: DataFrame) -> int:
     """A number that changes with any item's id or vector, whatever the order of rows."""
-    total = items.agg(F.sum(F.xxhash64("item_id", "ivec").cast("decimal(38,0)"))).first()[0]
+    total = items.agg(F.sum(F.xxhash64("item_id", F.col("ivec").cast("array<double>")).cast("decimal(38,0)"))).first()[0]
     return int(total or 0) % 2**62
 
 
@@ -186,6 +186,7 @@ def _probing(queries: DataFrame, params: dict) -> DataFrame:
     """(table_no, bucket, query_id, qvec) for every bucket that each of ``queries (item_id, ivec)`` looks into."""
     planes = hyperplanes(params["n_tables"], params["n_bits"], params["dim"], params["seed"])
     bc = queries.sparkSession.sparkContext.broadcast(planes)
+    kind = queries.schema["ivec"].dataType.simpleString()
 
     def run(batches):
         for batch in batches:
@@ -199,13 +200,16 @@ def _probing(queries: DataFrame, params: dict) -> DataFrame:
                     names=["table_no", "bucket", "query_id", "qvec"],
                 )
 
-    return queries.select("item_id", "ivec").mapInArrow(run, "table_no int, bucket long, query_id long, qvec array<double>")
+    return queries.select("item_id", "ivec").mapInArrow(run, f"table_no int, bucket long, query_id long, qvec {kind}")
 
 
 def _cells(
-    index: DataFrame, items: DataFrame, query_ids: DataFrame | None, cell_rows: int, k: int, params: dict | None,
+    index: DataFrame, items: DataFrame, query_ids: DataFrame | None, cell_rows: int | None, k: int, params: dict | None,
     max_broadcast_buckets: int = 2_000_000,
 ):
+    if not cell_rows:
+        first = items.select(F.size("ivec")).first()
+        cell_rows = N.rows_per_block(first[0] if first else 1)
     members = index.join(items, "item_id")
     sizes = index.groupBy("table_no", "bucket").agg(F.count(F.lit(1)).alias("_size"))
     split = sizes.select(
@@ -244,12 +248,13 @@ def indexed_neighbours(
     index: DataFrame,
     k: int = 5,
     query_ids: DataFrame | None = None,
-    cell_rows: int = 4096,
+    cell_rows: int | None = None,
     params: dict | None = None,
 ) -> DataFrame:
     """Top-k by angular distance among the candidates the index proposes.
 
     ``items``: (item_id, ivec). ``query_ids``: None for every item, or (query_id).
+    A bucket of more than ``cell_rows`` (by default what a task can hold) is split.
     ``params`` are those of the index; without them queries look into their own buckets only.
     Returns (query_id, rank, item_id, distance).
     """

@@ -8,9 +8,10 @@ Two exact strategies, chosen by a counted size:
 * few queries: the query matrix (its size checked against ``max_broadcast_queries``)
   travels with the task closure into an Arrow map over the items; every partition
   keeps only its k best per query, and a group-limited window merges them.
-* many queries: queries and items are hashed into blocks of at most ``block_rows``
-  rows; every (query block, item block) cell is a cogroup scored with one matrix
-  product, emitting k rows per query. No pair is ever materialised as a row.
+* many queries: queries and items are hashed into blocks; every (query block, item
+  block) cell is a cogroup scored with matrix products, emitting k rows per query. No
+  pair is ever materialised as a row. Each vector is sent once for every block of the
+  other side, so blocks are as large as a task can hold.
 
 The indexed search (random-hyperplane signatures, one hash table per "tree") reuses
 the cell scoring inside buckets; buckets larger than ``block_rows`` are split into
@@ -42,6 +43,9 @@ CANDIDATE_SCHEMA = T.StructType(
 NEAR_TIE = 1e-6
 #: Distances that a task holds at once (8 MB).
 DISTANCES = 1 << 20
+#: Vectors in a block, and numbers in them, at most.
+BLOCK_ROWS = 1 << 15
+BLOCK_VALUES = 1 << 21
 
 
 # ---------------------------------------------------------------- numpy kernels
@@ -118,10 +122,29 @@ def _candidates_table(qs, xs, ds) -> pa.Table:
 # ---------------------------------------------------------------- Spark plans
 
 
+def vectors(df: DataFrame, vec_col: str) -> Column:
+    """A vector column as doubles; floats stay as they are until they are scored, as double
+    the bytes would be sent around."""
+    if isinstance(df.schema[vec_col].dataType.elementType, T.FloatType):
+        return F.col(vec_col)
+    return F.transform(F.col(vec_col), lambda v: v.cast("double"))
+
+
+def rows_per_block(dim: int) -> int:
+    return max(1, min(BLOCK_ROWS, BLOCK_VALUES // max(1, dim)))
+
+
+def _block_count(rows: int, dim: int, block_rows: int | None) -> int:
+    """Into how many blocks to deal vectors: a few even where one would hold them, to use many tasks."""
+    if block_rows:
+        return max(1, math.ceil(rows / block_rows))
+    return max(1, math.ceil(rows / rows_per_block(dim)), min(8, math.ceil(rows / 4096)))
+
+
 def _prepare(df: DataFrame, id_col: str, vec_col: str, id_name: str, vec_name: str) -> DataFrame:
     return df.select(
         F.col(id_col).cast("long").alias(id_name),
-        F.transform(F.col(vec_col), lambda v: v.cast("double")).alias(vec_name),
+        vectors(df, vec_col).alias(vec_name),
     ).where(F.col(vec_name).isNotNull() & F.col(id_name).isNotNull())
 
 
@@ -188,10 +211,10 @@ def _block(key: str | Column, blocks: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
 
 
-def _blocked_exact(items: DataFrame, queries: DataFrame, k: int, n_items: int, n_queries: int, block_rows: int) -> DataFrame:
+def _blocked_exact(items: DataFrame, queries: DataFrame, k: int, n_queries: int, block_rows: int | None) -> DataFrame:
     """Many queries: cogroup (query block, item block) cells."""
-    bi = max(1, math.ceil(n_items / block_rows))
-    bq = max(1, math.ceil(n_queries / block_rows))
+    n_items, dim = items.agg(F.count("*"), F.max(F.size("ivec"))).first()
+    bi, bq = _block_count(n_items, dim or 1, block_rows), _block_count(n_queries, dim or 1, block_rows)
     q = queries.select(
         "query_id",
         "qvec",
@@ -215,7 +238,7 @@ def exact_neighbours(
     id_col: str = "track_id",
     vec_col: str = "vector",
     max_broadcast_queries: int = 20000,
-    block_rows: int = 4096,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Exact top-k neighbours of every query among all items.
 
@@ -240,8 +263,7 @@ def exact_neighbours(
     if n_queries <= max_broadcast_queries:
         candidates = _broadcast_exact(x, q, k)
     else:
-        n_items = x.count()
-        candidates = _blocked_exact(x, q, k, n_items, n_queries, block_rows)
+        candidates = _blocked_exact(x, q, k, n_queries, block_rows)
     return rank_candidates(candidates, k)
 
 

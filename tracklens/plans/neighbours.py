@@ -24,7 +24,7 @@ PROBES = (1, 2, 4, 8, 16, 32, IX.MAX_PROBES)
 def _items(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
     return df.select(
         F.col(id_col).cast("long").alias("item_id"),
-        F.transform(F.col(vec_col), lambda v: v.cast("double")).alias("ivec"),
+        N.vectors(df, vec_col).alias("ivec"),
     ).where(F.col("ivec").isNotNull())
 
 
