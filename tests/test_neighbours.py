@@ -238,3 +238,17 @@ def test_vectors_are_sent_around_few_times_and_as_they_came(spark):
     assert N._block_count(600_000, 768, None) * N.BLOCK_VALUES >= 600_000 * 768
     rows = spark.createDataFrame([(1, [0.5, 2.0])], "id long, vec array<float>")
     assert rows.select(N.vectors(rows, "vec").alias("vec")).schema["vec"].dataType.simpleString() == "array<float>"
+
+
+def test_probed_buckets_report_only_what_is_nearer(spark):
+    vectors = np.random.default_rng(6).normal(size=(600, 8))
+    items = _items(spark, vectors).withColumnsRenamed({"id": "item_id", "vec": "ivec"})
+    params = {"n_tables": 4, "n_bits": 4, "seed": 1, "dim": 8, "probes": 8}
+    index = IX.build_index(items, 4, 4, 1, 8).checkpoint()
+    bounds = spark.createDataFrame([(i, float(b[4][1]) + 1e-9) for i, b in _brute(vectors, range(600), 5).items()], "query_id long, bound double")
+    reported = IX._cells(index, items, None, None, 5, params, bounds).dropDuplicates(["query_id", "item_id"])
+    assert 0 < reported.count() <= 5 * 600
+    # Planes without a bucket left out: the search is exact.
+    found = IX.indexed_neighbours(items, index, 5, params=params | {"probes": 16})
+    want = _brute(vectors, range(600), 5)
+    assert {q: [i for i, _ in rows] for q, rows in _as_lists(found).items()} == {q: [i for i, _ in rows] for q, rows in want.items()}

@@ -9,7 +9,8 @@ saved with a one-row parameter table beside it.
 Search: every (table, bucket) group is scored with NumPy cells. A query can also look
 into the buckets next to its own, those across the hyperplanes it lies closest to
 (multi-probe search: Lv et al., 2007). So buckets can stay small however many items there
-are, and a query scores a bounded number of them in each. The bucket-size
+are, and a query scores a bounded number of them in each. Its own buckets come first; from
+the others, only items at least as near as the k-th found there are passed on. The bucket-size
 table has at most ``n_tables * 2**n_bits`` rows, so it is broadcast; a bucket larger
 than a block is split into sub-blocks on both sides, so no task holds more
 than two blocks of a hot bucket. Pairs met in several tables are merged, and any
@@ -183,7 +184,8 @@ def covers_exactly(index: DataFrame, items: DataFrame) -> bool:
 
 
 def _probing(queries: DataFrame, params: dict) -> DataFrame:
-    """(table_no, bucket, query_id, qvec) for every bucket that each of ``queries (item_id, ivec)`` looks into."""
+    """(table_no, bucket, query_id, qvec, bound) for every bucket besides its own that each of
+    ``queries (item_id, ivec, bound)`` looks into."""
     planes = hyperplanes(params["n_tables"], params["n_bits"], params["dim"], params["seed"])
     bc = queries.sparkSession.sparkContext.broadcast(planes)
     kind = queries.schema["ivec"].dataType.simpleString()
@@ -191,22 +193,24 @@ def _probing(queries: DataFrame, params: dict) -> DataFrame:
     def run(batches):
         for batch in batches:
             for part in (batch.slice(i, 1024) for i in range(0, batch.num_rows, 1024)):
-                looked = probed_buckets(projections(N._matrix(part.column("ivec"), part.num_rows), bc.value), params["probes"])
+                looked = probed_buckets(projections(N._matrix(part.column("ivec"), part.num_rows), bc.value), params["probes"])[..., 1:]
                 row, table, nth = np.nonzero(looked >= 0)
                 at = pa.array(row)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(table.astype(np.int32)), pa.array(looked[row, table, nth]),
-                     part.column("item_id").take(at), part.column("ivec").take(at)],
-                    names=["table_no", "bucket", "query_id", "qvec"],
+                     part.column("item_id").take(at), part.column("ivec").take(at), part.column("bound").take(at)],
+                    names=["table_no", "bucket", "query_id", "qvec", "bound"],
                 )
 
-    return queries.select("item_id", "ivec").mapInArrow(run, f"table_no int, bucket long, query_id long, qvec {kind}")
+    return queries.select("item_id", "ivec", "bound").mapInArrow(run, f"table_no int, bucket long, query_id long, qvec {kind}, bound double")
 
 
 def _cells(
-    index: DataFrame, items: DataFrame, query_ids: DataFrame | None, cell_rows: int | None, k: int, params: dict | None,
-    max_broadcast_buckets: int = 2_000_000,
+    index: DataFrame, items: DataFrame, query_ids: DataFrame | None, cell_rows: int | None, k: int,
+    params: dict | None = None, bounds: DataFrame | None = None, max_broadcast_buckets: int = 2_000_000,
 ):
+    """Candidates from the queries' own buckets or, with ``bounds (query_id, bound)``, those within
+    these distances from the other buckets that queries look into."""
     if not cell_rows:
         first = items.select(F.size("ivec")).first()
         cell_rows = N.rows_per_block(first[0] if first else 1)
@@ -220,18 +224,19 @@ def _cells(
     if split.count() <= max_broadcast_buckets:
         split = F.broadcast(split)
     members = members.join(split, ["table_no", "bucket"])
-    if params and params.get("probes", 1) > 1:
+    if bounds is not None:
         asking = items if query_ids is None else items.join(query_ids, items["item_id"] == query_ids["query_id"], "left_semi")
+        asking = asking.join(bounds.withColumnRenamed("query_id", "item_id"), "item_id", "left").na.fill(float("inf"), ["bound"])
         q = _probing(asking, params).join(split, ["table_no", "bucket"])
     else:
         q = members if query_ids is None else members.join(query_ids, members["item_id"] == query_ids["query_id"], "left_semi")
-        q = q.withColumnsRenamed({"item_id": "query_id", "ivec": "qvec"})
+        q = q.withColumnsRenamed({"item_id": "query_id", "ivec": "qvec"}).withColumn("bound", F.lit(float("inf")))
     # Fresh aliases keep the two sides of this self-cogroup distinct.
     left = q.select(
         F.col("table_no").alias("table_no"), F.col("bucket").alias("bucket"),
         F.pmod(F.xxhash64("query_id"), F.col("_s")).cast("int").alias("qb"),
         F.explode(F.sequence(F.lit(0), F.col("_s") - 1)).alias("ib"),
-        F.col("query_id").alias("query_id"), F.col("qvec").alias("qvec"),
+        F.col("query_id").alias("query_id"), F.col("qvec").alias("qvec"), F.col("bound").alias("bound"),
     )
     right = members.select(
         F.col("table_no").alias("table_no"), F.col("bucket").alias("bucket"),
@@ -258,9 +263,15 @@ def indexed_neighbours(
     ``params`` are those of the index; without them queries look into their own buckets only.
     Returns (query_id, rank, item_id, distance).
     """
-    candidates = _cells(index, items, query_ids, cell_rows, k, params)
-    merged = candidates.groupBy("query_id", "item_id").agg(F.min("distance").alias("distance"))
-    top = N.rank_candidates(merged, k).checkpoint()
+
+    def best(candidates: DataFrame) -> DataFrame:
+        merged = candidates.groupBy("query_id", "item_id").agg(F.min("distance").alias("distance"))
+        return N.rank_candidates(merged, k).checkpoint()
+
+    top = best(_cells(index, items, query_ids, cell_rows, k))
+    if params and params.get("probes", 1) > 1:
+        bounds = top.where(F.col("rank") == k).select("query_id", F.col("distance").alias("bound"))
+        top = best(top.drop("rank").unionByName(_cells(index, items, query_ids, cell_rows, k, params, bounds)))
     n_items = items.count()
     want = min(k, max(0, n_items - 1))
     queries = items.select(F.col("item_id").alias("query_id"))

@@ -200,6 +200,10 @@ def _cell_udf(k: int):
         q_ids = left.column("query_id").to_numpy().astype(np.int64)
         x_ids = right.column("item_id").to_numpy().astype(np.int64)
         qs, xs, ds = cell_top_k(q_ids, _matrix(left.column("qvec"), nq), x_ids, _matrix(right.column("ivec"), nx), k)
+        if "bound" in left.column_names:
+            order = np.argsort(q_ids)
+            bound = left.column("bound").to_numpy()[order[np.searchsorted(q_ids, qs, sorter=order)]]
+            qs, xs, ds = qs[ds <= bound], xs[ds <= bound], ds[ds <= bound]
         return _candidates_table(qs, xs, ds)
 
     return score
