@@ -4,7 +4,9 @@ import collections
 import hashlib
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from tracklens.llm import (
     secrets,
     toxicity,
 )
+from tracklens.llm.tokens import SLICE_BYTES, slices
 
 SCHEMA = "doc_id long, text string, lang string, source string, label string, count int"
 
@@ -177,6 +180,24 @@ def test_learned_scores(spark, docs):
     assert toxicity.toxicity(docs, train).where("score between 0 and 1").count() == docs.count()
 
 
+def test_toxicity_of_a_large_batch_is_scored_in_little_memory(spark, docs, monkeypatch):
+    scoring = {}
+
+    def keep(docs, fn, schema, slice_bytes=SLICE_BYTES):
+        scoring.update(fn=fn, size=slice_bytes)
+
+    monkeypatch.setattr(toxicity, "map_texts", keep)
+    toxicity.toxicity(docs, docs.select("doc_id", F.lit(0).alias("toxic")))
+    text = " ".join(f"w{i}" for i in range(400))
+    batch = pa.record_batch({"doc_id": range(4000), "text": [text] * 4000})
+    tracemalloc.start()
+    scored = sum(len(scoring["fn"](part)[1]) for part in slices(batch, size=scoring["size"]))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert scored == 4000
+    assert most < 8 * batch.nbytes
+
+
 def test_language_model_counts_and_normalisation(docs, rows):
     counts = collections.Counter(w for _, t, *_ in rows for w in (*_words(t), None))
     got = language_model.score_texts(docs, docs, classes=50, dimensions=8).collect()

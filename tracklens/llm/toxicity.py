@@ -6,7 +6,7 @@ has not seen. Documents carry only a document label, so the training labels of w
 derived first: a word counts as toxic when one of its features occurs in many places in
 labelled toxic documents and hardly ever in clean ones. The field is then fitted to those labelled words
 with its exact likelihood gradient. Scoring runs the forward-backward algorithm on whole
-texts in sequences of ``SEQUENCE`` words, all sequences of a few MB of text side by side.
+texts in sequences of ``SEQUENCE`` words, all sequences of ``SCORED_BYTES`` of text side by side.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ MIN_LIFT = 25.0
 #: Documents split into words at once, and sequences whose gradient is computed at once, while fitting.
 FIT_TEXTS = 500
 FIT_SEQUENCES = 8192
+#: Text bytes scored at once; their word features and probabilities take some 25 times the space.
+SCORED_BYTES = 1 << 20
 
 
 class Field(NamedTuple):
@@ -224,7 +226,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_R
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, score double, spans array<struct<start:int,end:int>>"
-    return map_texts(docs.select("doc_id", "text"), columns, schema)
+    return map_texts(docs.select("doc_id", "text"), columns, schema, SCORED_BYTES)
 
 
 def score_toxicity(spark: SparkSession, tables: str) -> DataFrame:
